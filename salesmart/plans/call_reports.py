@@ -18,7 +18,7 @@ from salesmart.functions.amounts import MONEY_TYPE, row_count, thousands
 from salesmart.functions.labels import blank_source_as_unknown, warranty_label
 from salesmart.functions.predicates import DEFAULT_AS_OF, LOST, UNKNOWN, WON, in_year_of
 from salesmart.operators.legs import amount_legs
-from salesmart.operators.summary import share_of_group, summarize
+from salesmart.operators.summary import Mode, share_of_group, summarize
 from salesmart.plans import call_base as B
 from salesmart.sources.tables import Tables
 
@@ -315,9 +315,8 @@ def lead_by_source_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFr
     source shows as 'ZZZ'; a NULL source is its own series, also named
     'ZZZ'. A NULL location is named 'ZZZ'."""
     rows = lead_rows(t)
-    location = B.location_mode()
-    location = type(location)(location.name, location.key,
-                              lambda gv: F.coalesce(gv, F.lit(UNKNOWN)))
+    location = Mode("company_location", F.col("company_location_code"),
+                    lambda gv: F.coalesce(gv, F.lit(UNKNOWN)))
     modes = [location, B.dealer_mode(), B.warranty_mode(), B.month_wise_mode(),
              B.equipment_type_mode()]
     out = summarize(rows, modes, row_count(), series=blank_source_as_unknown(),

@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: AQE for runtime re-planning (skew splits,
 # partition coalescing, broadcast conversion from measured sizes).
 RECOMMENDED_CONF = {
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
