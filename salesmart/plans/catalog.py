@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.plans import ageing as AG
 from salesmart.plans import call_reports as CR
 from salesmart.sources.tables import Tables
 
@@ -196,3 +197,60 @@ def lead_source_share_summary(spark: SparkSession, root: str) -> DataFrame:
 def lead_source_share_detail(spark: SparkSession, root: str) -> DataFrame:
     """Current-year leads with their lead source."""
     return CR.lead_source_share_detail(_t(spark, root))
+
+
+# ---- installed base
+
+def machine_ageing_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Machines by location, dealer, warranty in force, type and ageing bucket."""
+    return AG.machine_ageing_summary(_t(spark, root))
+
+
+def machine_ageing_detail(spark: SparkSession, root: str) -> DataFrame:
+    """One row per machine with bucket, dealer, engineer, warranty and one contact."""
+    return AG.machine_ageing_detail(_t(spark, root))
+
+
+def machine_ageing_filtered(spark: SparkSession, root: str) -> DataFrame:
+    """Machines older than three years on compressors, per servicing dealer."""
+    return AG.machine_ageing_filtered(_t(spark, root), "Three+ Yr", "COMPRESSOR")
+
+
+def installed_base_age_by_dealer(spark: SparkSession, root: str) -> DataFrame:
+    """Machines per servicing dealer and ageing bucket."""
+    return AG.installed_base_age_by_dealer(_t(spark, root))
+
+
+def asset_age_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """Age in days and ageing bucket of every installed machine."""
+    return AG.asset_age_bucket(_t(spark, root))
+
+
+def dealer_primary_location(spark: SparkSession, root: str) -> DataFrame:
+    """One location per dealer, with the number of locations it is mapped to."""
+    return AG.dealer_primary_location(_t(spark, root))
+
+
+def asset_service_engineer(spark: SparkSession, root: str) -> DataFrame:
+    """The service engineer of each machine, 'ALL' as a wildcard."""
+    return AG.asset_service_engineer(_t(spark, root))
+
+
+def asset_warranty_in_force(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each machine has an in-warranty contract in force."""
+    return AG.asset_warranty_in_force(_t(spark, root))
+
+
+def asset_customer_contact(spark: SparkSession, root: str) -> DataFrame:
+    """Exactly one customer name and number per machine."""
+    return AG.asset_customer_contact(_t(spark, root))
+
+
+def warranty_expiry_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Machines whose warranty ends within 90 days, with one contact each."""
+    return AG.warranty_expiry_targets(_t(spark, root))
+
+
+def customer_contact_check(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with several rows or without a complete contact."""
+    return AG.customer_contact_check(_t(spark, root))
