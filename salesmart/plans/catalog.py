@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import ageing as AG
 from salesmart.plans import call_reports as CR
+from salesmart.plans import combined as CB
+from salesmart.plans import scope as SC
 from salesmart.sources.tables import Tables
 
 
@@ -254,3 +256,52 @@ def warranty_expiry_targets(spark: SparkSession, root: str) -> DataFrame:
 def customer_contact_check(spark: SparkSession, root: str) -> DataFrame:
     """Customers with several rows or without a complete contact."""
     return AG.customer_contact_check(_t(spark, root))
+
+
+# ---- role scope
+
+def employee_scope(spark: SparkSession, root: str) -> DataFrame:
+    """The scope (dealer, location, engineer or all) each employee's role grants."""
+    return SC.employee_scope(_t(spark, root))
+
+
+def rpm_product_scope(spark: SparkSession, root: str) -> DataFrame:
+    """Categories and types each regional product manager may see."""
+    return SC.rpm_product_scope(_t(spark, root))
+
+
+def scoped_lead_counts_all_employees(spark: SparkSession, root: str) -> DataFrame:
+    """Leads by location for every employee, each within their scope."""
+    return SC.scoped_lead_counts_all_employees(_t(spark, root))
+
+
+def projection_count_home_location(spark: SparkSession, root: str) -> DataFrame:
+    """Open projections in each employee's home location, by call status."""
+    return SC.projection_count_home_location(_t(spark, root))
+
+
+# ---- combined views
+
+def sales_funnel_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Leads, opportunities, wins and losses per location, with the win rate."""
+    return CB.sales_funnel_by_location(_t(spark, root))
+
+
+def dealer_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per dealer: pipeline counts, won value and installed machines."""
+    return CB.dealer_scorecard(_t(spark, root))
+
+
+def lead_source_pivot_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Leads per location with one count per lead source."""
+    return CB.lead_source_pivot_by_location(_t(spark, root))
+
+
+def lead_drill_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """All levels of the month, zone, dealer, assignee drill path for leads."""
+    return CB.lead_drill_rollup(_t(spark, root))
+
+
+def win_rate_by_equipment_type(spark: SparkSession, root: str) -> DataFrame:
+    """Current-year wins, losses and win rate per equipment type."""
+    return CB.win_rate_by_equipment_type(_t(spark, root))
