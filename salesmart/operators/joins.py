@@ -17,13 +17,24 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Outcome of earlier size checks in this process, by (application, plan
+# hash, bound): a dimension is counted once per session, not once per job.
+_checked: dict[tuple[str, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
-    The check reads at most ``max_rows + 1`` rows of the (small) relation.
+    The check reads at most ``max_rows + 1`` rows of the (small) relation
+    and is remembered for the session under the relation's semantic plan
+    hash, so the same dimension is not counted again by the next job.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _checked[key] = small
+    return F.broadcast(df) if small else df
 
 
 def distinct_rows(df: DataFrame, already_distinct: bool = False) -> DataFrame:

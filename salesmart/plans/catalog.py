@@ -17,7 +17,7 @@ from salesmart.plans import scope as SC
 from salesmart.sources.tables import Tables
 
 
-def _t(spark: SparkSession, root: str) -> Tables:
+def _tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
@@ -25,283 +25,283 @@ def _t(spark: SparkSession, root: str) -> Tables:
 
 def projection_count_summary(spark: SparkSession, root: str) -> DataFrame:
     """Current-year open projections by location, dealer, warranty, type and status."""
-    return CR.projection_count_summary(_t(spark, root))
+    return CR.projection_count_summary(_tables(spark, root))
 
 
 def projection_count_detail(spark: SparkSession, root: str) -> DataFrame:
     """Detail rows behind the open projection counts."""
-    return CR.projection_count_detail(_t(spark, root))
+    return CR.projection_count_detail(_tables(spark, root))
 
 
 # ---- leads and opportunities (all years)
 
 def lead_count_summary(spark: SparkSession, root: str) -> DataFrame:
     """Leads by location, dealer, warranty, year-month and equipment type."""
-    return CR.lead_count_summary(_t(spark, root))
+    return CR.lead_count_summary(_tables(spark, root))
 
 
 def lead_detail(spark: SparkSession, root: str) -> DataFrame:
     """One row per lead and equipment match."""
-    return CR.lead_detail(_t(spark, root))
+    return CR.lead_detail(_tables(spark, root))
 
 
 def lead_count_unknown_equipment(spark: SparkSession, root: str) -> DataFrame:
     """Leads recorded against unknown equipment ('ZZZ')."""
-    return CR.lead_count_unknown_equipment(_t(spark, root))
+    return CR.lead_count_unknown_equipment(_tables(spark, root))
 
 
 def lead_month_wise_for_type(spark: SparkSession, root: str) -> DataFrame:
     """Leads by year-month for equipment type 'OIL-FREE-SCREW'."""
-    return CR.lead_month_wise_for_type(_t(spark, root), "OIL-FREE-SCREW")
+    return CR.lead_month_wise_for_type(_tables(spark, root), "OIL-FREE-SCREW")
 
 
 def opportunity_count_summary(spark: SparkSession, root: str) -> DataFrame:
     """Quoted opportunities by location, dealer, warranty, year-month and type."""
-    return CR.opportunity_count_summary(_t(spark, root))
+    return CR.opportunity_count_summary(_tables(spark, root))
 
 
 def opportunity_detail(spark: SparkSession, root: str) -> DataFrame:
     """One row per quoted opportunity and equipment match."""
-    return CR.opportunity_detail(_t(spark, root))
+    return CR.opportunity_detail(_tables(spark, root))
 
 
 def opportunity_value_summary(spark: SparkSession, root: str) -> DataFrame:
     """Proforma value in thousands of quoted opportunities without charges."""
-    return CR.opportunity_value_summary(_t(spark, root))
+    return CR.opportunity_value_summary(_tables(spark, root))
 
 
 def opportunity_value_detail(spark: SparkSession, root: str) -> DataFrame:
     """Detail rows with the proforma value of quoted opportunities without charges."""
-    return CR.opportunity_value_detail(_t(spark, root))
+    return CR.opportunity_value_detail(_tables(spark, root))
 
 
 # ---- wins and losses (current year)
 
 def win_count_summary(spark: SparkSession, root: str) -> DataFrame:
     """Current-year wins by location, dealer, warranty, month and type."""
-    return CR.win_count_summary(_t(spark, root))
+    return CR.win_count_summary(_tables(spark, root))
 
 
 def win_count_for_month(spark: SparkSession, root: str) -> DataFrame:
     """Current-year wins created in March by location, dealer, warranty and type."""
-    return CR.win_count_for_month(_t(spark, root), "Mar")
+    return CR.win_count_for_month(_tables(spark, root), "Mar")
 
 
 def win_detail(spark: SparkSession, root: str) -> DataFrame:
     """Detail rows of current-year wins."""
-    return CR.win_detail(_t(spark, root))
+    return CR.win_detail(_tables(spark, root))
 
 
 def win_value_summary(spark: SparkSession, root: str) -> DataFrame:
     """Charges in thousands of current-year wins."""
-    return CR.win_value_summary(_t(spark, root))
+    return CR.win_value_summary(_tables(spark, root))
 
 
 def win_value_detail(spark: SparkSession, root: str) -> DataFrame:
     """Detail rows with charges of current-year wins."""
-    return CR.win_value_detail(_t(spark, root))
+    return CR.win_value_detail(_tables(spark, root))
 
 
 def lost_count_summary(spark: SparkSession, root: str) -> DataFrame:
     """Current-year losses by location, dealer, warranty, month and type."""
-    return CR.lost_count_summary(_t(spark, root))
+    return CR.lost_count_summary(_tables(spark, root))
 
 
 def lost_detail(spark: SparkSession, root: str) -> DataFrame:
     """Detail rows of current-year losses."""
-    return CR.lost_detail(_t(spark, root))
+    return CR.lost_detail(_tables(spark, root))
 
 
 def lost_value_summary(spark: SparkSession, root: str) -> DataFrame:
     """Charges in thousands of current-year losses."""
-    return CR.lost_value_summary(_t(spark, root))
+    return CR.lost_value_summary(_tables(spark, root))
 
 
 def lost_value_detail(spark: SparkSession, root: str) -> DataFrame:
     """Detail rows with charges of current-year losses."""
-    return CR.lost_value_detail(_t(spark, root))
+    return CR.lost_value_detail(_tables(spark, root))
 
 
 def win_vs_lost_count_summary(spark: SparkSession, root: str) -> DataFrame:
     """Current-year wins and losses side by side (series Won / Lost)."""
-    return CR.win_vs_lost_count_summary(_t(spark, root))
+    return CR.win_vs_lost_count_summary(_tables(spark, root))
 
 
 def win_vs_lost_count_detail(spark: SparkSession, root: str) -> DataFrame:
     """Detail rows of current-year wins and losses labelled Won or Lost."""
-    return CR.win_vs_lost_count_detail(_t(spark, root))
+    return CR.win_vs_lost_count_detail(_tables(spark, root))
 
 
 def win_vs_lost_value_summary(spark: SparkSession, root: str) -> DataFrame:
     """Current-year charges in thousands, series Win / Lost."""
-    return CR.win_vs_lost_value_summary(_t(spark, root))
+    return CR.win_vs_lost_value_summary(_tables(spark, root))
 
 
 def win_vs_lost_value_detail(spark: SparkSession, root: str) -> DataFrame:
     """Detail rows with non-zero charges of current-year wins and losses."""
-    return CR.win_vs_lost_value_detail(_t(spark, root))
+    return CR.win_vs_lost_value_detail(_tables(spark, root))
 
 
 # ---- revenue legs
 
 def projection_value_summary(spark: SparkSession, root: str) -> DataFrame:
     """Current-year revenue in thousands over the four amount legs."""
-    return CR.projection_value_summary(_t(spark, root))
+    return CR.projection_value_summary(_tables(spark, root))
 
 
 def projection_value_detail(spark: SparkSession, root: str) -> DataFrame:
     """Non-zero current-year revenue legs with outcome class."""
-    return CR.projection_value_detail(_t(spark, root))
+    return CR.projection_value_detail(_tables(spark, root))
 
 
 def projection_value_warranty_filter(spark: SparkSession, root: str) -> DataFrame:
     """Current-year revenue of machines in warranty, by location and outcome."""
-    return CR.projection_value_warranty_filter(_t(spark, root), "In-Warranty")
+    return CR.projection_value_warranty_filter(_tables(spark, root), "In-Warranty")
 
 
 def lead_source_value_summary(spark: SparkSession, root: str) -> DataFrame:
     """Current-year quoted and invoiced amounts in thousands for calls with a lead source."""
-    return CR.lead_source_value_summary(_t(spark, root))
+    return CR.lead_source_value_summary(_tables(spark, root))
 
 
 def lead_source_value_detail(spark: SparkSession, root: str) -> DataFrame:
     """Non-zero quoted and invoiced legs of current-year calls with a lead source."""
-    return CR.lead_source_value_detail(_t(spark, root))
+    return CR.lead_source_value_detail(_tables(spark, root))
 
 
 def lead_source_count_summary(spark: SparkSession, root: str) -> DataFrame:
     """Current-year count of quoted and invoiced legs for calls with a lead source."""
-    return CR.lead_source_count_summary(_t(spark, root))
+    return CR.lead_source_count_summary(_tables(spark, root))
 
 
 def lead_source_count_detail(spark: SparkSession, root: str) -> DataFrame:
     """All quoted and invoiced legs of current-year calls with a lead source."""
-    return CR.lead_source_count_detail(_t(spark, root))
+    return CR.lead_source_count_detail(_tables(spark, root))
 
 
 # ---- lead sources
 
 def lead_by_source_summary(spark: SparkSession, root: str) -> DataFrame:
     """Leads of all years per lead source within each mode value."""
-    return CR.lead_by_source_summary(_t(spark, root))
+    return CR.lead_by_source_summary(_tables(spark, root))
 
 
 def lead_by_source_detail(spark: SparkSession, root: str) -> DataFrame:
     """Leads of all years with their lead source, unknowns as 'ZZZ'."""
-    return CR.lead_by_source_detail(_t(spark, root))
+    return CR.lead_by_source_detail(_tables(spark, root))
 
 
 def lead_source_share_summary(spark: SparkSession, root: str) -> DataFrame:
     """Percent share of each lead source among leads of a mode value."""
-    return CR.lead_source_share_summary(_t(spark, root))
+    return CR.lead_source_share_summary(_tables(spark, root))
 
 
 def lead_source_share_detail(spark: SparkSession, root: str) -> DataFrame:
     """Current-year leads with their lead source."""
-    return CR.lead_source_share_detail(_t(spark, root))
+    return CR.lead_source_share_detail(_tables(spark, root))
 
 
 # ---- installed base
 
 def machine_ageing_summary(spark: SparkSession, root: str) -> DataFrame:
     """Machines by location, dealer, warranty in force, type and ageing bucket."""
-    return AG.machine_ageing_summary(_t(spark, root))
+    return AG.machine_ageing_summary(_tables(spark, root))
 
 
 def machine_ageing_detail(spark: SparkSession, root: str) -> DataFrame:
     """One row per machine with bucket, dealer, engineer, warranty and one contact."""
-    return AG.machine_ageing_detail(_t(spark, root))
+    return AG.machine_ageing_detail(_tables(spark, root))
 
 
 def machine_ageing_filtered(spark: SparkSession, root: str) -> DataFrame:
     """Machines older than three years on compressors, per servicing dealer."""
-    return AG.machine_ageing_filtered(_t(spark, root), "Three+ Yr", "COMPRESSOR")
+    return AG.machine_ageing_filtered(_tables(spark, root), "Three+ Yr", "COMPRESSOR")
 
 
 def installed_base_age_by_dealer(spark: SparkSession, root: str) -> DataFrame:
     """Machines per servicing dealer and ageing bucket."""
-    return AG.installed_base_age_by_dealer(_t(spark, root))
+    return AG.installed_base_age_by_dealer(_tables(spark, root))
 
 
 def asset_age_bucket(spark: SparkSession, root: str) -> DataFrame:
     """Age in days and ageing bucket of every installed machine."""
-    return AG.asset_age_bucket(_t(spark, root))
+    return AG.asset_age_bucket(_tables(spark, root))
 
 
 def dealer_primary_location(spark: SparkSession, root: str) -> DataFrame:
     """One location per dealer, with the number of locations it is mapped to."""
-    return AG.dealer_primary_location(_t(spark, root))
+    return AG.dealer_primary_location(_tables(spark, root))
 
 
 def asset_service_engineer(spark: SparkSession, root: str) -> DataFrame:
     """The service engineer of each machine, 'ALL' as a wildcard."""
-    return AG.asset_service_engineer(_t(spark, root))
+    return AG.asset_service_engineer(_tables(spark, root))
 
 
 def asset_warranty_in_force(spark: SparkSession, root: str) -> DataFrame:
     """Whether each machine has an in-warranty contract in force."""
-    return AG.asset_warranty_in_force(_t(spark, root))
+    return AG.asset_warranty_in_force(_tables(spark, root))
 
 
 def asset_customer_contact(spark: SparkSession, root: str) -> DataFrame:
     """Exactly one customer name and number per machine."""
-    return AG.asset_customer_contact(_t(spark, root))
+    return AG.asset_customer_contact(_tables(spark, root))
 
 
 def warranty_expiry_targets(spark: SparkSession, root: str) -> DataFrame:
     """Machines whose warranty ends within 90 days, with one contact each."""
-    return AG.warranty_expiry_targets(_t(spark, root))
+    return AG.warranty_expiry_targets(_tables(spark, root))
 
 
 def customer_contact_check(spark: SparkSession, root: str) -> DataFrame:
     """Customers with several rows or without a complete contact."""
-    return AG.customer_contact_check(_t(spark, root))
+    return AG.customer_contact_check(_tables(spark, root))
 
 
 # ---- role scope
 
 def employee_scope(spark: SparkSession, root: str) -> DataFrame:
     """The scope (dealer, location, engineer or all) each employee's role grants."""
-    return SC.employee_scope(_t(spark, root))
+    return SC.employee_scope(_tables(spark, root))
 
 
 def rpm_product_scope(spark: SparkSession, root: str) -> DataFrame:
     """Categories and types each regional product manager may see."""
-    return SC.rpm_product_scope(_t(spark, root))
+    return SC.rpm_product_scope(_tables(spark, root))
 
 
 def scoped_lead_counts_all_employees(spark: SparkSession, root: str) -> DataFrame:
     """Leads by location for every employee, each within their scope."""
-    return SC.scoped_lead_counts_all_employees(_t(spark, root))
+    return SC.scoped_lead_counts_all_employees(_tables(spark, root))
 
 
 def projection_count_home_location(spark: SparkSession, root: str) -> DataFrame:
     """Open projections in each employee's home location, by call status."""
-    return SC.projection_count_home_location(_t(spark, root))
+    return SC.projection_count_home_location(_tables(spark, root))
 
 
 # ---- combined views
 
 def sales_funnel_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Leads, opportunities, wins and losses per location, with the win rate."""
-    return CB.sales_funnel_by_location(_t(spark, root))
+    return CB.sales_funnel_by_location(_tables(spark, root))
 
 
 def dealer_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per dealer: pipeline counts, won value and installed machines."""
-    return CB.dealer_scorecard(_t(spark, root))
+    return CB.dealer_scorecard(_tables(spark, root))
 
 
 def lead_source_pivot_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Leads per location with one count per lead source."""
-    return CB.lead_source_pivot_by_location(_t(spark, root))
+    return CB.lead_source_pivot_by_location(_tables(spark, root))
 
 
 def lead_drill_rollup(spark: SparkSession, root: str) -> DataFrame:
     """All levels of the month, zone, dealer, assignee drill path for leads."""
-    return CB.lead_drill_rollup(_t(spark, root))
+    return CB.lead_drill_rollup(_tables(spark, root))
 
 
 def win_rate_by_equipment_type(spark: SparkSession, root: str) -> DataFrame:
     """Current-year wins, losses and win rate per equipment type."""
-    return CB.win_rate_by_equipment_type(_t(spark, root))
+    return CB.win_rate_by_equipment_type(_tables(spark, root))
