@@ -14,6 +14,8 @@ from salesmart.plans import ageing as AG
 from salesmart.plans import call_reports as CR
 from salesmart.plans import combined as CB
 from salesmart.plans import scope as SC
+from salesmart.session import run_dir
+from salesmart.sources import loaders as LD
 from salesmart.sources.tables import Tables
 
 
@@ -305,3 +307,20 @@ def lead_drill_rollup(spark: SparkSession, root: str) -> DataFrame:
 def win_rate_by_equipment_type(spark: SparkSession, root: str) -> DataFrame:
     """Current-year wins, losses and win rate per equipment type."""
     return CB.win_rate_by_equipment_type(_tables(spark, root))
+
+
+# ---- loads (write clean tables into a fresh folder of the shared work folder)
+
+def call_register_load(spark: SparkSession, root: str) -> DataFrame:
+    """Validated, de-duplicated call table per tenant, bad rows quarantined."""
+    return LD.load_call_register(_tables(spark, root), run_dir(spark, "call_register_load"))
+
+
+def asset_base_load(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct machines with their in-warranty contract count, per tenant."""
+    return LD.load_asset_base(_tables(spark, root), run_dir(spark, "asset_base_load"))
+
+
+def dimension_tables_load(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension tables published with declared schemas; rows read and kept."""
+    return LD.load_dimensions(_tables(spark, root), run_dir(spark, "dimension_tables_load"))
