@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.plans import ageing as AG
 from salesmart.plans import call_reports as CR
 from salesmart.plans import combined as CB
+from salesmart.plans import profiles as PR
 from salesmart.plans import scope as SC
 from salesmart.session import run_dir
 from salesmart.sources import loaders as LD
@@ -324,3 +325,25 @@ def asset_base_load(spark: SparkSession, root: str) -> DataFrame:
 def dimension_tables_load(spark: SparkSession, root: str) -> DataFrame:
     """Dimension tables published with declared schemas; rows read and kept."""
     return LD.load_dimensions(_tables(spark, root), run_dir(spark, "dimension_tables_load"))
+
+
+# ---- data profiles
+
+def approx_distinct_assets_by_dealer(spark: SparkSession, root: str) -> DataFrame:
+    """Calls and approximate distinct machines per dealer."""
+    return PR.approx_distinct_assets_by_dealer(_tables(spark, root))
+
+
+def approx_amount_quantiles_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of proforma amounts per location."""
+    return PR.approx_amount_quantiles_by_location(_tables(spark, root))
+
+
+def frequent_dealers(spark: SparkSession, root: str) -> DataFrame:
+    """Dealers carrying at least 1 % of their tenant's calls."""
+    return PR.frequent_dealers(_tables(spark, root))
+
+
+def customer_contact_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Customer records linked through shared contact numbers."""
+    return PR.customer_contact_clusters(_tables(spark, root))
