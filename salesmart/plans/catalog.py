@@ -17,6 +17,7 @@ from salesmart.plans import profiles as PR
 from salesmart.plans import scope as SC
 from salesmart.session import run_dir
 from salesmart.sources import loaders as LD
+from salesmart.streaming import calls as ST
 from salesmart.sources.tables import Tables
 
 
@@ -347,3 +348,39 @@ def frequent_dealers(spark: SparkSession, root: str) -> DataFrame:
 def customer_contact_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Customer records linked through shared contact numbers."""
     return PR.customer_contact_clusters(_tables(spark, root))
+
+
+# ---- streams (run over the files present, then return the maintained table)
+
+def call_register_stream_load(spark: SparkSession, root: str) -> DataFrame:
+    """Call register files loaded as a restartable stream into a clean table."""
+    work = run_dir(spark, "call_register_stream_load")
+    ST.load_call_stream(ST.read_call_stream(spark, root), f"{work}/out", f"{work}/checkpoint").wait()
+    return ST.read_clean_calls(spark, f"{work}/out")
+
+
+def lead_count_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Lead counts per location and month, maintained from the call stream."""
+    work = run_dir(spark, "lead_count_stream")
+    agg = ST.lead_counts(ST.read_call_stream(spark, root), _tables(spark, root))
+    ST.maintain(agg, f"{work}/out", f"{work}/checkpoint").wait()
+    return ST.read_latest(spark, f"{work}/out",
+                          ["company_id", "country_code", "company_location_code", "month"])
+
+
+def win_loss_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Won and lost sales calls per dealer and month, maintained from the call stream."""
+    work = run_dir(spark, "win_loss_stream")
+    ST.maintain(ST.win_loss_counts(ST.read_call_stream(spark, root)),
+                f"{work}/out", f"{work}/checkpoint").wait()
+    return ST.read_latest(spark, f"{work}/out",
+                          ["company_id", "country_code", "organogram_level_code", "month"])
+
+
+def revenue_stream_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue legs per location and month, maintained from the call stream."""
+    work = run_dir(spark, "revenue_stream_by_location")
+    agg = ST.revenue_by_location(ST.read_call_stream(spark, root), _tables(spark, root))
+    ST.maintain(agg, f"{work}/out", f"{work}/checkpoint").wait()
+    return ST.read_latest(spark, f"{work}/out",
+                          ["company_id", "country_code", "company_location_code", "month"])
