@@ -14,11 +14,20 @@ def as_money(col: str | Column) -> Column:
     return c.cast(MONEY_TYPE)
 
 
+def whole_thousands(total: Column) -> Column:
+    """Decimal ``total`` in thousands, truncated toward zero, exactly.
+
+    Removing the remainder first makes the division exact; dividing a wide
+    decimal directly would round the quotient to the result type's scale
+    (999.9999 / 1000 would become 1)."""
+    return ((total - total % F.lit(1000)) / F.lit(1000)).cast("bigint")
+
+
 def thousands(amount: str | Column) -> Column:
     """Aggregate: sum in thousands, truncated toward zero; 0 when every
-    amount is NULL. Exact decimal sum, then an integer cast (truncation)."""
+    amount is NULL."""
     c = F.col(amount) if isinstance(amount, str) else amount
-    return F.coalesce((F.sum(c) / F.lit(1000)).cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(whole_thousands(F.sum(c)), F.lit(0).cast("bigint"))
 
 
 def row_count() -> Column:

@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.amounts import whole_thousands
+
 TENANT = ["company_id", "country_code"]
 
 
@@ -97,3 +99,71 @@ def share_of_group(counts: DataFrame, group: Sequence[str], value: str = "value"
     half away from zero. The window runs over aggregated rows only."""
     total = F.sum(F.col(value)).over(Window.partitionBy(*group))
     return counts.withColumn(value, F.round(F.lit(100.0) * F.col(value) / total, digits))
+
+
+# ------------------------------------------------------------ report specs
+
+COUNT = "count"          # value = number of rows
+THOUSANDS = "thousands"  # value = sum of amounts / 1000, truncated toward zero, 0 if none
+SHARE = "share"          # value = percent of the rows of the same mode value, 2 decimals
+
+
+@dataclass(frozen=True)
+class SummarySpec:
+    """A summary report: its rows, modes, measure and optional series.
+
+    The same spec gives the report itself and its additive measures for
+    the report mart (row count ``n`` and exact amount sum ``amount``), from
+    which every value kind is derived: counts and sums add up across row
+    sets, so a mart can be refreshed by adding the measures of new rows.
+    """
+
+    name: str
+    rows: Callable
+    modes: Callable
+    measure: str = COUNT
+    amount: Callable[[], Column] | None = None
+    series: Callable[[], Column] | None = None
+    series_label: Callable[[Column], Column] | None = None
+    series_col: str = "series_name"
+
+
+def spec_measures(spec: SummarySpec, rows: DataFrame, as_of) -> DataFrame:
+    """company_id, country_code, summary_by, group_value, summary_name,
+    series_value, n, amount for every mode of ``spec`` in one aggregation."""
+    modes = spec.modes(as_of)
+    carry = []
+    if spec.amount is not None:
+        carry.append(spec.amount().alias("_amount"))
+    series = spec.series() if spec.series is not None else F.lit(None).cast("string")
+    expanded = expand_modes(rows, modes, carry + [series.alias("series_value")])
+    amount = (F.sum("_amount") if spec.amount is not None
+              else F.lit(None).cast("decimal(38,4)"))
+    agg = expanded.groupBy(*TENANT, "summary_by", "group_value", "series_value").agg(
+        F.count(F.lit(1)).alias("n"), amount.cast("decimal(38,4)").alias("amount"))
+    return agg.select(*TENANT, "summary_by", "group_value",
+                      summary_name(modes).alias("summary_name"), "series_value", "n", "amount")
+
+
+def measure_value(kind: str, partition: Sequence[str]) -> Column:
+    """Report value from additive measures ``n`` and ``amount``."""
+    if kind == COUNT:
+        return F.col("n").cast("bigint")
+    if kind == THOUSANDS:
+        return F.coalesce(whole_thousands(F.col("amount")), F.lit(0).cast("bigint"))
+    if kind == SHARE:
+        total = F.sum("n").over(Window.partitionBy(*partition))
+        return F.round(F.lit(100.0) * F.col("n") / total, 2)
+    raise ValueError(f"unknown measure {kind!r}")
+
+
+def spec_summary(spec: SummarySpec, rows: DataFrame, as_of) -> DataFrame:
+    """The report of ``spec``: company_id, country_code, summary_by,
+    group_value, summary_name, [series column], value."""
+    m = spec_measures(spec, rows, as_of)
+    value = measure_value(spec.measure, TENANT + ["summary_by", "group_value"])
+    cols = [*TENANT, "summary_by", "group_value", "summary_name"]
+    if spec.series is not None:
+        label = spec.series_label(F.col("series_value")) if spec.series_label else F.col("series_value")
+        cols.append(label.alias(spec.series_col))
+    return m.select(*cols, value.alias("value"))

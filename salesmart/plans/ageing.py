@@ -26,7 +26,7 @@ from salesmart.operators.lookups import (
     attach_customer, attach_dealer_location, attach_engineer, customer_candidates,
     dealer_locations, warranty_in_force,
 )
-from salesmart.operators.summary import Mode, summarize
+from salesmart.operators.summary import Mode, SummarySpec, spec_summary
 from salesmart.functions.amounts import row_count
 from salesmart.sources.tables import Tables
 
@@ -82,12 +82,9 @@ def machine_ageing_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame
     return with_warranty(rows, t, as_of)
 
 
-def machine_ageing_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Machines by location (NULL location left out), servicing dealer,
-    warranty in force ('1'/'0'), equipment type and ageing bucket."""
-    rows = machine_ageing_rows(t, as_of)
+def _ageing_modes(as_of: datetime) -> list:
     flag = F.when(F.col("in_warranty"), F.lit("1")).otherwise(F.lit("0"))
-    modes = [
+    return [
         Mode("company_location", F.col("company_location_code"),
              where=F.col("company_location_code").isNotNull()),
         Mode("org_lvl_code", F.col("servicing_org_level_code")),
@@ -96,7 +93,15 @@ def machine_ageing_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFr
         Mode("equipment_type", F.col("equipment_type")),
         Mode("ageing_period", F.col("ageing_period")),
     ]
-    return summarize(rows, modes, row_count())
+
+
+MACHINE_AGEING = SummarySpec("machine_ageing_summary", machine_ageing_rows, _ageing_modes)
+
+
+def machine_ageing_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Machines by location (NULL location left out), servicing dealer,
+    warranty in force ('1'/'0'), equipment type and ageing bucket."""
+    return spec_summary(MACHINE_AGEING, machine_ageing_rows(t, as_of), as_of)
 
 
 def machine_ageing_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -18,26 +18,36 @@ from salesmart.functions.amounts import MONEY_TYPE, row_count, thousands
 from salesmart.functions.labels import blank_source_as_unknown, warranty_label
 from salesmart.functions.predicates import DEFAULT_AS_OF, LOST, UNKNOWN, WON, in_year_of
 from salesmart.operators.legs import amount_legs
-from salesmart.operators.summary import Mode, share_of_group, summarize
+from salesmart.operators.summary import (
+    SHARE, THOUSANDS, Mode, SummarySpec, spec_measures, spec_summary, summarize,
+)
 from salesmart.plans import call_base as B
 from salesmart.sources.tables import Tables
 
 REVENUE = "Revenue"
 
 
+def run_spec(spec: SummarySpec, t: Tables, as_of: datetime) -> DataFrame:
+    """The summary report of ``spec`` over the tables ``t``."""
+    return spec_summary(spec, spec.rows(t, as_of), as_of)
+
+
 # ------------------------------------------------------------ open projections
 
 def projection_count_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return B.inner_matched_calls(t, B.open_projection_calls(as_of))
 
 
+PROJECTION_COUNT = SummarySpec(
+    "projection_count_summary", projection_count_rows,
+    lambda as_of: [B.location_mode(), B.dealer_mode(), B.warranty_mode(),
+                   B.equipment_type_mode(), B.call_status_mode()])
+
+
 def projection_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Open projections of the current year by location, dealer, warranty,
     equipment type (as stored) and call status."""
-    rows = projection_count_rows(t, as_of)
-    modes = [B.location_mode(), B.dealer_mode(), B.warranty_mode(),
-             B.equipment_type_mode(), B.call_status_mode()]
-    return summarize(rows, modes, row_count())
+    return run_spec(PROJECTION_COUNT, t, as_of)
 
 
 def projection_count_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -52,7 +62,8 @@ def projection_count_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataF
 
 # ------------------------------------------------------------ leads, opportunities
 
-def lead_rows(t: Tables, *, equipment_type: str | None = None) -> DataFrame:
+def lead_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, *,
+              equipment_type: str | None = None) -> DataFrame:
     return B.left_matched_calls(t, B.lead_calls(), equipment_type=equipment_type)
 
 
@@ -61,9 +72,20 @@ def _pipeline_modes(month) -> list:
             B.equipment_type_mode()]
 
 
+def _month_wise_modes(as_of: datetime) -> list:
+    return _pipeline_modes(B.month_wise_mode())
+
+
+def _month_modes(as_of: datetime) -> list:
+    return _pipeline_modes(B.month_mode())
+
+
+LEAD_COUNT = SummarySpec("lead_count_summary", lead_rows, _month_wise_modes)
+
+
 def lead_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Leads of all years by location, dealer, warranty, year-month, type."""
-    return summarize(lead_rows(t), _pipeline_modes(B.month_wise_mode()), row_count())
+    return run_spec(LEAD_COUNT, t, as_of)
 
 
 def lead_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -83,34 +105,41 @@ def lead_month_wise_for_type(t: Tables, equipment_type: str = "OIL-FREE-SCREW",
                              as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Leads by year-month for one requested equipment type. The type
     narrows the equipment match, so only matched rows of that type count."""
-    rows = lead_rows(t, equipment_type=equipment_type).where(
+    rows = lead_rows(t, as_of, equipment_type=equipment_type).where(
         F.col("equipment_type") == F.lit(equipment_type))
     out = summarize(rows, [B.month_wise_mode()], row_count())
     return out.select("company_id", "country_code", "group_value", "summary_name", "value")
 
 
-def opportunity_rows(t: Tables) -> DataFrame:
+def opportunity_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return B.left_matched_calls(t, B.opportunity_calls())
 
 
+OPPORTUNITY_COUNT = SummarySpec("opportunity_count_summary", opportunity_rows, _month_wise_modes)
+
+
 def opportunity_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return summarize(opportunity_rows(t), _pipeline_modes(B.month_wise_mode()), row_count())
+    return run_spec(OPPORTUNITY_COUNT, t, as_of)
 
 
 def opportunity_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return opportunity_rows(t).select(*B.call_detail_columns())
 
 
-def opportunity_value_rows(t: Tables) -> DataFrame:
+def opportunity_value_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return B.left_matched_calls(t, B.opportunity_value_calls())
 
 
+OPPORTUNITY_VALUE = SummarySpec(
+    "opportunity_value_summary", opportunity_value_rows,
+    lambda as_of: [B.location_mode(), B.month_wise_mode(), B.dealer_mode(),
+                   B.warranty_mode(), B.equipment_type_mode()],
+    THOUSANDS, amount=lambda: F.col("proforma_net_amount"))
+
+
 def opportunity_value_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Proforma value (thousands) of quoted opportunities without charges."""
-    rows = opportunity_value_rows(t).withColumn("_amount", F.col("proforma_net_amount"))
-    modes = [B.location_mode(), B.month_wise_mode(), B.dealer_mode(),
-             B.warranty_mode(), B.equipment_type_mode()]
-    return summarize(rows, modes, thousands("_amount"), carry=["_amount"])
+    return run_spec(OPPORTUNITY_VALUE, t, as_of)
 
 
 def _value_detail(rows: DataFrame, charge_type, amount) -> DataFrame:
@@ -140,8 +169,11 @@ def lost_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return B.left_matched_calls(t, B.closed_calls(LOST, as_of))
 
 
+WIN_COUNT = SummarySpec("win_count_summary", win_rows, _month_modes)
+
+
 def win_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return summarize(win_rows(t, as_of), _pipeline_modes(B.month_mode()), row_count())
+    return run_spec(WIN_COUNT, t, as_of)
 
 
 def win_count_for_month(t: Tables, month: str = "Mar",
@@ -158,12 +190,14 @@ def win_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return win_rows(t, as_of).select(*B.call_detail_columns())
 
 
+WIN_VALUE = SummarySpec(
+    "win_value_summary", win_rows, _month_modes, THOUSANDS,
+    amount=lambda: F.coalesce("charges_net_amount", F.lit(0).cast(MONEY_TYPE)))
+
+
 def win_value_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Charges (thousands) of current-year wins; missing charges count as 0."""
-    rows = win_rows(t, as_of).withColumn(
-        "_amount", F.coalesce("charges_net_amount", F.lit(0).cast(MONEY_TYPE)))
-    return summarize(rows, _pipeline_modes(B.month_mode()), thousands("_amount"),
-                     carry=["_amount"])
+    return run_spec(WIN_VALUE, t, as_of)
 
 
 def win_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -171,18 +205,23 @@ def win_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
                          F.coalesce("charges_net_amount", F.lit(0).cast(MONEY_TYPE)))
 
 
+LOST_COUNT = SummarySpec("lost_count_summary", lost_rows, _month_modes)
+
+
 def lost_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return summarize(lost_rows(t, as_of), _pipeline_modes(B.month_mode()), row_count())
+    return run_spec(LOST_COUNT, t, as_of)
 
 
 def lost_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return lost_rows(t, as_of).select(*B.call_detail_columns())
 
 
+LOST_VALUE = SummarySpec("lost_value_summary", lost_rows, _month_modes, THOUSANDS,
+                         amount=lambda: F.col("charges_net_amount"))
+
+
 def lost_value_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    rows = lost_rows(t, as_of).withColumn("_amount", F.col("charges_net_amount"))
-    return summarize(rows, _pipeline_modes(B.month_mode()), thousands("_amount"),
-                     carry=["_amount"])
+    return run_spec(LOST_VALUE, t, as_of)
 
 
 def lost_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -201,9 +240,12 @@ def _won_lost_label(won: str, lost: str):
     return F.when(F.col("won_lost_indicator") == WON, F.lit(won)).otherwise(F.lit(lost))
 
 
+WIN_VS_LOST_COUNT = SummarySpec("win_vs_lost_count_summary", won_lost_rows, _month_modes,
+                                series=lambda: _won_lost_label("Won", "Lost"))
+
+
 def win_vs_lost_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return summarize(won_lost_rows(t, as_of), _pipeline_modes(B.month_mode()), row_count(),
-                     series=_won_lost_label("Won", "Lost"))
+    return run_spec(WIN_VS_LOST_COUNT, t, as_of)
 
 
 def win_vs_lost_count_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -223,10 +265,13 @@ def _won_lost_amount():
                   ).otherwise(F.col("charges_net_amount"))
 
 
+WIN_VS_LOST_VALUE = SummarySpec("win_vs_lost_value_summary", won_lost_rows, _month_modes,
+                                THOUSANDS, amount=lambda: _won_lost_amount(),
+                                series=lambda: _won_lost_label("Win", "Lost"))
+
+
 def win_vs_lost_value_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    rows = won_lost_rows(t, as_of).withColumn("_amount", _won_lost_amount())
-    return summarize(rows, _pipeline_modes(B.month_mode()), thousands("_amount"),
-                     series=_won_lost_label("Win", "Lost"), carry=["_amount"])
+    return run_spec(WIN_VS_LOST_VALUE, t, as_of)
 
 
 def win_vs_lost_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -241,13 +286,17 @@ def revenue_leg_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return amount_legs(B.inner_matched_calls(t, B.revenue_calls(as_of)))
 
 
+PROJECTION_VALUE = SummarySpec(
+    "projection_value_summary", revenue_leg_rows,
+    lambda as_of: [B.location_mode(), B.dealer_mode(), B.call_status_mode(B.outcome()),
+                   B.warranty_mode(), B.equipment_type_mode()],
+    THOUSANDS, amount=lambda: F.col("charge_amount"))
+
+
 def projection_value_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Current-year revenue (thousands) over the four amount legs by
     location, dealer, outcome class, warranty and type."""
-    rows = revenue_leg_rows(t, as_of)
-    modes = [B.location_mode(), B.dealer_mode(), B.call_status_mode(B.outcome()),
-             B.warranty_mode(), B.equipment_type_mode()]
-    return summarize(rows, modes, thousands("charge_amount"), carry=["charge_amount"])
+    return run_spec(PROJECTION_VALUE, t, as_of)
 
 
 def projection_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -276,19 +325,25 @@ def lead_source_leg_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFram
     return amount_legs(B.inner_matched_calls(t, B.lead_source_revenue_calls(as_of)))
 
 
-def _lead_source_modes() -> list:
+def _lead_source_modes(as_of: datetime) -> list:
     return [B.location_mode(), B.dealer_mode(), B.lead_source_mode(),
             B.warranty_mode(), B.equipment_type_mode()]
 
 
+LEAD_SOURCE_VALUE = SummarySpec("lead_source_value_summary", lead_source_leg_rows,
+                                _lead_source_modes, THOUSANDS,
+                                amount=lambda: F.col("charge_amount"))
+LEAD_SOURCE_COUNT = SummarySpec("lead_source_count_summary", lead_source_leg_rows,
+                                _lead_source_modes)
+
+
 def lead_source_value_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return summarize(lead_source_leg_rows(t, as_of), _lead_source_modes(),
-                     thousands("charge_amount"), carry=["charge_amount"])
+    return run_spec(LEAD_SOURCE_VALUE, t, as_of)
 
 
 def lead_source_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Amount legs counted, so a call in two legs counts twice."""
-    return summarize(lead_source_leg_rows(t, as_of), _lead_source_modes(), row_count())
+    return run_spec(LEAD_SOURCE_COUNT, t, as_of)
 
 
 def _lead_source_detail(rows: DataFrame) -> DataFrame:
@@ -310,21 +365,27 @@ def lead_source_count_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> Data
 
 # ------------------------------------------------------------ leads by source
 
+def _lead_by_source_modes(as_of: datetime) -> list:
+    location = Mode("company_location", F.col("company_location_code"),
+                    lambda gv: F.coalesce(gv, F.lit(UNKNOWN)))
+    return [location, B.dealer_mode(), B.warranty_mode(), B.month_wise_mode(),
+            B.equipment_type_mode()]
+
+
+LEAD_BY_SOURCE = SummarySpec("lead_by_source_summary", lead_rows, _lead_by_source_modes,
+                             series=blank_source_as_unknown,
+                             series_label=lambda v: F.coalesce(v, F.lit(UNKNOWN)))
+
+
 def lead_by_source_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Leads of all years per lead source within each mode value. A blank
     source shows as 'ZZZ'; a NULL source is its own series, also named
     'ZZZ'. A NULL location is named 'ZZZ'."""
-    rows = lead_rows(t)
-    location = Mode("company_location", F.col("company_location_code"),
-                    lambda gv: F.coalesce(gv, F.lit(UNKNOWN)))
-    modes = [location, B.dealer_mode(), B.warranty_mode(), B.month_wise_mode(),
-             B.equipment_type_mode()]
-    out = summarize(rows, modes, row_count(), series=blank_source_as_unknown(),
-                    series_col="series_value")
-    return out.select("company_id", "country_code", "summary_by", "group_value",
-                      "summary_name", "series_value",
-                      F.coalesce("series_value", F.lit(UNKNOWN)).alias("series_name"),
-                      "value")
+    m = spec_measures(LEAD_BY_SOURCE, lead_rows(t, as_of), as_of)
+    return m.select("company_id", "country_code", "summary_by", "group_value",
+                    "summary_name", "series_value",
+                    F.coalesce("series_value", F.lit(UNKNOWN)).alias("series_name"),
+                    F.col("n").alias("value"))
 
 
 def lead_by_source_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -338,20 +399,33 @@ def lead_by_source_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFra
         F.when(src.isNull() | (src == ""), F.lit(UNKNOWN)).otherwise(src).alias("lead_source"))
 
 
+def _share_modes(as_of: datetime) -> list:
+    this_year = in_year_of("created_on_date", as_of)
+    return [B.location_mode(this_year), B.dealer_mode(this_year),
+            B.warranty_mode(this_year), B.month_wise_mode(),
+            B.equipment_type_mode(this_year)]
+
+
+LEAD_SOURCE_SHARE = SummarySpec("lead_source_share_summary", lead_rows, _share_modes, SHARE,
+                                series=blank_source_as_unknown)
+
+
 def lead_source_share_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Percent share of each lead source among the leads of a mode value.
     Current-year leads in every mode but month-wise, which spans all years."""
-    rows = lead_rows(t)
-    this_year = in_year_of("created_on_date", as_of)
-    modes = [B.location_mode(this_year), B.dealer_mode(this_year),
-             B.warranty_mode(this_year), B.month_wise_mode(),
-             B.equipment_type_mode(this_year)]
-    counts = summarize(rows, modes, row_count(), series=blank_source_as_unknown())
-    shares = share_of_group(counts, ["company_id", "country_code", "summary_by", "group_value"])
-    return shares.withColumn("value", F.col("value").cast("double"))
+    return run_spec(LEAD_SOURCE_SHARE, t, as_of)
 
 
 def lead_source_share_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     rows = lead_rows(t).where(in_year_of("created_on_date", as_of))
     return rows.select(*B.call_detail_columns(),
                        blank_source_as_unknown().alias("lead_source"))
+
+
+# Every summary report over calls, in report order; the report mart runs these.
+CALL_SUMMARIES = [
+    PROJECTION_COUNT, LEAD_COUNT, OPPORTUNITY_COUNT, WIN_COUNT, OPPORTUNITY_VALUE,
+    WIN_VALUE, LOST_COUNT, LOST_VALUE, PROJECTION_VALUE, LEAD_SOURCE_VALUE,
+    LEAD_SOURCE_COUNT, WIN_VS_LOST_COUNT, WIN_VS_LOST_VALUE, LEAD_BY_SOURCE,
+    LEAD_SOURCE_SHARE,
+]

@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.amounts import MONEY_TYPE, row_count
+from salesmart.functions.amounts import MONEY_TYPE, row_count, whole_thousands
 from salesmart.functions.labels import OLDEST_BUCKET, year_month_key
 from salesmart.functions.predicates import DEFAULT_AS_OF, UNKNOWN, WON
 from salesmart.plans import ageing as AG
@@ -79,7 +79,7 @@ def dealer_scorecard(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
         *[F.sum(c).cast("bigint").alias(c) for c in ("leads", "opportunities", "wins")],
         F.sum("_won_sum").alias("_won_sum"),
         *[F.sum(c).cast("bigint").alias(c) for c in ("losses", "machines", "machines_three_plus")])
-    value_k = F.coalesce((F.col("_won_sum") / F.lit(1000)).cast("bigint"), zero)
+    value_k = F.coalesce(whole_thousands(F.col("_won_sum")), zero)
     return both.select(*TENANT, "dealer", "leads", "opportunities", "wins",
                        value_k.alias("win_value_k"), "losses", "machines", "machines_three_plus")
 
