@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.plans import ageing as AG
 from salesmart.plans import call_reports as CR
 from salesmart.plans import combined as CB
+from salesmart.plans import forecast as FC
 from salesmart.plans import profiles as PR
 from salesmart.plans import scope as SC
+from salesmart.plans import win_model as WM
 from salesmart.session import run_dir
 from salesmart.sources import loaders as LD
 from salesmart.streaming import calls as ST
@@ -384,3 +386,15 @@ def revenue_stream_by_location(spark: SparkSession, root: str) -> DataFrame:
     ST.maintain(agg, f"{work}/out", f"{work}/checkpoint").wait()
     return ST.read_latest(spark, f"{work}/out",
                           ["company_id", "country_code", "company_location_code", "month"])
+
+
+# ---- models
+
+def opportunity_win_model(spark: SparkSession, root: str) -> DataFrame:
+    """Win probability of every open quoted opportunity (model saved with its hold-out AUC)."""
+    return WM.train_and_score(_tables(spark, root), run_dir(spark, "opportunity_win_model")).scores
+
+
+def lead_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly lead forecast per tenant and location for the next six months."""
+    return FC.forecast(_tables(spark, root))
