@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.labels import (
@@ -76,8 +76,8 @@ def with_warranty(assets: DataFrame, t: Tables, as_of: datetime) -> DataFrame:
             .withColumn("in_warranty", F.coalesce("_iw", F.lit(False))).drop("_iw"))
 
 
-def machine_ageing_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    rows = ageing_base(t, as_of)
+def machine_ageing_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    rows = ageing_base(t, as_of, category=match.get("category"))
     rows = attach_dealer_location(rows, t.dealer_company_location_mapping())
     return with_warranty(rows, t, as_of)
 
@@ -104,11 +104,15 @@ def machine_ageing_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFr
     return spec_summary(MACHINE_AGEING, machine_ageing_rows(t, as_of), as_of)
 
 
-def machine_ageing_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def machine_ageing_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, *,
+                          where: Column | None = None, **match) -> DataFrame:
     """One row per installed machine with a dealer location: age bucket,
     dealer, engineer, warranty in force and exactly one customer name and
-    contact number; NULLs shown as ''."""
-    rows = machine_ageing_rows(t, as_of).where(F.col("company_location_code").isNotNull())
+    contact number; NULLs shown as ''. ``where`` filters the machines
+    before the engineer and customer lookups."""
+    rows = machine_ageing_rows(t, as_of, **match).where(F.col("company_location_code").isNotNull())
+    if where is not None:
+        rows = rows.where(where)
     rows = attach_engineer(rows, t.dealer_mapping_to_employee())
     rows = attach_customer(rows, t.customer_master())
     return rows.select(

@@ -121,17 +121,27 @@ def left_matched_calls(t: Tables, cond: Column, *, equipment_type: str | None =
     return rows.withColumn("equipment_type", F.coalesce("equipment_type", F.lit(UNKNOWN)))
 
 
-def any_matched_calls(t: Tables, cond: Column) -> DataFrame:
+def any_matched_calls(t: Tables, cond: Column, *, equipment_type: str | None = None,
+                      category: str | None = None, **_ignored) -> DataFrame:
     """Calls paired with every equipment row of their id (no reportable
-    sets); unmatched calls stay once with type 'ZZZ'."""
-    rows = match_any_equipment(distinct_calls(t, cond), t.equipment())
+    sets); unmatched calls stay once with type 'ZZZ'. Optional category and
+    type filters narrow the equipment side."""
+    eq = t.equipment().where(P.opt_eq("equipment_category", category, "")
+                             & P.opt_eq("equipment_type", equipment_type, ""))
+    rows = match_any_equipment(distinct_calls(t, cond), eq)
     return rows.withColumn("equipment_type", F.coalesce("equipment_type", F.lit(UNKNOWN)))
 
 
-def inner_matched_calls(t: Tables, cond: Column) -> DataFrame:
+def inner_matched_calls(t: Tables, cond: Column, *, equipment_type: str | None = None,
+                        category: str | None = None,
+                        allowed_categories: DataFrame | None = None,
+                        allowed_types: DataFrame | None = None) -> DataFrame:
     """Calls joined to reportable equipment of their own tenant; the
     equipment type is kept as stored."""
-    scoped = scoped_equipment(t.equipment(), t.category_type_link(), same_tenant=True)
+    scoped = scoped_equipment(t.equipment(), t.category_type_link(), same_tenant=True,
+                              category=category, equipment_type=equipment_type,
+                              allowed_categories=allowed_categories,
+                              allowed_types=allowed_types)
     return match_equipment(distinct_calls(t, cond), scoped, "inner")
 
 

@@ -34,8 +34,8 @@ def run_spec(spec: SummarySpec, t: Tables, as_of: datetime) -> DataFrame:
 
 # ------------------------------------------------------------ open projections
 
-def projection_count_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return B.inner_matched_calls(t, B.open_projection_calls(as_of))
+def projection_count_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return B.inner_matched_calls(t, B.open_projection_calls(as_of), **match)
 
 
 PROJECTION_COUNT = SummarySpec(
@@ -50,9 +50,9 @@ def projection_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> Data
     return run_spec(PROJECTION_COUNT, t, as_of)
 
 
-def projection_count_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def projection_count_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
     label = warranty_label("asset_in_warranty_ind")
-    return projection_count_rows(t, as_of).select(
+    return projection_count_rows(t, as_of, **match).select(
         "company_id", "country_code", "call_ref_no", "asset_id",
         label.alias("asset_status"), label.alias("summary_name"),
         "equipment_id", "call_status", "equipment_type",
@@ -62,9 +62,8 @@ def projection_count_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataF
 
 # ------------------------------------------------------------ leads, opportunities
 
-def lead_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, *,
-              equipment_type: str | None = None) -> DataFrame:
-    return B.left_matched_calls(t, B.lead_calls(), equipment_type=equipment_type)
+def lead_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return B.left_matched_calls(t, B.lead_calls(), **match)
 
 
 def _pipeline_modes(month) -> list:
@@ -88,8 +87,8 @@ def lead_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return run_spec(LEAD_COUNT, t, as_of)
 
 
-def lead_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return lead_rows(t).select(*B.call_detail_columns())
+def lead_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return lead_rows(t, as_of, **match).select(*B.call_detail_columns())
 
 
 def lead_count_unknown_equipment(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -111,8 +110,8 @@ def lead_month_wise_for_type(t: Tables, equipment_type: str = "OIL-FREE-SCREW",
     return out.select("company_id", "country_code", "group_value", "summary_name", "value")
 
 
-def opportunity_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return B.left_matched_calls(t, B.opportunity_calls())
+def opportunity_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return B.left_matched_calls(t, B.opportunity_calls(), **match)
 
 
 OPPORTUNITY_COUNT = SummarySpec("opportunity_count_summary", opportunity_rows, _month_wise_modes)
@@ -122,12 +121,12 @@ def opportunity_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> Dat
     return run_spec(OPPORTUNITY_COUNT, t, as_of)
 
 
-def opportunity_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return opportunity_rows(t).select(*B.call_detail_columns())
+def opportunity_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return opportunity_rows(t, as_of, **match).select(*B.call_detail_columns())
 
 
-def opportunity_value_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return B.left_matched_calls(t, B.opportunity_value_calls())
+def opportunity_value_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return B.left_matched_calls(t, B.opportunity_value_calls(), **match)
 
 
 OPPORTUNITY_VALUE = SummarySpec(
@@ -152,21 +151,22 @@ def _value_detail(rows: DataFrame, charge_type, amount) -> DataFrame:
         F.col("organogram_level_code").alias("org_lvl_code"))
 
 
-def opportunity_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return _value_detail(opportunity_value_rows(t), F.lit(REVENUE), F.col("proforma_net_amount"))
+def opportunity_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return _value_detail(opportunity_value_rows(t, as_of, **match), F.lit(REVENUE), F.col("proforma_net_amount"))
 
 
 # ------------------------------------------------------------ wins and losses
 
-def win_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, month: int | None = None) -> DataFrame:
+def win_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, month: int | None = None,
+             **match) -> DataFrame:
     cond = B.closed_calls(WON, as_of)
     if month is not None:
         cond = cond & (F.month("created_on_date") == F.lit(month))
-    return B.left_matched_calls(t, cond)
+    return B.left_matched_calls(t, cond, **match)
 
 
-def lost_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return B.left_matched_calls(t, B.closed_calls(LOST, as_of))
+def lost_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return B.left_matched_calls(t, B.closed_calls(LOST, as_of), **match)
 
 
 WIN_COUNT = SummarySpec("win_count_summary", win_rows, _month_modes)
@@ -186,8 +186,8 @@ def win_count_for_month(t: Tables, month: str = "Mar",
     return summarize(rows, modes, row_count())
 
 
-def win_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return win_rows(t, as_of).select(*B.call_detail_columns())
+def win_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return win_rows(t, as_of, **match).select(*B.call_detail_columns())
 
 
 WIN_VALUE = SummarySpec(
@@ -200,8 +200,8 @@ def win_value_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return run_spec(WIN_VALUE, t, as_of)
 
 
-def win_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return _value_detail(win_rows(t, as_of), F.lit(REVENUE),
+def win_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return _value_detail(win_rows(t, as_of, **match), F.lit(REVENUE),
                          F.coalesce("charges_net_amount", F.lit(0).cast(MONEY_TYPE)))
 
 
@@ -212,8 +212,8 @@ def lost_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return run_spec(LOST_COUNT, t, as_of)
 
 
-def lost_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return lost_rows(t, as_of).select(*B.call_detail_columns())
+def lost_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return lost_rows(t, as_of, **match).select(*B.call_detail_columns())
 
 
 LOST_VALUE = SummarySpec("lost_value_summary", lost_rows, _month_modes, THOUSANDS,
@@ -224,16 +224,16 @@ def lost_value_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return run_spec(LOST_VALUE, t, as_of)
 
 
-def lost_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return _value_detail(lost_rows(t, as_of), F.lit(REVENUE), F.col("charges_net_amount"))
+def lost_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return _value_detail(lost_rows(t, as_of, **match), F.lit(REVENUE), F.col("charges_net_amount"))
 
 
 # ------------------------------------------------------------ won versus lost
 
-def won_lost_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def won_lost_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
     """Current-year won and lost calls matched to equipment of any tenant
     without reportable sets; forced closures included."""
-    return B.any_matched_calls(t, B.won_or_lost_calls(as_of))
+    return B.any_matched_calls(t, B.won_or_lost_calls(as_of), **match)
 
 
 def _won_lost_label(won: str, lost: str):
@@ -248,8 +248,8 @@ def win_vs_lost_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> Dat
     return run_spec(WIN_VS_LOST_COUNT, t, as_of)
 
 
-def win_vs_lost_count_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return won_lost_rows(t, as_of).select(
+def win_vs_lost_count_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return won_lost_rows(t, as_of, **match).select(
         "company_id", "country_code", "call_ref_no", "asset_id", "call_status",
         warranty_label("asset_in_warranty_ind").alias("asset_status"),
         "equipment_id", "equipment_type",
@@ -274,16 +274,16 @@ def win_vs_lost_value_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> Dat
     return run_spec(WIN_VS_LOST_VALUE, t, as_of)
 
 
-def win_vs_lost_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    out = _value_detail(won_lost_rows(t, as_of), _won_lost_label("Win", "Lost"),
+def win_vs_lost_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    out = _value_detail(won_lost_rows(t, as_of, **match), _won_lost_label("Win", "Lost"),
                         _won_lost_amount())
     return out.where(F.col("charge_amount") != 0)
 
 
 # ------------------------------------------------------------ revenue legs
 
-def revenue_leg_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return amount_legs(B.inner_matched_calls(t, B.revenue_calls(as_of)))
+def revenue_leg_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return amount_legs(B.inner_matched_calls(t, B.revenue_calls(as_of), **match))
 
 
 PROJECTION_VALUE = SummarySpec(
@@ -299,9 +299,9 @@ def projection_value_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> Data
     return run_spec(PROJECTION_VALUE, t, as_of)
 
 
-def projection_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def projection_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
     label = warranty_label("asset_in_warranty_ind")
-    return revenue_leg_rows(t, as_of).where(F.col("charge_amount") != 0).select(
+    return revenue_leg_rows(t, as_of, **match).where(F.col("charge_amount") != 0).select(
         "company_id", "country_code", "call_ref_no", B.outcome().alias("call_status"),
         "asset_id", label.alias("asset_status"), label.alias("summary_name"),
         F.lit(REVENUE).alias("charge_type"), "charge_amount", "equipment_id",
@@ -321,8 +321,8 @@ def projection_value_warranty_filter(t: Tables, warranty: str = "In-Warranty",
     return out.select("company_id", "country_code", "summary_by", "group_value", "value")
 
 
-def lead_source_leg_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return amount_legs(B.inner_matched_calls(t, B.lead_source_revenue_calls(as_of)))
+def lead_source_leg_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return amount_legs(B.inner_matched_calls(t, B.lead_source_revenue_calls(as_of), **match))
 
 
 def _lead_source_modes(as_of: datetime) -> list:
@@ -354,13 +354,13 @@ def _lead_source_detail(rows: DataFrame) -> DataFrame:
         F.col("company_location_code").alias("comp_loc"))
 
 
-def lead_source_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    rows = lead_source_leg_rows(t, as_of).where(F.col("charge_amount") != 0)
+def lead_source_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    rows = lead_source_leg_rows(t, as_of, **match).where(F.col("charge_amount") != 0)
     return _lead_source_detail(rows)
 
 
-def lead_source_count_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return _lead_source_detail(lead_source_leg_rows(t, as_of))
+def lead_source_count_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return _lead_source_detail(lead_source_leg_rows(t, as_of, **match))
 
 
 # ------------------------------------------------------------ leads by source
@@ -388,9 +388,9 @@ def lead_by_source_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFr
                     F.col("n").alias("value"))
 
 
-def lead_by_source_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def lead_by_source_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
     src = F.col("udf_char_4")
-    return lead_rows(t).select(
+    return lead_rows(t, as_of, **match).select(
         "company_id", "country_code", "call_ref_no", "asset_id", "call_status",
         warranty_label("asset_in_warranty_ind").alias("asset_status"),
         "equipment_id", "equipment_type",
@@ -416,8 +416,8 @@ def lead_source_share_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> Dat
     return run_spec(LEAD_SOURCE_SHARE, t, as_of)
 
 
-def lead_source_share_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    rows = lead_rows(t).where(in_year_of("created_on_date", as_of))
+def lead_source_share_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    rows = lead_rows(t, as_of, **match).where(in_year_of("created_on_date", as_of))
     return rows.select(*B.call_detail_columns(),
                        blank_source_as_unknown().alias("lead_source"))
 

@@ -9,12 +9,16 @@ for other values.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.plans import ageing as AG
 from salesmart.plans import call_reports as CR
 from salesmart.plans import combined as CB
+from salesmart.plans import export as EX
 from salesmart.plans import forecast as FC
+from salesmart.plans import mart as MT
 from salesmart.plans import profiles as PR
+from salesmart.plans import request as RQ
 from salesmart.plans import scope as SC
 from salesmart.plans import win_model as WM
 from salesmart.session import run_dir
@@ -398,3 +402,31 @@ def opportunity_win_model(spark: SparkSession, root: str) -> DataFrame:
 def lead_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Monthly lead forecast per tenant and location for the next six months."""
     return FC.forecast(_tables(spark, root))
+
+
+# ---- mart, export and single requests
+
+def report_mart_build(spark: SparkSession, root: str) -> DataFrame:
+    """Every summary of every report for all tenants, written as one mart."""
+    measures = MT.build_mart(_tables(spark, root), run_dir(spark, "report_mart_build"))
+    return MT.mart_values(measures)
+
+
+def report_json_export(spark: SparkSession, root: str) -> DataFrame:
+    """The lead report's summaries and details as JSON lines per tenant."""
+    return EX.export_report(_tables(spark, root), "sales_projection_count_lead",
+                            run_dir(spark, "report_json_export"))
+
+
+def report_request(spark: SparkSession, root: str) -> DataFrame:
+    """Leads by location as the first location-scoped user (by tenant and
+    employee id) sees them."""
+    t = _tables(spark, root)
+    users = (t.users().where(F.col("user_group_id").isin(*SC.LOCATION_ROLES))
+             .orderBy("company_id", "country_code", "employee_id").limit(1).collect())
+    if not users:
+        users = t.users().orderBy("company_id", "country_code", "employee_id").limit(1).collect()
+    u = users[0]
+    req = RQ.ReportRequest(u.company_id, u.country_code, u.employee_id,
+                           "sales_projection_count_lead", "company_location")
+    return RQ.answer(t, req)

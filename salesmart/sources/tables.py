@@ -24,6 +24,8 @@ class Tables:
     ``calls_distinct`` tells the reports that ``call_register`` already
     holds each row once (true for the cleaned table written by
     ``load_call_register``), so they skip their own de-duplication shuffle.
+    ``frames`` replaces a table by a DataFrame (for example the newly
+    arrived calls of an incremental refresh).
     """
 
     spark: SparkSession
@@ -31,6 +33,7 @@ class Tables:
     paths: dict[str, str] = field(default_factory=dict)
     calls_distinct: bool = False
     assets_distinct: bool = False
+    frames: dict[str, DataFrame] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         if name in self.paths:
@@ -42,8 +45,18 @@ class Tables:
         return single
 
     def read(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def with_frame(self, name: str, df: DataFrame, distinct: bool = False) -> "Tables":
+        """A copy that reads ``df`` as table ``name``."""
+        frames = dict(self.frames)
+        frames[name] = df
+        calls_distinct = distinct if name == "call_register" else self.calls_distinct
+        return Tables(self.spark, self.root, dict(self.paths), calls_distinct,
+                      self.assets_distinct, frames)
+
     # Named accessors keep report code readable.
     def call_register(self) -> DataFrame:
         return self.read("call_register")
