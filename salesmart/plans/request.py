@@ -74,6 +74,8 @@ REPORTS: dict[str, Report] = {
 MACHINE_REPORT = "machine_ageing_count"
 # Location value that stands for the asking employee's own location.
 HOME = "HOME"
+# Scope kinds from most to least restrictive.
+SCOPE_ORDER = ["ENGINEER", "DEALER", "LOCATION", "ALL"]
 
 
 @dataclass(frozen=True)
@@ -101,6 +103,7 @@ class ReportRequest:
     report: str
     summary_by: str | None = None          # None asks for the detail rows
     filters: Filters = Filters()
+    role: str | None = None                # user_group_id of the login, if known
 
 
 def _warranty(flag: Column, label: str | None) -> Column:
@@ -115,11 +118,15 @@ def role_filters(t: Tables, req: ReportRequest) -> Filters:
     """Filters implied by the employee's role; request values win. The
     employee's scope rows are looked up on the cluster and only that one
     employee's rows (one per role) reach the driver."""
-    scopes = (SC.employee_scope(t)
-              .where((F.col("company_id") == req.company_id)
-                     & (F.col("country_code") == req.country_code)
-                     & (F.col("employee_id") == req.employee_id))
-              .orderBy("user_group_id").limit(1).collect())
+    mine = SC.employee_scope(t).where((F.col("company_id") == req.company_id)
+                                      & (F.col("country_code") == req.country_code)
+                                      & (F.col("employee_id") == req.employee_id))
+    if req.role is not None:
+        mine = mine.where(F.col("user_group_id") == req.role)
+    # Without a named role, an employee with several roles gets the most
+    # restrictive one.
+    strictness = F.array_position(F.array(*[F.lit(k) for k in SCOPE_ORDER]), F.col("scope_kind"))
+    scopes = mine.orderBy(strictness, "user_group_id").limit(1).collect()
     f = req.filters
     if f.location == HOME:
         home = (t.employee().where((F.col("company_id") == req.company_id)
