@@ -72,8 +72,13 @@ def build_mart(t: Tables, out: str, as_of: datetime = DEFAULT_AS_OF,
     return read_mart(t.spark, out)
 
 
+MART_SCHEMA = ("company_id string, country_code string, summary_by string, group_value string, "
+               "summary_name string, series_value string, n bigint, amount decimal(38,4), "
+               "report string")
+
+
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*GROUP, "n", "amount")
+    return spark.read.schema(MART_SCHEMA).parquet(path).select(*GROUP, "n", "amount")
 
 
 def mart_values(measures: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-    return spark.read.parquet(path)
+    # The declared schema also covers a table with no rows (no data files).
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bad_call_rows() -> Column:
