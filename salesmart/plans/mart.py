@@ -17,6 +17,7 @@ mart folder and never changes the one it read.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ from salesmart.sources.tables import Tables
 
 MART_SUMMARIES: list[SummarySpec] = CR.CALL_SUMMARIES + [AG.MACHINE_AGEING]
 BY_NAME = {s.name: s for s in MART_SUMMARIES}
+# Reports built at the same time by one mart build.
+PARALLEL_REPORTS = 4
 GROUP = ["report", *TENANT, "summary_by", "group_value", "summary_name", "series_value"]
 
 
@@ -66,9 +69,17 @@ def build_mart(t: Tables, out: str, as_of: datetime = DEFAULT_AS_OF,
     first staged as distinct rows under ``out/_staged`` (ignored by readers
     of the mart)."""
     t = staged(t, f"{out}/_staged")
-    for spec in reports or MART_SUMMARIES:
+
+    def write(spec: SummarySpec) -> None:
         measures = report_measures(spec, t, as_of).drop("report")
         write_once(measures, f"{out}/report={spec.name}", TENANT)
+
+    # The reports are independent jobs; submitting them from a few threads
+    # lets their tasks share the cluster instead of running one by one.
+    # Each report still commits on its own, so a stopped build resumes.
+    specs = reports or MART_SUMMARIES
+    with ThreadPoolExecutor(max_workers=min(len(specs), PARALLEL_REPORTS)) as pool:
+        list(pool.map(write, specs))
     return read_mart(t.spark, out)
 
 

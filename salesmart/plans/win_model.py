@@ -40,7 +40,6 @@ CATEGORICAL = ["company_id", "country_code", "call_type", "company_location_code
                "organogram_level_code", "call_mapped_to_employee_id", "udf_char_4",
                "equipment_id", "warranty"]
 AMOUNTS = ["proforma_net_amount", "charges_net_amount", "udf_float_2", "udf_float_3"]
-SEED = 7
 
 
 def labelled_calls(t: Tables) -> DataFrame:
@@ -83,15 +82,18 @@ def pipeline() -> Pipeline:
     encode = OneHotEncoder(inputCols=[f"i_{c}" for c in cats], outputCols=[f"o_{c}" for c in cats],
                            handleInvalid="keep")
     assemble = VectorAssembler(inputCols=[f"o_{c}" for c in cats] + nums, outputCol="features")
+    # The optimiser converges well before 50 iterations on these features;
+    # a looser tolerance stops it once the loss no longer moves.
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
-                               elasticNetParam=0.0, maxIter=100)
+                               elasticNetParam=0.0, maxIter=50, tol=1e-4)
     return Pipeline(stages=[index, encode, assemble, model])
 
 
-def holdout_auc(t: Tables, holdout_from: datetime = HOLDOUT_FROM) -> tuple[float, int]:
+def holdout_auc(t: Tables, holdout_from: datetime = HOLDOUT_FROM,
+                data: DataFrame | None = None) -> tuple[float, int]:
     """Area under ROC of scores on calls created from ``holdout_from`` by a
     model trained on the earlier calls; also returns the hold-out size."""
-    data = features(labelled_calls(t))
+    data = data if data is not None else features(labelled_calls(t))
     cut = F.col("created_on_date") >= ntz(holdout_from)
     train, test = data.where(~cut), data.where(cut)
     scored = pipeline().fit(train).transform(test)
@@ -117,10 +119,19 @@ class WinModelRun:
 
 def train_and_score(t: Tables, out: str, holdout_from: datetime = HOLDOUT_FROM) -> WinModelRun:
     """Evaluate on the hold-out, fit on all closed calls, save the model
-    under ``out/model`` and the scores under ``out/scores`` (by tenant)."""
-    auc, n = holdout_auc(t, holdout_from)
-    model = pipeline().fit(features(labelled_calls(t)))
+    under ``out/model`` and the scores under ``out/scores`` (by tenant).
+    The labelled features are cached for the two fits and released after."""
+    data = features(labelled_calls(t)).cache()
+    try:
+        auc, n = holdout_auc(t, holdout_from, data)
+        model = pipeline().fit(data)
+    finally:
+        data.unpersist()
     model.write().save(f"{out}/model")
     score(model, open_opportunities(t)).write.partitionBy(*TENANT).parquet(f"{out}/scores")
-    scores = t.spark.read.parquet(f"{out}/scores").select(*TENANT, "call_ref_no", "win_probability")
+    spark = t.spark
+    spark.createDataFrame([(float(auc), int(n), holdout_from.isoformat())],
+                          "holdout_auc double, holdout_rows bigint, holdout_from string"
+                          ).write.json(f"{out}/metrics")
+    scores = spark.read.parquet(f"{out}/scores").select(*TENANT, "call_ref_no", "win_probability")
     return WinModelRun(scores, auc, n, f"{out}/model")
