@@ -145,6 +145,17 @@ def installed_base_age_by_dealer(t: Tables, as_of: datetime = DEFAULT_AS_OF) ->
             .select(*TENANT, "servicing_org_level_code", "ageing_period", "bucket_rank", "n"))
 
 
+def machine_ageing_by_engineer(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Installed machines on reportable equipment per service engineer (the
+    dealer's engineer for the machine's category and type, 'ALL' matching
+    any value; NULL when none) and ageing bucket: each engineer's
+    installed base by time since its last check."""
+    rows = attach_engineer(ageing_base(t, as_of), t.dealer_mapping_to_employee())
+    return (rows.groupBy(*TENANT, "mapped_to_employee", "ageing_period", "bucket_rank")
+            .agg(row_count().alias("n"))
+            .select(*TENANT, "mapped_to_employee", "ageing_period", "bucket_rank", "n"))
+
+
 def dealer_primary_location(t: Tables) -> DataFrame:
     """Each dealer resolved to one location, with its number of locations."""
     return dealer_locations(t.dealer_company_location_mapping()).select(

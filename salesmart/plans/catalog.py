@@ -430,3 +430,8 @@ def report_request(spark: SparkSession, root: str) -> DataFrame:
     req = RQ.ReportRequest(u.company_id, u.country_code, u.employee_id,
                            "sales_projection_count_lead", "company_location")
     return RQ.answer(t, req)
+
+
+def machine_ageing_by_engineer(spark: SparkSession, root: str) -> DataFrame:
+    """Installed machines per service engineer and ageing bucket."""
+    return AG.machine_ageing_by_engineer(_tables(spark, root))
