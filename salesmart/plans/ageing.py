@@ -60,11 +60,14 @@ def asset_age_bucket(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
 
 
 def ageing_base(t: Tables, as_of: datetime = DEFAULT_AS_OF, *,
-                category: str | None = None) -> DataFrame:
+                category: str | None = None, allowed_categories: DataFrame | None = None,
+                allowed_types: DataFrame | None = None) -> DataFrame:
     """Installed machines on reportable equipment of their own tenant, with
-    equipment_category, equipment_type and their age."""
+    equipment_category, equipment_type and their age. The reportable sets
+    can be replaced (product-scoped roles)."""
     scoped = scoped_equipment(t.equipment(), t.category_type_link(), same_tenant=True,
-                              category=category)
+                              category=category, allowed_categories=allowed_categories,
+                              allowed_types=allowed_types)
     return with_age(match_equipment(installed_assets(t), scoped, "inner"), as_of)
 
 
@@ -77,7 +80,9 @@ def with_warranty(assets: DataFrame, t: Tables, as_of: datetime) -> DataFrame:
 
 
 def machine_ageing_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
-    rows = ageing_base(t, as_of, category=match.get("category"))
+    rows = ageing_base(t, as_of, category=match.get("category"),
+                       allowed_categories=match.get("allowed_categories"),
+                       allowed_types=match.get("allowed_types"))
     rows = attach_dealer_location(rows, t.dealer_company_location_mapping())
     return with_warranty(rows, t, as_of)
 

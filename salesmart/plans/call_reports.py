@@ -9,6 +9,7 @@ year.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -44,10 +45,23 @@ PROJECTION_COUNT = SummarySpec(
                    B.equipment_type_mode(), B.call_status_mode()])
 
 
-def projection_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def projection_status_class():
+    """Open projection stage: lead statuses are 'Not Progressed', any
+    other open status is 'Quoted'."""
+    return (F.when(F.col("call_status").isin("O", "A", "QG", "I"), F.lit("Not Progressed"))
+            .otherwise(F.lit("Quoted")))
+
+
+def projection_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF,
+                             status_classes: bool = False) -> DataFrame:
     """Open projections of the current year by location, dealer, warranty,
-    equipment type (as stored) and call status."""
-    return run_spec(PROJECTION_COUNT, t, as_of)
+    equipment type (as stored) and call status; with ``status_classes``
+    the call status mode groups by stage (Not Progressed / Quoted)."""
+    if not status_classes:
+        return run_spec(PROJECTION_COUNT, t, as_of)
+    by_class = replace(PROJECTION_COUNT, modes=lambda a: [
+        *PROJECTION_COUNT.modes(a)[:-1], B.call_status_mode(projection_status_class())])
+    return run_spec(by_class, t, as_of)
 
 
 def projection_count_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:

@@ -148,6 +148,26 @@ def role_filters(t: Tables, req: ReportRequest) -> Filters:
     return f
 
 
+def product_scope(t: Tables, req: ReportRequest) -> dict:
+    """For a product-scoped role (RPM), the reportable categories and types
+    cut to those mapped to the employee, as replacements of the tenant's
+    sets in the equipment match; empty for other roles."""
+    roles = (t.users().where((F.col("company_id") == req.company_id)
+                             & (F.col("country_code") == req.country_code)
+                             & (F.col("employee_id") == req.employee_id)))
+    if req.role is not None:
+        roles = roles.where(F.col("user_group_id") == req.role)
+    if roles.where(F.col("user_group_id") == SC.PRODUCT_SCOPED_ROLE).limit(1).count() == 0:
+        return {}
+    mine = SC.rpm_product_scope(t).where(F.col("employee_id") == req.employee_id)
+
+    def kind(k: str, col: str) -> DataFrame:
+        return mine.where(F.col("kind") == k).select("company_id", "country_code",
+                                                     F.col("value").alias(col))
+    return {"allowed_categories": kind("CATEGORY", "_allowed_category"),
+            "allowed_types": kind("TYPE", "_allowed_type")}
+
+
 def call_filter(req: ReportRequest, f: Filters) -> Column:
     cond = ((F.col("company_id") == req.company_id) & (F.col("country_code") == req.country_code)
             & opt_eq("company_location_code", f.location, "")
@@ -183,12 +203,15 @@ def answer(t: Tables, req: ReportRequest, as_of: datetime = DEFAULT_AS_OF) -> Da
         raise ValueError(f"unknown report {req.report!r}")
     report = REPORTS[req.report]
     f = role_filters(t, req)
-    match = {"category": f.equipment_category, "equipment_type": f.equipment_type}
+    match = {"category": f.equipment_category, "equipment_type": f.equipment_type,
+             **product_scope(t, req)}
     if req.report == MACHINE_REPORT:
         where = machine_filter(req, f)
+        sets = {k: v for k, v in match.items() if k.startswith("allowed_")}
         if req.summary_by is None:
-            return AG.machine_ageing_detail(t, as_of, where=where, category=f.equipment_category)
-        rows = AG.machine_ageing_rows(t, as_of, category=f.equipment_category).where(where)
+            return AG.machine_ageing_detail(t, as_of, where=where, category=f.equipment_category,
+                                            **sets)
+        rows = AG.machine_ageing_rows(t, as_of, category=f.equipment_category, **sets).where(where)
         return _one_mode(report.summary, rows, req, as_of)
     scoped = t.with_frame("call_register", t.call_register().where(call_filter(req, f)),
                           distinct=t.calls_distinct)

@@ -195,3 +195,15 @@ def test_outcome_classes_in_revenue_report(spark, scratch):
         call(call_ref_no="l", call_status="I", won_lost_indicator=None, **base)])
     assert values(CR.projection_value_summary(t), "call_status") == {
         "Not Progressed": 5, "Quoted": 5, "Won": 5, "Lost": 5}
+
+
+def test_open_projection_status_classes(spark, scratch):
+    base = dict(created_on_date=datetime(2026, 2, 2))
+    t = tables(spark, scratch, [call(call_ref_no="o", call_status="O", **base),
+                                call(call_ref_no="i", call_status="I", **base),
+                                call(call_ref_no="q", call_status="QS", **base),
+                                call(call_ref_no="c", call_status="CO", **base),
+                                call(call_ref_no="n", call_status=None, **base)])
+    assert values(CR.projection_count_summary(t), "call_status") == {"O": 1, "I": 1, "QS": 1}
+    assert values(CR.projection_count_summary(t, status_classes=True), "call_status") == {
+        "Not Progressed": 2, "Quoted": 1}

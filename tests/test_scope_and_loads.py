@@ -161,3 +161,26 @@ def test_json_export_keeps_nulls(spark, data_dir, scratch):
     assert summary and all(set(s) == {"summary_by", "summary_name", "count"} for s in summary)
     detail = [json.loads(r.json) for r in lines.where("kind = 'detail'").collect()]
     assert detail and all("comp_loc" in d for d in detail)
+
+
+def test_product_scoped_role_sees_only_mapped_products(spark, scratch):
+    links = LINKS + [dict(link_type="EC", company_id="acme", country_code="in",
+                          category_code_value="COMPRESSOR", type_code_value="PISTON")]
+    equipment = EQUIPMENT + [dict(equipment_id="E2", company_id="acme", country_code="in",
+                                  equipment_category="COMPRESSOR", equipment_type="PISTON")]
+    mapping = [dict(dealer_id="D1", company_id="acme", country_code="in",
+                    mapping_purpose_code="RPMDLRPRODMAPPING", employee_id="E7",
+                    equipment_category="COMPRESSOR", equipment_type="PISTON")]
+    t = small_tables(spark, scratch, call_register=[call(call_ref_no="a"),
+                                                    call(call_ref_no="b", equipment_id="E2")],
+                     category_type_link=links, equipment=equipment,
+                     employee=[emp("E7", loc="NORTH"), emp("E8", loc="NORTH")],
+                     users=[user("u7", "E7", "RPM"), user("u8", "E8", "RM")],
+                     dealer_mapping_to_employee=mapping)
+
+    def types(eid):
+        req = RQ.ReportRequest("acme", "in", eid, "sales_projection_count_lead", "equipment_type")
+        return {r.group_value: r.value for r in RQ.answer(t, req).collect()}
+    # Outside the mapped products the lead stays, as unknown equipment.
+    assert types("E7") == {"PISTON": 1, "ZZZ": 1}
+    assert types("E8") == {"PISTON": 1, "SCREW": 1}
