@@ -21,11 +21,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import row_count
 from salesmart.functions.predicates import DEFAULT_AS_OF, REPORTABLE_LINK
+from salesmart.operators.joins import bounded_broadcast
 from salesmart.plans import call_reports as CR
 from salesmart.sources.tables import Tables
 
@@ -80,32 +81,39 @@ def rpm_product_scope(t: Tables) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def _scope_keys(kind: Column, k1: Column, k2: Column) -> Column:
+    return F.struct(kind.alias("scope_kind"), k1.cast("string").alias("k1"),
+                    k2.cast("string").alias("k2"))
+
+
 def _scoped_counts(rows: DataFrame, scopes: DataFrame, out_keys: list[str]) -> DataFrame:
     """Counts of ``rows`` per employee, role and ``out_keys`` under each
-    employee's scope. ``rows`` are first aggregated on the scope keys."""
-    scope_keys = ["organogram_level_no", "organogram_level_code",
-                  "company_location_code", "call_mapped_to_employee_id"]
-    base = rows.groupBy(*TENANT, *scope_keys, *out_keys).agg(row_count().alias("n"))
-
-    def by(kind: str, pairs: list[tuple[str, str]]) -> DataFrame:
-        s = scopes.where(F.col("scope_kind") == kind)
-        keys = [b for b, _ in pairs]
-        agg = base.groupBy(*TENANT, *keys, *out_keys).agg(F.sum("n").alias("n"))
-        cond = [agg[c] == s[c] for c in TENANT] + [agg[b] == s[a] for b, a in pairs]
-        return agg.join(s, cond, "inner").select(
-            s["company_id"], s["country_code"], s["employee_id"], s["user_group_id"],
-            *[agg[k] for k in out_keys], agg["n"])
-
-    parts = [
-        by("DEALER", [("organogram_level_no", "level_no"), ("organogram_level_code", "level_code")]),
-        by("LOCATION", [("company_location_code", "location")]),
-        by("ENGINEER", [("call_mapped_to_employee_id", "mapped_employee")]),
-        by("ALL", []),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy(*TENANT, "employee_id", "user_group_id", *out_keys).agg(
+    employee's scope, in one pass.
+
+    ``rows`` are aggregated on the scope keys first; each aggregate row is
+    then expanded into the four keys a scope can match it by (dealer level
+    and code, location, engineer, tenant only) and joined once to the scope
+    table on (tenant, kind, key). A NULL key never matches, as in the
+    scope's own filter."""
+    blank = F.lit("")
+    base = (rows.groupBy(*TENANT, "organogram_level_no", "organogram_level_code",
+                         "company_location_code", "call_mapped_to_employee_id", *out_keys)
+            .agg(row_count().alias("n")))
+    keyed = base.select(*TENANT, *out_keys, "n", F.inline(F.array(
+        _scope_keys(F.lit("DEALER"), F.col("organogram_level_no"), F.col("organogram_level_code")),
+        _scope_keys(F.lit("LOCATION"), F.col("company_location_code"), blank),
+        _scope_keys(F.lit("ENGINEER"), F.col("call_mapped_to_employee_id"), blank),
+        _scope_keys(F.lit("ALL"), blank, blank))))
+    kind = F.col("scope_kind")
+    scope_keys = scopes.select(
+        *TENANT, "employee_id", "user_group_id", "scope_kind",
+        F.when(kind == "DEALER", F.col("level_no").cast("string"))
+        .when(kind == "LOCATION", F.col("location"))
+        .when(kind == "ENGINEER", F.col("mapped_employee"))
+        .otherwise(blank).alias("k1"),
+        F.when(kind == "DEALER", F.col("level_code")).otherwise(blank).alias("k2"))
+    joined = keyed.join(bounded_broadcast(scope_keys), on=TENANT + ["scope_kind", "k1", "k2"])
+    return joined.groupBy(*TENANT, "employee_id", "user_group_id", *out_keys).agg(
         F.sum("n").cast("bigint").alias("n"))
 
 
