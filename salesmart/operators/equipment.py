@@ -16,9 +16,13 @@ Two match shapes exist:
 * inner match (projection and revenue reports, machine reports): only
   reportable equipment rows of the call's own tenant, unmatched calls drop.
 
-Both are built as one small relation keyed by (reporting tenant,
-equipment id) and joined to the fact with an equi-join, broadcast after a
-size check, so the fact never shuffles for it.
+The inner match joins the fact to one relation keyed by (tenant, equipment
+id). The left match would need the pairs (reporting tenant, equipment row
+of any tenant), which grow with the square of the number of tenants;
+instead the fact is joined to two linear lookups, the equipment rows of
+each model code (at most one per tenant) and each tenant's reportable
+sets, and the set test is a row-local filter on the model's list. Every
+lookup is broadcast after a size check, so the fact never shuffles for it.
 """
 
 from __future__ import annotations
@@ -42,17 +46,15 @@ def reportable_sets(category_type_link: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def scoped_equipment(equipment: DataFrame, category_type_link: DataFrame, *,
-                     same_tenant: bool, category: str | None = None,
-                     equipment_type: str | None = None,
+                     category: str | None = None, equipment_type: str | None = None,
                      allowed_categories: DataFrame | None = None,
                      allowed_types: DataFrame | None = None) -> DataFrame:
-    """Equipment rows each tenant may report on.
+    """Equipment rows each tenant may report on, of that tenant.
 
-    Columns: company_id, country_code (the reporting tenant), equipment_id,
-    equipment_category, equipment_type (of the equipment row). With
-    ``same_tenant=False`` the equipment row may belong to any tenant.
-    ``category`` / ``equipment_type`` are optional request filters on the
-    equipment side. ``allowed_categories`` / ``allowed_types`` replace the
+    Columns: company_id, country_code, equipment_id, equipment_category,
+    equipment_type; one row per equipment row, so the relation is as large
+    as the equipment table. ``category`` / ``equipment_type`` are optional
+    request filters; ``allowed_categories`` / ``allowed_types`` replace the
     tenant's sets (used for product-scoped roles).
     """
     cats, types = reportable_sets(category_type_link)
@@ -60,27 +62,19 @@ def scoped_equipment(equipment: DataFrame, category_type_link: DataFrame, *,
         cats = allowed_categories
     if allowed_types is not None:
         types = allowed_types
-    eq = equipment.select(
-        F.col("company_id").alias("_eq_company_id"),
-        F.col("country_code").alias("_eq_country_code"),
-        "equipment_id", "equipment_category", "equipment_type",
-    ).where(opt_eq("equipment_category", category, "")
-            & opt_eq("equipment_type", equipment_type, ""))
-
-    cond = F.coalesce(eq["equipment_category"], F.lit("")) == cats["_allowed_category"]
-    if same_tenant:
-        cond = (cond & (eq["_eq_company_id"] == cats["company_id"])
-                & (eq["_eq_country_code"] == cats["country_code"]))
-    paired = eq.join(cats, cond, "inner").select(
-        cats["company_id"], cats["country_code"], "equipment_id",
-        "equipment_category", "equipment_type")
-    return paired.join(
+    eq = equipment.select(*TENANT, "equipment_id", "equipment_category", "equipment_type").where(
+        opt_eq("equipment_category", category, "") & opt_eq("equipment_type", equipment_type, ""))
+    allowed_cat = eq.join(
+        cats,
+        (eq["company_id"] == cats["company_id"]) & (eq["country_code"] == cats["country_code"])
+        & (F.coalesce(eq["equipment_category"], F.lit("")) == cats["_allowed_category"]),
+        "left_semi")
+    return allowed_cat.join(
         types,
-        (paired["company_id"] == types["company_id"])
-        & (paired["country_code"] == types["country_code"])
-        & (F.coalesce(paired["equipment_type"], F.lit("")) == types["_allowed_type"]),
-        "left_semi",
-    )
+        (allowed_cat["company_id"] == types["company_id"])
+        & (allowed_cat["country_code"] == types["country_code"])
+        & (F.coalesce(allowed_cat["equipment_type"], F.lit("")) == types["_allowed_type"]),
+        "left_semi")
 
 
 def match_equipment(calls: DataFrame, scoped: DataFrame, how: str) -> DataFrame:
@@ -94,3 +88,52 @@ def match_any_equipment(calls: DataFrame, equipment: DataFrame) -> DataFrame:
     call pairs with every equipment row of any tenant with its id."""
     eq = equipment.select("equipment_id", "equipment_category", "equipment_type")
     return calls.join(bounded_broadcast(eq), on="equipment_id", how="left")
+
+
+MODEL = "struct<equipment_category:string,equipment_type:string>"
+
+
+def models_by_id(equipment: DataFrame, *, category: str | None = None,
+                 equipment_type: str | None = None) -> DataFrame:
+    """One row per equipment id with ``_models``: the category and type of
+    every equipment row with that id, of any tenant (at most one per
+    tenant). Optional request filters drop rows first."""
+    eq = equipment.where(opt_eq("equipment_category", category, "")
+                         & opt_eq("equipment_type", equipment_type, ""))
+    return eq.groupBy("equipment_id").agg(
+        F.collect_list(F.struct("equipment_category", "equipment_type")).alias("_models"))
+
+
+def tenant_sets(category_type_link: DataFrame, *,
+                allowed_categories: DataFrame | None = None,
+                allowed_types: DataFrame | None = None) -> DataFrame:
+    """One row per tenant with its reportable categories ``_cats`` and
+    types ``_types`` as arrays (empty when the tenant lists none)."""
+    cats, types = reportable_sets(category_type_link)
+    if allowed_categories is not None:
+        cats = allowed_categories
+    if allowed_types is not None:
+        types = allowed_types
+    c = cats.groupBy(*TENANT).agg(F.collect_set("_allowed_category").alias("_cats"))
+    t = types.groupBy(*TENANT).agg(F.collect_set("_allowed_type").alias("_types"))
+    empty = F.array().cast("array<string>")
+    return (c.join(t, on=TENANT, how="full")
+            .select(*TENANT, F.coalesce("_cats", empty).alias("_cats"),
+                    F.coalesce("_types", empty).alias("_types")))
+
+
+def left_match_any_tenant(calls: DataFrame, models: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each call once per reportable equipment row of its id (any tenant's
+    row, the call tenant's sets), or once with NULL category and type when
+    there is none. Adds equipment_category and equipment_type."""
+    cols = calls.columns
+    joined = (calls.join(bounded_broadcast(models), on="equipment_id", how="left")
+              .join(bounded_broadcast(sets), on=TENANT, how="left"))
+    no_strings = F.array().cast("array<string>")
+    cats, types = F.coalesce("_cats", no_strings), F.coalesce("_types", no_strings)
+    kept = F.filter(F.coalesce("_models", F.array().cast(f"array<{MODEL}>")),
+                    lambda m: F.array_contains(cats, F.coalesce(m["equipment_category"], F.lit("")))
+                    & F.array_contains(types, F.coalesce(m["equipment_type"], F.lit(""))))
+    unmatched = F.array(F.lit(None).cast(MODEL))
+    chosen = F.when(F.size(kept) > 0, kept).otherwise(unmatched)
+    return joined.select(*cols, F.inline(chosen))

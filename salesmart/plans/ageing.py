@@ -65,7 +65,7 @@ def ageing_base(t: Tables, as_of: datetime = DEFAULT_AS_OF, *,
     """Installed machines on reportable equipment of their own tenant, with
     equipment_category, equipment_type and their age. The reportable sets
     can be replaced (product-scoped roles)."""
-    scoped = scoped_equipment(t.equipment(), t.category_type_link(), same_tenant=True,
+    scoped = scoped_equipment(t.equipment(), t.category_type_link(),
                               category=category, allowed_categories=allowed_categories,
                               allowed_types=allowed_types)
     return with_age(match_equipment(installed_assets(t), scoped, "inner"), as_of)

@@ -19,7 +19,8 @@ from salesmart.functions.labels import (
     year_month_key, year_month_name,
 )
 from salesmart.operators.equipment import (
-    match_any_equipment, match_equipment, scoped_equipment,
+    left_match_any_tenant, match_any_equipment, match_equipment, models_by_id,
+    scoped_equipment, tenant_sets,
 )
 from salesmart.operators.joins import distinct_rows
 from salesmart.operators.summary import Mode
@@ -113,11 +114,10 @@ def left_matched_calls(t: Tables, cond: Column, *, equipment_type: str | None =
     """Calls paired with every reportable equipment row of their id, of any
     tenant; unmatched calls stay once. Adds ``equipment_category`` and
     ``equipment_type`` (coalesced to 'ZZZ')."""
-    scoped = scoped_equipment(t.equipment(), t.category_type_link(), same_tenant=False,
-                              category=category, equipment_type=equipment_type,
-                              allowed_categories=allowed_categories,
-                              allowed_types=allowed_types)
-    rows = match_equipment(distinct_calls(t, cond), scoped, "left")
+    models = models_by_id(t.equipment(), category=category, equipment_type=equipment_type)
+    sets = tenant_sets(t.category_type_link(), allowed_categories=allowed_categories,
+                       allowed_types=allowed_types)
+    rows = left_match_any_tenant(distinct_calls(t, cond), models, sets)
     return rows.withColumn("equipment_type", F.coalesce("equipment_type", F.lit(UNKNOWN)))
 
 
@@ -138,7 +138,7 @@ def inner_matched_calls(t: Tables, cond: Column, *, equipment_type: str | None =
                         allowed_types: DataFrame | None = None) -> DataFrame:
     """Calls joined to reportable equipment of their own tenant; the
     equipment type is kept as stored."""
-    scoped = scoped_equipment(t.equipment(), t.category_type_link(), same_tenant=True,
+    scoped = scoped_equipment(t.equipment(), t.category_type_link(),
                               category=category, equipment_type=equipment_type,
                               allowed_categories=allowed_categories,
                               allowed_types=allowed_types)

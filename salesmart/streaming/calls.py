@@ -29,7 +29,9 @@ from salesmart.functions.fingerprint import row_fingerprint
 from salesmart.functions.labels import year_month_key
 from salesmart.functions import predicates as P
 from salesmart.functions.predicates import LOST, WON
-from salesmart.operators.equipment import scoped_equipment
+from salesmart.operators.equipment import (
+    left_match_any_tenant, models_by_id, scoped_equipment, tenant_sets,
+)
 from salesmart.operators.joins import bounded_broadcast
 from salesmart.operators.legs import amount_legs
 from salesmart.plans import call_base as B
@@ -132,9 +134,8 @@ def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 def lead_counts(calls: DataFrame, t: Tables) -> DataFrame:
     """Streaming lead counts per location and creation month."""
     leads = distinct_stream(calls.where(B.lead_calls()))
-    scoped = bounded_broadcast(scoped_equipment(t.equipment(), t.category_type_link(),
-                                                same_tenant=False))
-    rows = leads.join(scoped, on=TENANT + ["equipment_id"], how="left")
+    rows = left_match_any_tenant(leads, models_by_id(t.equipment()),
+                                 tenant_sets(t.category_type_link()))
     return rows.groupBy(*TENANT, "company_location_code",
                         year_month_key("created_on_date").alias("month")).agg(row_count().alias("n"))
 
@@ -155,8 +156,7 @@ def win_loss_counts(calls: DataFrame) -> DataFrame:
 def revenue_by_location(calls: DataFrame, t: Tables) -> DataFrame:
     """Streaming revenue over the four amount legs per location and month."""
     rows = distinct_stream(calls.where(B.revenue_calls(None)))
-    scoped = bounded_broadcast(scoped_equipment(t.equipment(), t.category_type_link(),
-                                                same_tenant=True))
+    scoped = bounded_broadcast(scoped_equipment(t.equipment(), t.category_type_link()))
     legs = amount_legs(rows.join(scoped, on=TENANT + ["equipment_id"], how="inner"))
     return legs.groupBy(*TENANT, "company_location_code",
                         year_month_key("created_on_date").alias("month")).agg(
