@@ -91,17 +91,20 @@ def match_any_equipment(calls: DataFrame, equipment: DataFrame) -> DataFrame:
 
 
 MODEL = "struct<equipment_category:string,equipment_type:string>"
+ANY_MODEL = ("struct<_eq_company_id:string,_eq_country_code:string,"
+             "equipment_category:string,equipment_type:string>")
 
 
 def models_by_id(equipment: DataFrame, *, category: str | None = None,
                  equipment_type: str | None = None) -> DataFrame:
-    """One row per equipment id with ``_models``: the category and type of
-    every equipment row with that id, of any tenant (at most one per
-    tenant). Optional request filters drop rows first."""
+    """One row per equipment id with ``_models``: the tenant, category and
+    type of every equipment row with that id, of any tenant (at most one
+    per tenant). Optional request filters drop rows first."""
     eq = equipment.where(opt_eq("equipment_category", category, "")
                          & opt_eq("equipment_type", equipment_type, ""))
-    return eq.groupBy("equipment_id").agg(
-        F.collect_list(F.struct("equipment_category", "equipment_type")).alias("_models"))
+    return eq.groupBy("equipment_id").agg(F.collect_list(F.struct(
+        F.col("company_id").alias("_eq_company_id"), F.col("country_code").alias("_eq_country_code"),
+        "equipment_category", "equipment_type")).alias("_models"))
 
 
 def tenant_sets(category_type_link: DataFrame, *,
@@ -122,18 +125,31 @@ def tenant_sets(category_type_link: DataFrame, *,
                     F.coalesce("_types", empty).alias("_types")))
 
 
-def left_match_any_tenant(calls: DataFrame, models: DataFrame, sets: DataFrame) -> DataFrame:
+def left_match_any_tenant(calls: DataFrame, models: DataFrame, sets: DataFrame, *,
+                          own_tenant_only: bool = False) -> DataFrame:
     """Each call once per reportable equipment row of its id (any tenant's
     row, the call tenant's sets), or once with NULL category and type when
-    there is none. Adds equipment_category and equipment_type."""
+    there is none. Adds equipment_category and equipment_type.
+    ``own_tenant_only`` matches only the call tenant's own equipment rows,
+    so a model code reused by another tenant no longer multiplies calls."""
     cols = calls.columns
     joined = (calls.join(bounded_broadcast(models), on="equipment_id", how="left")
               .join(bounded_broadcast(sets), on=TENANT, how="left"))
     no_strings = F.array().cast("array<string>")
     cats, types = F.coalesce("_cats", no_strings), F.coalesce("_types", no_strings)
-    kept = F.filter(F.coalesce("_models", F.array().cast(f"array<{MODEL}>")),
-                    lambda m: F.array_contains(cats, F.coalesce(m["equipment_category"], F.lit("")))
-                    & F.array_contains(types, F.coalesce(m["equipment_type"], F.lit(""))))
+
+    def reportable(m):
+        ok = (F.array_contains(cats, F.coalesce(m["equipment_category"], F.lit("")))
+              & F.array_contains(types, F.coalesce(m["equipment_type"], F.lit(""))))
+        if own_tenant_only:
+            ok = (ok & (m["_eq_company_id"] == F.col("company_id"))
+                  & (m["_eq_country_code"] == F.col("country_code")))
+        return ok
+
+    kept = F.transform(F.filter(F.coalesce("_models", F.array().cast(f"array<{ANY_MODEL}>")),
+                                reportable),
+                       lambda m: F.struct(m["equipment_category"].alias("equipment_category"),
+                                          m["equipment_type"].alias("equipment_type")))
     unmatched = F.array(F.lit(None).cast(MODEL))
     chosen = F.when(F.size(kept) > 0, kept).otherwise(unmatched)
     return joined.select(*cols, F.inline(chosen))

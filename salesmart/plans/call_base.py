@@ -110,14 +110,17 @@ def distinct_calls(t: Tables, cond: Column) -> DataFrame:
 def left_matched_calls(t: Tables, cond: Column, *, equipment_type: str | None = None,
                        category: str | None = None,
                        allowed_categories: DataFrame | None = None,
-                       allowed_types: DataFrame | None = None) -> DataFrame:
+                       allowed_types: DataFrame | None = None,
+                       own_tenant_only: bool = False) -> DataFrame:
     """Calls paired with every reportable equipment row of their id, of any
-    tenant; unmatched calls stay once. Adds ``equipment_category`` and
-    ``equipment_type`` (coalesced to 'ZZZ')."""
+    tenant (only their own with ``own_tenant_only``); unmatched calls stay
+    once. Adds ``equipment_category`` and ``equipment_type`` (coalesced to
+    'ZZZ')."""
     models = models_by_id(t.equipment(), category=category, equipment_type=equipment_type)
     sets = tenant_sets(t.category_type_link(), allowed_categories=allowed_categories,
                        allowed_types=allowed_types)
-    rows = left_match_any_tenant(distinct_calls(t, cond), models, sets)
+    rows = left_match_any_tenant(distinct_calls(t, cond), models, sets,
+                                 own_tenant_only=own_tenant_only)
     return rows.withColumn("equipment_type", F.coalesce("equipment_type", F.lit(UNKNOWN)))
 
 

@@ -24,6 +24,23 @@ from salesmart.sources.tables import Tables
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
+# Column titles the report screens show for detail fields.
+DETAIL_TITLES = {
+    "call_ref_no": "Call #",
+    "call_type": "Type",
+    "asset_id": "Machine #",
+    "equipment_id": "Model Id",
+    "org_lvl_code": "Dealer Code",
+    "comp_loc": "Company Location",
+}
+
+
+def titled(detail: DataFrame, titles: dict[str, str] | None = None) -> DataFrame:
+    """Detail rows with their fields renamed to screen titles (fields
+    without a title keep their name)."""
+    titles = DETAIL_TITLES if titles is None else titles
+    return detail.select(*[F.col(c).alias(titles.get(c, c)) for c in detail.columns])
+
 
 def summary_json(summary: DataFrame, series_col: str | None = None) -> DataFrame:
     """company_id, country_code, summary_by (the mode), json."""
@@ -35,22 +52,25 @@ def summary_json(summary: DataFrame, series_col: str | None = None) -> DataFrame
                           F.to_json(F.struct(*fields), JSON_OPTIONS).alias("json"))
 
 
-def detail_json(detail: DataFrame) -> DataFrame:
-    """company_id, country_code, json (every other column)."""
-    cols = [c for c in detail.columns if c not in TENANT]
+def detail_json(detail: DataFrame, titles: dict[str, str] | None = None) -> DataFrame:
+    """company_id, country_code, json (every other column, under its
+    title when ``titles`` names one)."""
+    cols = [F.col(c).alias((titles or {}).get(c, c)) for c in detail.columns if c not in TENANT]
     return detail.select(*TENANT, F.to_json(F.struct(*cols), JSON_OPTIONS).alias("json"))
 
 
-def export_report(t: Tables, report: str, out: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def export_report(t: Tables, report: str, out: str, as_of: datetime = DEFAULT_AS_OF,
+                  titles: dict[str, str] | None = None) -> DataFrame:
     """Write the summary (all modes) and detail JSON lines of ``report``
     under ``out`` and return them as (report, kind, mode, company_id,
-    country_code, json)."""
+    country_code, json). With ``titles`` (for example ``DETAIL_TITLES``)
+    detail fields are written under their screen titles."""
     spec = REPORTS[report]
     summary = spec.summary.rows(t, as_of)
     s = spec_summary(spec.summary, summary, as_of)
     series = spec.summary.series_col if spec.summary.series is not None else None
     s_json = summary_json(s, series).withColumn("kind", F.lit("summary"))
-    d_json = (detail_json(spec.detail(t, as_of)).withColumn("mode", F.lit("detail"))
+    d_json = (detail_json(spec.detail(t, as_of), titles).withColumn("mode", F.lit("detail"))
               .withColumn("kind", F.lit("detail")))
     lines = s_json.unionByName(d_json)
     lines.select("kind", "mode", *TENANT, "json").write.partitionBy(

@@ -27,7 +27,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.labels import IN_WARRANTY, OUT_OF_WARRANTY, month_number
+from salesmart.functions.labels import IN_WARRANTY, OUT_OF_WARRANTY, bucket_rank, month_number
 from salesmart.functions.predicates import DEFAULT_AS_OF, UNKNOWN, opt_eq
 from salesmart.operators.summary import SummarySpec, spec_summary
 from salesmart.plans import ageing as AG
@@ -93,6 +93,7 @@ class Filters:
     lead_source: str | None = None
     ageing_period: str | None = None
     no_rows: bool = False                  # set when the home location is unknown
+    strict_type: bool = False              # drop calls of other types instead of showing them as unknown
 
 
 @dataclass(frozen=True)
@@ -217,12 +218,12 @@ def answer(t: Tables, req: ReportRequest, as_of: datetime = DEFAULT_AS_OF) -> Da
                           distinct=t.calls_distinct)
     if req.summary_by is None:
         out = report.detail(scoped, as_of, **match)
-        if report.typed_detail and f.equipment_type:
+        if f.equipment_type and (report.typed_detail or (report.left_match and f.strict_type)):
             out = out.where(F.col("equipment_type") == f.equipment_type)
         return out
     rows = report.summary.rows(scoped, as_of, **match)
     if (report.left_match and f.equipment_type
-            and req.summary_by in ("month", "month_wise")):
+            and (f.strict_type or req.summary_by in ("month", "month_wise"))):
         rows = rows.where(F.col("equipment_type") == f.equipment_type)
     return _one_mode(report.summary, rows, req, as_of)
 
@@ -232,4 +233,13 @@ def _one_mode(spec: SummarySpec, rows: DataFrame, req: ReportRequest, as_of) ->
     if not modes:
         raise ValueError(f"report {req.report!r} has no summary mode {req.summary_by!r}")
     one = replace(spec, modes=lambda _as_of: modes)
-    return spec_summary(one, rows, as_of)
+    out = spec_summary(one, rows, as_of)
+    # Screens list months in calendar order and age buckets youngest first;
+    # the sort runs on the few aggregated rows only.
+    if req.summary_by == "month":
+        return out.orderBy(F.col("group_value").cast("int"))
+    if req.summary_by == "month_wise":
+        return out.orderBy("group_value")
+    if req.summary_by == "ageing_period":
+        return out.orderBy(bucket_rank(F.col("group_value")))
+    return out

@@ -61,10 +61,13 @@ def employee_scope(t: Tables) -> DataFrame:
         F.when(F.col("scope_kind") == "ENGINEER", F.col("employee_id")).alias("mapped_employee"))
 
 
-def rpm_product_scope(t: Tables) -> DataFrame:
+def rpm_product_scope(t: Tables, null_keeps_all: bool = False) -> DataFrame:
     """Categories and types each RPM user may see: the tenant's reportable
     sets cut to those mapped to the user for dealer products. A NULL in the
-    mapping matches nothing; 'ALL' is an ordinary value here."""
+    mapping matches nothing; 'ALL' is an ordinary value here. With
+    ``null_keeps_all`` a user with a NULL among their mapped categories
+    (types) keeps all of the tenant's categories (types), as a NOT IN
+    test against a list holding NULL removes nothing."""
     rpm = (t.users().where(F.col("user_group_id") == F.lit(PRODUCT_SCOPED_ROLE))
            .select(*TENANT, "employee_id").dropDuplicates())
     ec = t.category_type_link().where(F.col("link_type") == F.lit(REPORTABLE_LINK))
@@ -76,8 +79,12 @@ def rpm_product_scope(t: Tables) -> DataFrame:
                                     ("TYPE", "type_code_value", "equipment_type")):
         allowed = ec.select(*TENANT, F.col(link_col).alias("value")).distinct()
         mine = mapped.select(*TENANT, "employee_id", F.col(map_col).alias("value")).distinct()
-        parts.append(mine.join(allowed, on=TENANT + ["value"], how="left_semi")
-                     .select(*TENANT, "employee_id", F.lit(kind).alias("kind"), "value"))
+        cut = mine.join(allowed, on=TENANT + ["value"], how="left_semi")
+        if null_keeps_all:
+            widened = mine.where(F.col("value").isNull()).select(*TENANT, "employee_id")
+            cut = (cut.join(widened, on=TENANT + ["employee_id"], how="left_anti")
+                   .unionByName(widened.join(allowed, on=TENANT, how="inner")))
+        parts.append(cut.select(*TENANT, "employee_id", F.lit(kind).alias("kind"), "value"))
     return parts[0].unionByName(parts[1])
 
 

@@ -207,3 +207,10 @@ def test_open_projection_status_classes(spark, scratch):
     assert values(CR.projection_count_summary(t), "call_status") == {"O": 1, "I": 1, "QS": 1}
     assert values(CR.projection_count_summary(t, status_classes=True), "call_status") == {
         "Not Progressed": 2, "Quoted": 1}
+
+
+def test_own_tenant_only_match_stops_cross_tenant_fan_out(spark, scratch):
+    from salesmart.plans import call_base as B
+    t = tables(spark, scratch, [call(call_ref_no="A")])
+    rows = B.left_matched_calls(t, B.lead_calls(), own_tenant_only=True).collect()
+    assert [(r.call_ref_no, r.equipment_type) for r in rows] == [("A", "SCREW")]

@@ -84,6 +84,11 @@ def test_rpm_product_scope_null_matches_nothing(spark, scratch):
     got = sorted((r.employee_id, r.kind, r.value) for r in SC.rpm_product_scope(t).collect())
     assert got == [("E5", "CATEGORY", "ALL"), ("E5", "CATEGORY", "COMPRESSOR"),
                    ("E5", "TYPE", "SCREW")]
+    # With NOT IN semantics a NULL mapping keeps every reportable value.
+    wide = sorted((r.employee_id, r.kind, r.value)
+                  for r in SC.rpm_product_scope(t, null_keeps_all=True).collect())
+    assert wide == [("E5", "CATEGORY", "ALL"), ("E5", "CATEGORY", "COMPRESSOR"),
+                    ("E5", "TYPE", "FAN"), ("E5", "TYPE", "SCREW")]
 
 
 def test_request_applies_role_and_explicit_filters(spark, scratch):
@@ -105,6 +110,9 @@ def test_request_applies_role_and_explicit_filters(spark, scratch):
     assert ask("E4", location="SOUTH") == {"SOUTH": 1}
     assert ask("E4", location="HOME") == {"SOUTH": 1}     # E4 lives in SOUTH
     assert ask("E3", location="HOME") == {}               # no home location: nothing
+    ordered = RQ.answer(t, RQ.ReportRequest("acme", "in", "E4", "sales_projection_count_lead",
+                                            "month_wise")).collect()
+    assert [r.group_value for r in ordered] == sorted(r.group_value for r in ordered)
     detail = RQ.answer(t, RQ.ReportRequest("acme", "in", "E1", "sales_projection_count_lead"))
     assert sorted(r.call_ref_no for r in detail.collect()) == ["a", "c"]
     with pytest.raises(ValueError):
