@@ -93,14 +93,6 @@ def summary_name(modes: Sequence[Mode]) -> Column:
     return gv if expr is None else expr.otherwise(gv)
 
 
-def share_of_group(counts: DataFrame, group: Sequence[str], value: str = "value",
-                   digits: int = 2) -> DataFrame:
-    """Replace ``value`` by its percent of the sum over ``group``, rounded
-    half away from zero. The window runs over aggregated rows only."""
-    total = F.sum(F.col(value)).over(Window.partitionBy(*group))
-    return counts.withColumn(value, F.round(F.lit(100.0) * F.col(value) / total, digits))
-
-
 # ------------------------------------------------------------ report specs
 
 COUNT = "count"          # value = number of rows

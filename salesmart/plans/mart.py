@@ -36,7 +36,6 @@ from salesmart.sources.schemas import TENANT
 from salesmart.sources.tables import Tables
 
 MART_SUMMARIES: list[SummarySpec] = CR.CALL_SUMMARIES + [AG.MACHINE_AGEING]
-BY_NAME = {s.name: s for s in MART_SUMMARIES}
 # Reports built at the same time by one mart build.
 PARALLEL_REPORTS = 4
 GROUP = ["report", *TENANT, "summary_by", "group_value", "summary_name", "series_value"]
