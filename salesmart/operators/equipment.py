@@ -112,6 +112,10 @@ def tenant_sets(category_type_link: DataFrame, *,
                 allowed_types: DataFrame | None = None) -> DataFrame:
     """One row per tenant with its reportable categories ``_cats`` and
     types ``_types`` as arrays (empty when the tenant lists none)."""
+    if allowed_categories is None and allowed_types is None:
+        ec = category_type_link.where(F.col("link_type") == F.lit(REPORTABLE_LINK))
+        return ec.groupBy(*TENANT).agg(F.collect_set("category_code_value").alias("_cats"),
+                                       F.collect_set("type_code_value").alias("_types"))
     cats, types = reportable_sets(category_type_link)
     if allowed_categories is not None:
         cats = allowed_categories
