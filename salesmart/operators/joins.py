@@ -29,7 +29,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     and is remembered for the session under the relation's semantic plan
     hash, so the same dimension is not counted again by the next job.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    key = (df.sparkSession.conf.get("spark.app.id", ""), df.semanticHash(), max_rows)
     small = _checked.get(key)
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: AQE for runtime re-planning (skew splits,
@@ -59,8 +60,16 @@ def shared_dir(spark: SparkSession) -> str:
     else:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
         base = f"{warehouse}/_salesmart_work"
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    try:
+        context = spark.sparkContext
+    except PySparkNotImplementedError:
+        # Spark Connect sessions have no SparkContext handle; checkpoints
+        # there follow the session setting.
+        if not configured:
+            spark.conf.set("spark.checkpoint.dir", base)
+        return base
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(base)
     return base
 
 

@@ -131,6 +131,19 @@ def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     return rows.join(latest, cond, "inner").select(*[c for c in rows.columns if c != BATCH])
 
 
+def compact(spark: SparkSession, out: str, keys: list[str], compacted: str) -> DataFrame:
+    """Write the current value of every group (``read_latest``) as a single
+    snapshot at ``compacted``, tagged with the latest batch id, so readers
+    of a long-running stream need not scan every micro-batch's updates.
+    Later micro-batches keep appending to ``out``; a reader combines the
+    snapshot with the batches written after it."""
+    rows = spark.read.parquet(out)
+    last = rows.agg(F.max(BATCH)).first()[0]
+    snapshot = read_latest(spark, out, keys).withColumn(BATCH, F.lit(last).cast("bigint"))
+    snapshot.write.partitionBy(BATCH).parquet(compacted)
+    return spark.read.parquet(compacted)
+
+
 def lead_counts(calls: DataFrame, t: Tables) -> DataFrame:
     """Streaming lead counts per location and creation month."""
     leads = distinct_stream(calls.where(B.lead_calls()))

@@ -150,3 +150,21 @@ def test_maintained_counts_equal_batch_counts_after_restart(spark, scratch, data
         WHERE organogram_level_no = 4 AND call_category = 'PE' AND call_status = 'CO'
           AND won_lost_indicator IN ('1', '0') GROUP BY ALL""").fetchall()
     assert got == {tuple(r[:4]): (r[4], r[5]) for r in batch}
+
+
+def test_compacted_snapshot_equals_latest_values(spark, scratch, data_dir):
+    root = str(data_dir / "sf0.001")
+    src = Path(scratch, "compact-src")
+    src.mkdir()
+    table = pq.read_table(f"{root}/call_register.parquet")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), src / "call_register_0.parquet")
+    pq.write_table(table.slice(half), src / "call_register_1.parquet")
+    out, ck = f"{scratch}/compact-out", f"{scratch}/compact-ck"
+    stream = ST.read_call_stream(spark, str(src), max_files_per_trigger=1)
+    ST.maintain(ST.win_loss_counts(stream), out, ck).wait()
+    keys = ["company_id", "country_code", "organogram_level_code", "month"]
+    snap = ST.compact(spark, out, keys, f"{scratch}/compact-snapshot")
+    latest = ST.read_latest(spark, out, keys)
+    cols = [c for c in latest.columns]
+    assert sorted(map(repr, snap.select(*cols).collect())) == sorted(map(repr, latest.collect()))
