@@ -192,3 +192,35 @@ def test_product_scoped_role_sees_only_mapped_products(spark, scratch):
     # Outside the mapped products the lead stays, as unknown equipment.
     assert types("E7") == {"PISTON": 1, "ZZZ": 1}
     assert types("E8") == {"PISTON": 1, "SCREW": 1}
+
+
+def test_request_filters_and_unrestricted_view(spark, data_dir):
+    from salesmart.plans import ageing as AG
+    from salesmart.plans import call_reports as CR
+    t = Tables(spark, str(data_dir / "sf0.01"))
+    everyone = (t.users().join(SC.employee_scope(t).where("scope_kind = 'ALL'"),
+                               ["company_id", "country_code", "employee_id", "user_group_id"], "left_semi")
+                .orderBy("company_id", "country_code", "employee_id").first())
+    if everyone is None:
+        pytest.skip("no unrestricted user in these tables")
+    co, cc, eid = everyone.company_id, everyone.country_code, everyone.employee_id
+
+    def ask(report, mode, **filters):
+        req = RQ.ReportRequest(co, cc, eid, report, mode, RQ.Filters(**filters), role=everyone.user_group_id)
+        return {r.group_value: r.value for r in RQ.answer(t, req).collect()}
+
+    full = {r.group_value: r.value for r in CR.lead_count_summary(t).where(
+        f"summary_by = 'company_location' AND company_id = '{co}' AND country_code = '{cc}'").collect()}
+    assert ask("sales_projection_count_lead", "company_location") == full
+    warranty = ask("sales_projection_count_lead", "asset_status", warranty="Out of Warranty")
+    assert set(warranty) <= {"false", None} and warranty
+    months = ask("sales_projection_count_win", "month", month="Mar")
+    assert set(months) <= {"3"}
+    sources = ask("sales_projection_leadsource", "lead_source", lead_source="WEB")
+    assert set(sources) <= {"WEB"}
+    unknown = ask("sales_projection_count_lead", "equipment_type", equipment_type="ZZZ")
+    assert set(unknown) <= {"ZZZ"}
+    ages = ask("machine_ageing_count", "ageing_period", ageing_period="Three+ Yr")
+    every_age = {r.group_value: r.value for r in AG.machine_ageing_summary(t).where(
+        f"summary_by = 'ageing_period' AND company_id = '{co}' AND country_code = '{cc}'").collect()}
+    assert ages == {"Three+ Yr": every_age["Three+ Yr"]}
