@@ -102,9 +102,17 @@ def distinct_calls(t: Tables, cond: Column) -> DataFrame:
     """Calls passing ``cond``, each identical source row once.
 
     The filter runs before the de-duplication (it only reads row values,
-    so the two commute) and is pushed into the Parquet scan.
+    so the two commute) and is pushed into the Parquet scan. No report
+    reads the free-text remarks, so copies are recognised by every other
+    column and a SHA-256 digest of the remarks (NULL stays NULL): the
+    de-duplication shuffle carries 32 bytes instead of the text. The
+    returned rows have no ``remarks`` column.
     """
-    return distinct_rows(t.call_register().where(cond), t.calls_distinct)
+    calls = t.call_register().where(cond)
+    if t.calls_distinct:
+        return calls.drop("remarks")
+    keyed = calls.withColumn("_remarks_digest", F.sha2(F.col("remarks"), 256)).drop("remarks")
+    return distinct_rows(keyed).drop("_remarks_digest")
 
 
 def left_matched_calls(t: Tables, cond: Column, *, equipment_type: str | None = None,
