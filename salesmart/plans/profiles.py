@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.predicates import SALES
 from salesmart.operators.components import components
-from salesmart.operators.joins import bounded_broadcast, distinct_rows
+from salesmart.operators.joins import bounded_broadcast
+from salesmart.plans.call_base import distinct_calls
 from salesmart.sources.tables import Tables
 
 TENANT = ["company_id", "country_code"]
@@ -33,7 +34,7 @@ NUMBER_DIGITS = 10
 
 def approx_distinct_assets_by_dealer(t: Tables) -> DataFrame:
     """Exact call count and approximate distinct machines per dealer."""
-    calls = distinct_rows(t.call_register(), t.calls_distinct)
+    calls = distinct_calls(t, F.lit(True))
     return (calls.groupBy(*TENANT, "organogram_level_code")
             .agg(F.count(F.lit(1)).alias("calls"),
                  F.approx_count_distinct("asset_id", DISTINCT_RSD).cast("double").alias("approx_assets")))
@@ -55,10 +56,9 @@ def approx_amount_quantiles_by_location(t: Tables) -> DataFrame:
     per group and is broadcast after a size check.
     """
     key = TENANT + ["company_location_code"]
-    values = (distinct_rows(t.call_register().where(
-        (F.col("call_category") == SALES) & F.col("proforma_net_amount").isNotNull()),
-        t.calls_distinct)
-        .select(*key, F.col("proforma_net_amount").cast("double").alias("v")))
+    values = (distinct_calls(t, (F.col("call_category") == SALES)
+                             & F.col("proforma_net_amount").isNotNull())
+              .select(*key, F.col("proforma_net_amount").cast("double").alias("v")))
     sketch = values.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", list(QUARTILES), QUANTILE_ACCURACY).alias("_q"))
@@ -96,7 +96,7 @@ def frequent_dealers(t: Tables, min_share: float = FREQUENT_SHARE) -> DataFrame:
     shuffled state is bounded by the number of dealers, however the calls
     are spread. Tenant totals are a window over those per-dealer rows.
     """
-    calls = distinct_rows(t.call_register(), t.calls_distinct)
+    calls = distinct_calls(t, F.lit(True))
     per_dealer = calls.groupBy(*TENANT, F.col("organogram_level_code").alias("dealer")).agg(
         F.count(F.lit(1)).alias("c"))
     total = F.sum("c").over(Window.partitionBy(*TENANT))
