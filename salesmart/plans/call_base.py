@@ -133,10 +133,12 @@ def left_matched_calls(t: Tables, cond: Column, *, equipment_type: str | None =
 
 
 def any_matched_calls(t: Tables, cond: Column, *, equipment_type: str | None = None,
-                      category: str | None = None, **_ignored) -> DataFrame:
-    """Calls paired with every equipment row of their id (no reportable
-    sets); unmatched calls stay once with type 'ZZZ'. Optional category and
-    type filters narrow the equipment side."""
+                      category: str | None = None, **reportable_set_options) -> DataFrame:
+    """Calls paired with every equipment row of their id; unmatched calls
+    stay once with type 'ZZZ'. Optional category and type filters narrow
+    the equipment side. These reports do not use reportable sets, so
+    options that replace or narrow them (``reportable_set_options``) have
+    no effect here."""
     eq = t.equipment().where(P.opt_eq("equipment_category", category, "")
                              & P.opt_eq("equipment_type", equipment_type, ""))
     rows = match_any_equipment(distinct_calls(t, cond), eq)
