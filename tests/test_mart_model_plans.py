@@ -120,3 +120,10 @@ def test_no_nested_loop_or_cartesian_joins(spark, data_dir, name):
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_forecast_beats_same_month_last_year_on_held_out_months(spark, data_dir):
+    t = Tables(spark, str(data_dir / "sf0.1"))
+    result = FC.backtest(t).first()
+    assert result.points > 100
+    assert result.model_mae <= result.same_month_last_year_mae
