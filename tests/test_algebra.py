@@ -60,3 +60,30 @@ def test_ageing_detail_one_row_per_machine(spark, data_dir):
     machines = AG.machine_ageing_rows(t).where(F.col("company_location_code").isNotNull())
     assert detail.count() == machines.count()
     assert detail.select("company_id", "country_code", "asset_id").distinct().count() == detail.count()
+
+
+def test_drill_levels_sum_to_their_parent(spark, data_dir):
+    from salesmart.plans import combined as CB
+    t = Tables(spark, str(data_dir / "sf0.01"))
+    rows = CB.lead_drill_rollup(t).collect()
+    path = ["month", "zone", "dealer", "assignee"]
+    by_level = defaultdict(dict)
+    for r in rows:
+        key = (r.company_id, r.country_code) + tuple(r[c] for c in path[: r.level + 1])
+        by_level[r.level][key] = r.n
+    for level in (1, 2, 3):
+        sums = defaultdict(int)
+        for key, n in by_level[level].items():
+            sums[key[:-1]] += n
+        assert sums == by_level[level - 1]
+
+
+def test_pivot_totals_equal_leads_per_location(spark, data_dir):
+    from salesmart.plans import combined as CB
+    t = Tables(spark, str(data_dir / "sf0.01"))
+    pivot = {(r.company_id, r.country_code, r.group_value): (r.total, sum(r.by_source.values()))
+             for r in CB.lead_source_pivot_by_location(t).collect()}
+    leads = {(r.company_id, r.country_code, r.group_value): r.value
+             for r in CR.lead_count_summary(t).where("summary_by = 'company_location'").collect()}
+    assert {k: v[0] for k, v in pivot.items()} == leads
+    assert all(total == by_source for total, by_source in pivot.values())
