@@ -60,3 +60,47 @@ def test_lead_counts_match_brute_force(spark, scratch, records):
     got = Counter({(r.company_id, r.group_value): r.value
                    for r in CR.lead_count_summary(t).where("summary_by = 'company_location'").collect()})
     assert got == brute_force(records)
+
+
+legs_strategy = st.lists(st.fixed_dictionaries({
+    "call_category": st.sampled_from(["PE", "EQ", "SC", "pe", None]),
+    "proforma_net_amount": st.sampled_from([None, 0, 1500, -20]),
+    "charges_net_amount": st.sampled_from([None, 0, 700]),
+    "udf_float_2": st.sampled_from([None, 0.0, 12.34567]),
+    "udf_float_3": st.sampled_from([None, 0.0, 99.5]),
+}), min_size=0, max_size=20)
+
+
+def brute_force_legs(records):
+    legs = []
+    for i, r in enumerate(records):
+        if r["call_category"] == "PE":
+            if r["charges_net_amount"] == 0:
+                legs.append((i, "Quoted", r["proforma_net_amount"]))
+            legs.append((i, "Invoiced", r["charges_net_amount"]))
+        if r["call_category"] == "EQ":
+            if r["udf_float_3"] == 0:
+                legs.append((i, "Quoted", None if r["udf_float_2"] is None else round(r["udf_float_2"], 4)))
+            legs.append((i, "Invoiced", r["udf_float_3"]))
+    return sorted((i, k, None if a is None else round(float(a), 4)) for i, k, a in legs)
+
+
+@settings(max_examples=8, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(records=legs_strategy)
+def test_amount_legs_match_brute_force(spark, records):
+    from decimal import Decimal
+
+    from frames import rows
+    from salesmart.operators.legs import amount_legs
+
+    calls = []
+    for i, r in enumerate(records):
+        money = {k: (None if r[k] is None else Decimal(r[k]))
+                 for k in ("proforma_net_amount", "charges_net_amount")}
+        calls.append(call(call_ref_no=str(i), call_category=r["call_category"],
+                          udf_float_2=r["udf_float_2"], udf_float_3=r["udf_float_3"], **money))
+    got = sorted((int(x.call_ref_no), x.charge_type,
+                  None if x.charge_amount is None else round(float(x.charge_amount), 4))
+                 for x in amount_legs(rows(spark, "call_register", calls)).collect())
+    assert got == brute_force_legs(records)
