@@ -5,21 +5,18 @@ documents are linked when the sets' intersection is at least ``percent``
 per cent of their union; linked documents form groups, directly or through
 others.
 
-1. One pass over the texts takes 128 universal-hash minima of each set, and
-   from them 32 band keys. Documents with equal sets form a class, which
+1. One pass over the texts takes 180 universal-hash minima of each set, and
+   from them 36 band keys. Documents with equal sets form a class, which
    takes part once, however many copies it has.
-2. Classes that share a band key form a bucket. Its first member is compared
-   with all others. Members that are still in different groups afterwards are
-   compared through more members at a time, until all that remain in a bucket
-   are in one group. No bucket is capped, and members that are already in
-   one group are never compared, so a large group of copies costs about its
-   length.
-3. The minima rule out pairs that are clearly different; the full texts of the
-   rest are compared.
+2. Classes that share a band key are candidates. Each is joined to the first
+   one with its key, and what hangs together forms a cluster.
+3. Clusters are dealt out in blocks of bounded size. A task takes two blocks,
+   counts the common shingles of their full sets and returns for each document
+   one link at most, so no pairs are listed.
 4. Links become groups by large-star and small-star steps.
 
 Two documents of similarity 0.8 share no band key with a probability of
-about 5 in 100 million, more similar ones still less.
+less than one in a million, more similar ones still less.
 """
 
 from __future__ import annotations
@@ -36,11 +33,10 @@ from salesmart.llm.arrays import blocks, mixed, shingle_hashes, word_hashes
 from salesmart.llm.star_components import components
 from salesmart.session import shared_dir
 
-BANDS, ROWS = 32, 4
+BANDS, ROWS = 36, 5
 
-#: Share of equal minima below which a pair isn't compared, under the wanted
-#: similarity. It is 5.7 standard deviations at a similarity of 0.8.
-MARGIN = 0.2
+#: Documents of a block, and shingles that are counted at a time.
+BLOCK, COLUMNS = 256, 8192
 
 #: Words are separated by ASCII white space.
 SPACE = np.zeros(256, bool)
@@ -68,67 +64,76 @@ def band_keys(least: np.ndarray) -> np.ndarray:
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): n_shingles, a digest of the
-    shingle set, its band keys and 16 bits of each minimum. Without words the
-    set is empty, and the last three are null."""
+    shingle set and its band keys. Without words the set is empty, and the last
+    two are null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches, "text"):
             hashes, first = word_hashes(part.column(1), SPACE)
-            sizes, digests, keys, marks = [], [], [], []
+            sizes, digests, keys = [], [], []
             for k in range(part.num_rows):
                 shingles = np.unique(shingle_hashes(hashes[first[k]:first[k + 1]], words))
                 sizes.append(len(shingles))
                 if not len(shingles):
                     digests.append(None)
                     keys.append(None)
-                    marks.append(None)
                     continue
-                least = minima(shingles)
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                keys.append(band_keys(least).view(np.int64))
-                marks.append((least >> np.uint64(40)).astype(np.uint16).view(np.int16))
+                keys.append(band_keys(minima(shingles)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int16()))],
-                ["doc_id", "n_shingles", "digest", "bands", "marks"])
-
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, bands array<long>, "
-                                "marks array<short>")
-
-
-def confirmed(pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The rows ``a, b`` of ``pairs`` (a, b, text_a, text_b) whose full
-    shingle sets are similar enough."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, left = None, np.zeros(0, np.uint64)
-        for batch in batches:
-            for part in blocks([batch], "text_b"):
-                hashes, first = word_hashes(part.column(3), SPACE)
-                keep = []
-                for k, a in enumerate(part.column(0).to_pylist()):
-                    if a != last:  # pairs of one document come together
-                        own, _ = word_hashes(part.column(2).slice(k, 1), SPACE)
-                        last, left = a, np.unique(shingle_hashes(own, words))
-                    right = np.unique(shingle_hashes(hashes[first[k]:first[k + 1]], words))
-                    both = len(np.intersect1d(left, right, assume_unique=True))
-                    keep.append(100 * both >= percent * (len(left) + len(right) - both))
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
-
-
-def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int,
-            percent: int) -> DataFrame:
-    """The pairs ``a, b`` that are similar: minima first, then whole texts."""
-    marks = nodes.select("node", "marks")
-    equal = F.size(F.filter(F.zip_with("marks_a", "marks_b", lambda x, y: x == y), lambda x: x))
-    near = (pairs.join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b")
-            .where(equal >= (percent / 100 - MARGIN) * BANDS * ROWS).select("a", "b").checkpoint())
-    wanted = near.select("a").union(near.select("b")).distinct()
-    texts = docs.join(wanted, docs["doc_id"] == wanted["a"], "left_semi").checkpoint()
-    return confirmed(near.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a"),
-                     words, percent)
+                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "bands"])
+
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, bands array<long>")
+
+
+def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first one that it is linked with, directly or through
+    others."""
+    shingles = np.concatenate(sets)
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, often = np.unique(shingles, return_inverse=True, return_counts=True)
+    common = often[column] > 1
+    order = np.argsort(column[common], kind="stable")
+    column, owner = column[common][order], owner[common][order]
+    column = np.cumsum(np.diff(column, prepend=column[:1]) != 0)  # without gaps
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, (first, first + COLUMNS)))
+        has = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - first)), np.float32)
+        has[owner[part], column[part] - first] = 1
+        both += has @ has.T
+    near = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+    np.fill_diagonal(near, True)
+    least = np.arange(len(sets))
+    while True:
+        now = np.where(near, least[None, :], len(sets)).min(1)
+        if (now == least).all():
+            return least
+        least = now
+
+
+def links(clusters: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``a, b``: links that join all similar documents of each cluster (node,
+    component), found on their full texts."""
+
+    def compare(members: pa.Table) -> pa.Table:
+        members = members.sort_by("node")
+        hashes, first = word_hashes(members["text"], SPACE)
+        least = similar([np.unique(shingle_hashes(hashes[a:b], words))
+                         for a, b in zip(first[:-1], first[1:])], percent)
+        moved = np.flatnonzero(least != np.arange(len(least)))
+        nodes = members["node"].to_numpy()
+        return pa.table({"a": nodes[least[moved]], "b": nodes[moved]})
+
+    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = (clusters.join(sizes, "component").join(docs, F.col("node") == F.col("doc_id"))
+             .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("component", F.least("own", "other").alias("low"),
+                     F.greatest("own", "other").alias("high"), "node", "text"))
+    return dealt.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -147,41 +152,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     seen = signatures(docs, words).checkpoint()
     full = seen.where("digest is not null and doc_id is not null")
     classes = full.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    nodes = (full.join(classes, [full["digest"] == classes["digest"],
+    posts = (full.join(classes, [full["digest"] == classes["digest"],
                                  full["doc_id"] == classes["node"]], "left_semi")
-             .select(F.col("doc_id").alias("node"), "bands", "marks").dropDuplicates(["node"])
-             .checkpoint())
-
-    posts = nodes.select("node", F.explode("bands").alias("band"))
-    links = tried = None
-    groups = nodes.select("node", F.col("node").alias("component")).limit(0)
-    more = 0  # members of a bucket, besides its first, that are compared with the others
-    while True:
-        placed = posts.join(groups, "node", "left").select(
-            "band", "node", F.coalesce("component", "node").alias("component"))
-        buckets = (placed.groupBy("band")
-                   .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                        F.min("node").alias("first"), F.count("*").alias("size"))
-                   .where("low < high").select("band", "first", "size"))
-        lead = (F.col("node") == F.col("first")) | (F.pmod(F.xxhash64("node"), "size") < more)
-        open_posts = placed.join(buckets, "band").select(
-            "band", "node", "component", lead.alias("leads")).checkpoint()
-        if open_posts.isEmpty():
-            break
-        leaders = open_posts.where("leads").select(
-            "band", F.col("node").alias("leader"), F.col("component").alias("other"))
-        pairs = (open_posts.join(leaders, "band").where("component != other")
-                 .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-                 .distinct())
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        tried = pairs if tried is None else tried.union(pairs)
-        found = _linked(pairs, nodes, docs, words, percent).checkpoint()
-        links = found if links is None else links.union(found)
-        groups = components(links)
-        posts = open_posts.where("not leads").select("node", "band")
-        more = max(4, 4 * more)
+             .select(F.col("doc_id").alias("node"), F.explode("bands").alias("band")))
+    buckets = (posts.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+               .where("first < last").select("band", "first"))
+    clusters = components(posts.join(buckets, "band").where("node != first").select("first", "node"))
+    groups = components(links(clusters, docs, words, percent))
 
     named = (full.select("doc_id", "n_shingles", "digest").join(classes, "digest")
              .join(groups, "node", "left")
