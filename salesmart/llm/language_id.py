@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, Window
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart.llm.arrays import blocks
+from salesmart.llm.fitting import fitted
 from salesmart.llm.words import WordValues
 
 #: Runs of letters; a longer run counts in parts of this length.
@@ -192,11 +194,15 @@ def fit(labelled: DataFrame, sample: int = 1500, distinct: int = 150_000,
     chosen = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= sample).select("doc_id").distinct())
     rows = (word_counts(known.join(chosen, "doc_id", "left_semi"))
-            .orderBy(F.desc("n"), "word", "lang").limit(distinct).toPandas())
-    if rows.empty:
-        return None
-    table = rows.pivot_table(index="word", columns="lang", values="n", fill_value=0)
-    return learned(list(table.index), table.to_numpy(float), list(table.columns), vocabulary(folder))
+            .orderBy(F.desc("n"), "word", "lang").limit(distinct))
+    pieces = vocabulary(folder)
+
+    def learn(rows: pd.DataFrame) -> dict:
+        table = rows.pivot_table(index="word", columns="lang", values="n", fill_value=0)
+        return vars(learned(list(table.index), table.to_numpy(float), list(table.columns), pieces))
+
+    model = fitted(rows, learn)
+    return PieceModel(**model) if model else None
 
 
 def identify(docs: DataFrame, model: PieceModel | None,

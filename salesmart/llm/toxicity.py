@@ -15,11 +15,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import blocks, mixed
+from salesmart.llm.fitting import fitted
 from salesmart.llm.words import WordValues
 
 WORD = re.compile(r"\w{1,64}")
@@ -154,11 +156,15 @@ def fit(labelled: DataFrame, sample: int = 1500, longest: int = 50_000) -> Toxic
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (known.select("doc_id", "toxic").withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= sample * (2 - F.col("toxic"))).select("doc_id").distinct())
-    rows = known.join(chosen, "doc_id", "left_semi").select("doc_id", "text", "toxic").toPandas()
-    rows = rows.sort_values(["doc_id", "toxic", "text"])
-    if rows["toxic"].nunique() < 2:
-        return None
-    return trained(list(rows["text"]), rows["toxic"].to_numpy())
+
+    def learn(rows: pd.DataFrame) -> dict | None:
+        rows = rows.sort_values(["doc_id", "toxic", "text"])
+        if rows["toxic"].nunique() < 2:
+            return None
+        return vars(trained(list(rows["text"]), rows["toxic"].to_numpy()))
+
+    model = fitted(known.join(chosen, "doc_id", "left_semi").select("doc_id", "text", "toxic"), learn)
+    return ToxicityModel(**model) if model else None
 
 
 def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
