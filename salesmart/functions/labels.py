@@ -73,12 +73,12 @@ def month_number(name: str | None) -> int | None:
 def outcome_class(status: str | Column = "call_status",
                   won_lost: str | Column = "won_lost_indicator") -> Column:
     """Lead stages -> Not Progressed, quoted -> Quoted, otherwise Won/Lost by
-    the indicator ('1' won; '0' or NULL lost)."""
+    the indicator ('1' won, anything else lost)."""
     s = _c(status)
     return (F.when(s.isin(*NOT_PROGRESSED_STATUSES), F.lit("Not Progressed"))
             .when(s == F.lit("QS"), F.lit("Quoted"))
-            .when(F.coalesce(_c(won_lost), F.lit("0")) == F.lit("0"), F.lit("Lost"))
-            .otherwise(F.lit("Won")))
+            .when(_c(won_lost) == F.lit("1"), F.lit("Won"))
+            .otherwise(F.lit("Lost")))
 
 
 def age_days(ref_ts: str | Column, as_of: datetime) -> Column:

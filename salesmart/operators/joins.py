@@ -3,9 +3,9 @@
 Dimension-sized relations (equipment scope, allowed sets, role scopes) are
 broadcast so the large fact side never shuffles for the join; a hot key
 on the fact side then costs nothing extra. A broadcast is only requested
-after the relation's row count was checked against a bound; above the
-bound the plain join is returned and the planner picks a shuffle join
-(with AQE splitting skewed partitions).
+when the optimised plan's size estimate is below a bound; above it the
+plain join is returned and the planner picks a shuffle join (with AQE
+splitting skewed partitions).
 """
 
 from __future__ import annotations
@@ -13,28 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may have and still be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Estimated size up to which a relation is sent to every task.
+BROADCAST_BYTES = 256 << 20
 
 
-# Outcome of earlier size checks in this process, by (application, plan
-# hash, bound): a dimension is counted once per session, not once per job.
-_checked: dict[tuple[str, int, int], bool] = {}
+def estimated_bytes(df: DataFrame) -> int:
+    """Size of ``df`` by the optimiser's statistics; runs no job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows of the (small) relation
-    and is remembered for the session under the relation's semantic plan
-    hash, so the same dimension is not counted again by the next job.
-    """
-    key = (df.sparkSession.conf.get("spark.app.id", ""), df.semanticHash(), max_rows)
-    small = _checked.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _checked[key] = small
-    return F.broadcast(df) if small else df
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` is estimated at ``max_bytes`` or less, else
+    ``df``. The estimate is taken anew each time, so a table that has grown is
+    no longer broadcast."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def distinct_rows(df: DataFrame, already_distinct: bool = False) -> DataFrame:

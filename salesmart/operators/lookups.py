@@ -49,7 +49,7 @@ def engineer_candidates(keys: DataFrame, mappings: DataFrame) -> DataFrame:
 
     A mapping matches when it is an engineer mapping of the same tenant and
     dealer whose category equals the key's or is 'ALL', and whose type
-    equals the key's or is 'ALL' (NULL matches nothing). The pick prefers
+    equals the key's or is 'ALL', which matches a NULL too. The pick prefers
     the most specific mapping, then the smallest employee id.
     Output: the key columns, ``mapped_to_employee``, ``n_matches``.
     """
@@ -75,11 +75,16 @@ def attach_engineer(machines: DataFrame, mappings: DataFrame) -> DataFrame:
     servicing_org_level_code, equipment_category and equipment_type.
 
     The wildcard match runs on the distinct (dealer, category, type)
-    combinations only, then joins back on those keys."""
+    combinations only, then joins back on those keys; a machine without a
+    category or type keeps the engineer that an 'ALL' mapping gives it."""
     key_cols = TENANT + ["servicing_org_level_code", "equipment_category", "equipment_type"]
     keys = machines.select(*key_cols).dropDuplicates()
     found = engineer_candidates(keys, mappings)
-    out = machines.join(found, on=key_cols, how="left")
+    picked = found.select(*[F.col(c).alias(f"_{c}") for c in key_cols],
+                          "mapped_to_employee", "n_matches")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key_cols]
+    out = machines.join(bounded_broadcast(picked), on=same, how="left").drop(
+        *[f"_{c}" for c in key_cols])
     return out.withColumn("n_matches", F.coalesce("n_matches", F.lit(0).cast("bigint")))
 
 

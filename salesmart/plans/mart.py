@@ -126,9 +126,13 @@ def new_distinct_calls(t: Tables, arrived: DataFrame) -> DataFrame:
 
 
 def refresh_mart(t: Tables, arrived: DataFrame, mart_in: str, out: str,
-                 as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+                 as_of: datetime = DEFAULT_AS_OF,
+                 published_as_of: datetime | None = None) -> DataFrame:
     """Merge newly arrived calls into the mart at ``mart_in`` and write the
-    result at ``out``.
+    result at ``out``. ``published_as_of`` is the reporting date of that mart
+    (default: ``as_of``). When the year has changed, the sums of the current year
+    start anew and every report is built again; when only the date has moved, the
+    machine report is, as machines have aged.
 
     Only the new distinct rows are aggregated (so only their tenants, and
     within month modes only their months, change); their measures are added
@@ -138,12 +142,20 @@ def refresh_mart(t: Tables, arrived: DataFrame, mart_in: str, out: str,
     # shared checkpoint folder so the comparison with existing calls runs once.
     shared_dir(t.spark)
     delta_rows = new_distinct_calls(t, arrived).checkpoint()
+    before = published_as_of or as_of
+    if before.year != as_of.year:
+        calls = t.call_register().unionByName(delta_rows)
+        return build_mart(t.with_frame("call_register", calls, distinct=t.calls_distinct), out, as_of)
+    published = read_mart(t.spark, mart_in)
+    if before != as_of:
+        published = published.where(F.col("report") != AG.MACHINE_AGEING.name).unionByName(
+            report_measures(AG.MACHINE_AGEING, t, as_of))
     delta_tables = t.with_frame("call_register", delta_rows, distinct=True)
     delta = None
     for spec in CR.CALL_SUMMARIES:
         m = report_measures(spec, delta_tables, as_of)
         delta = m if delta is None else delta.unionByName(m)
-    merged = (read_mart(t.spark, mart_in).unionByName(delta)
+    merged = (published.unionByName(delta)
               .groupBy(*GROUP).agg(F.sum("n").alias("n"),
                                    F.sum("amount").cast("decimal(38,4)").alias("amount")))
     # One job writes every report's partitions, so the delta is aggregated once.

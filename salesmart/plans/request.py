@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.labels import IN_WARRANTY, OUT_OF_WARRANTY, bucket_rank, month_number
 from salesmart.functions.predicates import DEFAULT_AS_OF, UNKNOWN, opt_eq
+from salesmart.operators.lookups import attach_engineer
 from salesmart.operators.summary import SummarySpec, spec_summary
 from salesmart.plans import ageing as AG
 from salesmart.plans import call_reports as CR
@@ -40,12 +41,16 @@ from salesmart.sources.tables import Tables
 class Report:
     """A report id's summary spec and detail rows. ``left_match``: the
     equipment filters narrow the match (month modes then keep the requested
-    type only); ``typed_detail``: its detail keeps the requested type only."""
+    type only), and type 'ZZZ' asks for calls of unknown equipment;
+    ``typed_detail``: its detail keeps the requested type only; ``by_month`` and
+    ``by_source``: it takes a month or a lead source."""
 
     summary: SummarySpec
     detail: Callable[..., DataFrame]
     left_match: bool = False
     typed_detail: bool = False
+    by_month: bool = False
+    by_source: bool = False
 
 
 # Report ids as the report screens name them.
@@ -53,18 +58,24 @@ REPORTS: dict[str, Report] = {
     "sales_projection_count": Report(CR.PROJECTION_COUNT, CR.projection_count_detail),
     "sales_projection_count_lead": Report(CR.LEAD_COUNT, CR.lead_detail, True, True),
     "sales_projection_count_opper": Report(CR.OPPORTUNITY_COUNT, CR.opportunity_detail, True),
-    "sales_projection_count_win": Report(CR.WIN_COUNT, CR.win_detail, True),
+    "sales_projection_count_win": Report(CR.WIN_COUNT, CR.win_detail, True, by_month=True),
     "sales_projection_value_opper": Report(CR.OPPORTUNITY_VALUE, CR.opportunity_value_detail, True),
-    "sales_projection_value_win": Report(CR.WIN_VALUE, CR.win_value_detail, True),
-    "sales_projection_count_lost": Report(CR.LOST_COUNT, CR.lost_detail, True),
-    "sales_projection_value_lost": Report(CR.LOST_VALUE, CR.lost_value_detail, True),
+    "sales_projection_value_win": Report(CR.WIN_VALUE, CR.win_value_detail, True,
+                                         by_month=True),
+    "sales_projection_count_lost": Report(CR.LOST_COUNT, CR.lost_detail, True, by_month=True),
+    "sales_projection_value_lost": Report(CR.LOST_VALUE, CR.lost_value_detail, True,
+                                          by_month=True),
     "sales_projection_value": Report(CR.PROJECTION_VALUE, CR.projection_value_detail),
-    "sales_projection_leadsource": Report(CR.LEAD_SOURCE_VALUE, CR.lead_source_value_detail),
-    "sales_projection_leadsource_count": Report(CR.LEAD_SOURCE_COUNT, CR.lead_source_count_detail),
+    "sales_projection_leadsource": Report(CR.LEAD_SOURCE_VALUE, CR.lead_source_value_detail,
+                                          by_source=True),
+    "sales_projection_leadsource_count": Report(CR.LEAD_SOURCE_COUNT, CR.lead_source_count_detail,
+                                                by_source=True),
     "sales_projection_win_vs_lost_count": Report(CR.WIN_VS_LOST_COUNT,
-                                                 CR.win_vs_lost_count_detail, True),
+                                                 CR.win_vs_lost_count_detail, True,
+                                                 by_month=True),
     "sales_projection_value_win_vs_lost_value": Report(CR.WIN_VS_LOST_VALUE,
-                                                       CR.win_vs_lost_value_detail, True),
+                                                       CR.win_vs_lost_value_detail, True,
+                                                       by_month=True),
     "sales_projection_count_lead_leadsource": Report(CR.LEAD_BY_SOURCE,
                                                      CR.lead_by_source_detail, True, True),
     "sales_projection_count_lead_leadsourcep": Report(CR.LEAD_SOURCE_SHARE,
@@ -170,17 +181,19 @@ def product_scope(t: Tables, req: ReportRequest) -> dict:
 
 
 def call_filter(req: ReportRequest, f: Filters) -> Column:
+    """The request's filters as far as its report takes them."""
+    report = REPORTS[req.report]
     cond = ((F.col("company_id") == req.company_id) & (F.col("country_code") == req.country_code)
             & opt_eq("company_location_code", f.location, "")
             & opt_eq("organogram_level_no", f.org_level_no, 0)
             & opt_eq("organogram_level_code", f.org_level_code, "")
             & _warranty(F.col("asset_in_warranty_ind"), f.warranty)
             & opt_eq("call_mapped_to_employee_id", f.mapped_to_employee, "")
-            & opt_eq("udf_char_4", f.lead_source, ""))
-    n = month_number(f.month)
+            & (opt_eq("udf_char_4", f.lead_source, "") if report.by_source else F.lit(True)))
+    n = month_number(f.month) if report.by_month else None
     if n is not None:
         cond = cond & (F.month("created_on_date") == F.lit(n))
-    if f.equipment_type == UNKNOWN:
+    if f.equipment_type == UNKNOWN and report.left_match:
         cond = cond & (F.col("equipment_id") == UNKNOWN)
     if f.no_rows:
         cond = cond & F.lit(False)
@@ -195,7 +208,7 @@ def machine_filter(req: ReportRequest, f: Filters) -> Column:
             & opt_eq("servicing_org_level_code", f.org_level_code, "")
             & _warranty(flag, f.warranty)
             & opt_eq("equipment_type", f.equipment_type, "")
-            & opt_eq("ageing_period", f.ageing_period, ""))
+            & opt_eq("ageing_period", f.ageing_period, "") & F.lit(not f.no_rows))
 
 
 def answer(t: Tables, req: ReportRequest, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -210,9 +223,13 @@ def answer(t: Tables, req: ReportRequest, as_of: datetime = DEFAULT_AS_OF) -> Da
         where = machine_filter(req, f)
         sets = {k: v for k, v in match.items() if k.startswith("allowed_")}
         if req.summary_by is None:
-            return AG.machine_ageing_detail(t, as_of, where=where, category=f.equipment_category,
-                                            **sets)
+            out = AG.machine_ageing_detail(t, as_of, where=where, category=f.equipment_category,
+                                           **sets)
+            return out.where(opt_eq("mapped_to_employee", f.mapped_to_employee, ""))
         rows = AG.machine_ageing_rows(t, as_of, category=f.equipment_category, **sets).where(where)
+        if f.mapped_to_employee:
+            rows = attach_engineer(rows, t.dealer_mapping_to_employee()).where(
+                F.col("mapped_to_employee") == f.mapped_to_employee)
         return _one_mode(report.summary, rows, req, as_of)
     scoped = t.with_frame("call_register", t.call_register().where(call_filter(req, f)),
                           distinct=t.calls_distinct)

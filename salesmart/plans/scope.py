@@ -111,6 +111,8 @@ def _scoped_counts(rows: DataFrame, scopes: DataFrame, out_keys: list[str]) -> D
         _scope_keys(F.lit("LOCATION"), F.col("company_location_code"), blank),
         _scope_keys(F.lit("ENGINEER"), F.col("call_mapped_to_employee_id"), blank),
         _scope_keys(F.lit("ALL"), blank, blank))))
+    # One row for each scope key and output key, whatever else the calls differ in.
+    keyed = keyed.groupBy(*TENANT, "scope_kind", "k1", "k2", *out_keys).agg(F.sum("n").alias("n"))
     kind = F.col("scope_kind")
     scope_keys = scopes.select(
         *TENANT, "employee_id", "user_group_id", "scope_kind",

@@ -25,7 +25,7 @@ from datetime import datetime
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,8 @@ HOLDOUT_FROM = datetime(2026, 1, 1)
 CATEGORICAL = ["company_id", "country_code", "call_type", "company_location_code",
                "organogram_level_code", "call_mapped_to_employee_id", "udf_char_4",
                "equipment_id", "warranty"]
+# Width of the hashed categories: several times the values that are frequent.
+HASHED_CATEGORIES = 1 << 14
 AMOUNTS = ["proforma_net_amount", "charges_net_amount", "udf_float_2", "udf_float_3"]
 
 
@@ -67,7 +69,8 @@ def features(calls: DataFrame) -> DataFrame:
         v = F.col(c).cast("double")
         out = (out.withColumn(f"log_{c}", F.log1p(F.greatest(F.coalesce(v, F.lit(0.0)), F.lit(0.0))))
                .withColumn(f"null_{c}", v.isNull().cast("double")))
-    ratio = F.col("charges_net_amount").cast("double") / F.col("proforma_net_amount").cast("double")
+    ratio = F.try_divide(F.col("charges_net_amount").cast("double"),
+                         F.col("proforma_net_amount").cast("double"))
     return (out.withColumn("charge_ratio", F.coalesce(ratio, F.lit(0.0)))
             .withColumn("created_month", F.month("created_on_date").cast("double"))
             .withColumn("remarks_length", F.coalesce(F.length("remarks"), F.lit(0)).cast("double")))
@@ -77,16 +80,12 @@ def pipeline() -> Pipeline:
     cats = [f"f_{c}" for c in CATEGORICAL]
     nums = ([f"log_{c}" for c in AMOUNTS] + [f"null_{c}" for c in AMOUNTS]
             + ["charge_ratio", "created_month", "remarks_length"])
-    index = StringIndexer(inputCols=cats, outputCols=[f"i_{c}" for c in cats],
-                          handleInvalid="keep", stringOrderType="frequencyDesc")
-    encode = OneHotEncoder(inputCols=[f"i_{c}" for c in cats], outputCols=[f"o_{c}" for c in cats],
-                           handleInvalid="keep")
-    assemble = VectorAssembler(inputCols=[f"o_{c}" for c in cats] + nums, outputCol="features")
-    # The optimiser converges well before 50 iterations on these features;
-    # a looser tolerance stops it once the loss no longer moves.
+    # Hashing needs no pass over the data and keeps no list of values.
+    hashed = FeatureHasher(inputCols=cats, outputCol="categories", numFeatures=HASHED_CATEGORIES)
+    assemble = VectorAssembler(inputCols=["categories"] + nums, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
-                               elasticNetParam=0.0, maxIter=50, tol=1e-4)
-    return Pipeline(stages=[index, encode, assemble, model])
+                               elasticNetParam=0.0, maxIter=100)
+    return Pipeline(stages=[hashed, assemble, model])
 
 
 def holdout_auc(t: Tables, holdout_from: datetime = HOLDOUT_FROM,

@@ -41,12 +41,26 @@ def _is_complete(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    """True when readers see data files in ``path``."""
+    try:
+        return not spark.read.parquet(path).isEmpty()
+    except AnalysisException:  # no such folder, or no data file in it
+        return False
+
+
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` unless a complete table is
-    already there; return the table as read back from ``path``."""
+    already there; return the table as read back from ``path``.
+
+    A write that was stopped leaves a folder without visible data, and the table is
+    written there anew. Data files without a committed write are not touched: the
+    call fails, and the caller decides about them."""
     spark = df.sparkSession
     if not _is_complete(spark, path):
-        writer = df.write.mode("errorifexists")
+        if _has_rows(spark, path):
+            raise FileExistsError(f"{path} holds data of a write that did not finish")
+        writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

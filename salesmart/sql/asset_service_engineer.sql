@@ -21,4 +21,5 @@ SELECT a.company_id, a.country_code, a.asset_id, a.servicing_org_level_code, a.e
   h.pick AS mapped_to_employee, coalesce(h.n, 0) AS n_matches
 FROM a LEFT JOIN hits h ON h.company_id = a.company_id AND h.country_code = a.country_code
   AND h.servicing_org_level_code = a.servicing_org_level_code
-  AND h.equipment_category = a.equipment_category AND h.equipment_type = a.equipment_type
+  AND h.equipment_category IS NOT DISTINCT FROM a.equipment_category
+  AND h.equipment_type IS NOT DISTINCT FROM a.equipment_type

@@ -42,13 +42,19 @@ from salesmart.sources.tables import Tables
 BATCH = "_batch"
 
 
-def read_call_stream(spark: SparkSession, folder: str, glob: str = "call_register*",
+# The call register and its later extracts, each a file or a folder of files, but
+# not the quarantine table.
+CALL_FILES = "call_register{,.*,[^_]*,_[^q]*}"
+
+
+def read_call_stream(spark: SparkSession, folder: str, glob: str = CALL_FILES,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Call register files arriving in ``folder`` (those matching ``glob``)."""
-    reader = spark.readStream.schema(CALL_REGISTER).option("pathGlobFilter", glob)
+    """Call register files arriving in ``folder``, as files or in folders whose
+    names match ``glob``."""
+    reader = spark.readStream.schema(CALL_REGISTER)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob}")
 
 
 def distinct_stream(calls: DataFrame) -> DataFrame:
