@@ -120,15 +120,16 @@ class PieceModel:
             out[after:n] = sums[j + 1][after:n]
         return out
 
-    def log_likelihood(self, words: list[str]) -> np.ndarray:
-        """One row for each word, one column for each language, against the best."""
+    def shares(self, words: list[str]) -> np.ndarray:
+        """One row for each word, one column for each language: its share in the
+        word's likelihood."""
         if not words:
             return np.zeros((0, len(self.languages)))
         cuts = Cuts(words, self.keys)
         found = self.ends(cuts, self.forward(cuts, self.weights()))
         out = np.empty_like(found)
-        out[cuts.order] = np.log(found)
-        return out - out.max(1, keepdims=True)
+        out[cuts.order] = found / found.sum(1, keepdims=True)
+        return out
 
 
 def learned(words: list[str], counts: np.ndarray, languages: list[str], pieces: list[str],
@@ -217,17 +218,16 @@ def identify(docs: DataFrame, model: PieceModel | None,
     kept = docs.select(*[c for c in keep if c not in ("lang_pred", "score")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = WordValues(model.log_likelihood) if model else None
+        values = WordValues(model.shares) if model else None
         for part in blocks(batches, "text read"):
             names, scores = [], []
-            for text in part.column(0).to_pylist():
-                words = LETTERS.findall((text or "").lower())
-                if not words or not values:
+            words = [LETTERS.findall((text or "").lower()) for text in part.column(0).to_pylist()]
+            for shares in values.of(words) if values else [()] * len(words):
+                if not len(shares):
                     names.append(UNKNOWN)
                     scores.append(0.0)
                     continue
-                chances = np.exp(values.of(words))
-                share = (chances / chances.sum(1, keepdims=True)).mean(0)
+                share = shares.mean(0)
                 names.append(model.languages[int(share.argmax())])
                 scores.append(float(share.max()))
             yield pa.RecordBatch.from_arrays(

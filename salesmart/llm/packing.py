@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesmart.llm.arrays import blocks
+from salesmart.llm.words import WordNumbers
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
+MARK = "<|startoftext|>"
 
 #: Bytes of text in a shard.
 SHARD_BYTES = 4_000_000
@@ -33,9 +35,6 @@ SHARD_BYTES = 4_000_000
 #: that the fewest others share.
 K1, B, QUERY_WORDS = 1.2, 0.75, 16
 
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 400_000
-
 
 class WordIds:
     """Token ids of texts as little-endian unsigned 32-bit numbers.
@@ -46,38 +45,58 @@ class WordIds:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def of(self, texts: list[list[str]]) -> list[bytes]:
-        new = list({w for words in texts for w in words if w not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list({w for words in texts for w in words})
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+        self.mark = self.tokenizer.token_to_id(MARK)
+        self.numbers = WordNumbers()
+        self.known: list[bytes] = []
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Many are encoded at once, with a mark between them that
+        has an id of its own; words that hold the mark are encoded alone."""
+        odd = {w for w in words if MARK in w}
+        parts = [words[k:k + 256] for k in range(0, len(words), 256)]
+        lines = self.tokenizer.encode_batch_fast(
+            [MARK.join("" if w in odd else w for w in part) for part in parts],
+            add_special_tokens=False)
+        out = []
+        for line in lines:
+            ids = np.array(line.ids, "<u4")
+            marks, data = np.flatnonzero(ids == self.mark).tolist(), ids.tobytes()
+            out += [data[4 * a + 4:4 * b] for a, b in zip([-1, *marks], [*marks, len(ids)])]
+        if odd:
+            out = [np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
+                   if w in odd else x for w, x in zip(words, out)]
+        return out
+
+    def of(self, texts: list[list[str]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The ids of each text, the numbers of all words and where each text's begin."""
+        dropped, new = self.numbers.meet(texts)
+        if dropped:
+            self.known = []
+        self.known += self._encoded(new)
+        words, ends = self.numbers.of(texts)
+        ids = list(map(self.known.__getitem__, words.tolist()))
+        return [b"".join(ids[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], words, ends
 
 
 class Neighbours:
-    """BM25 inverted index of one shard's documents, given by their words."""
-
-    def __init__(self, texts: list[list[str]]):
-        places: dict[str, int] = {}
-        terms = np.fromiter((places.setdefault(w, len(places)) for words in texts for w in words),
-                            np.int64)
-        sizes = np.array([len(words) for words in texts])
-        owner = np.repeat(np.arange(len(texts)), sizes)
-        keys, often = np.unique(terms * len(texts) + owner, return_counts=True)
-        term, self.docs = np.divmod(keys, len(texts))
-        spread = np.bincount(term, minlength=len(places))
+    """BM25 inverted index of one shard's documents, given by the numbers of their
+    words and where each document's begin."""
+
+    def __init__(self, words: np.ndarray, ends: np.ndarray):
+        sizes, total = np.diff(ends), len(ends) - 1
+        keys = np.sort(words * total + np.repeat(np.arange(total), sizes))
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        often = np.diff(first, append=len(keys))
+        term, self.docs = np.divmod(keys[first], total)
+        spread = np.bincount(term)
         self.starts = np.concatenate(([0], np.cumsum(spread)))
-        rare = np.log(1 + (len(texts) - spread + 0.5) / (spread + 0.5))
+        rare = np.log(1 + (total - spread + 0.5) / (spread + 0.5))
         length = K1 * (1 - B + B * sizes / max(1.0, sizes.mean()))
         self.weights = rare[term] * often * (K1 + 1) / (often + length[self.docs])
         # The query words of each document, in one array.
         shared = np.flatnonzero(spread[term] > 1)
-        order = shared[np.lexsort((term[shared], spread[term[shared]], self.docs[shared]))]
-        first = np.searchsorted(self.docs[order], np.arange(len(texts) + 1))
+        order = shared[np.argsort(self.docs[shared] * (total + 1) + spread[term[shared]], kind="stable")]
+        first = np.searchsorted(self.docs[order], np.arange(total + 1))
         self.queries = [term[order[a:min(b, a + QUERY_WORDS)]] for a, b in zip(first[:-1], first[1:])]
 
     def of(self, doc: int, unused: np.ndarray) -> np.ndarray:
@@ -168,9 +187,10 @@ def sequences(docs: DataFrame, folder: str | None = None) -> DataFrame:
         words, sequence = WordIds(path), TaskContext.get().partitionId() << 36
         for part in blocks(batches, "text", SHARD_BYTES):
             texts = [(t or "").replace("\n", " ").split(" ") for t in part.column(1).to_pylist()]
-            ids = [x + end for x in words.of(texts)]
+            ids, numbers, ends = words.of(texts)
+            ids = [x + end for x in ids]
             lengths = np.array([len(x) // 4 for x in ids])
-            pieces = packed(lengths, Neighbours(texts))
+            pieces = packed(lengths, Neighbours(numbers, ends))
             doc, start, length, number, offset = np.array(pieces, np.int64).T
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array(doc)), pa.array(start), pa.array(length),

@@ -87,7 +87,7 @@ class ToxicityModel:
         if not words:
             return np.zeros(0)
         grams, owner = subwords(words)
-        each = self.vectors @ (self.weights[:, 1] - self.weights[:, 0])
+        each = self.vectors @ (self.weights[:, 1] - self.weights[:, 0])  # of each n-gram
         return np.bincount(owner, each[grams], len(words)) / np.bincount(owner, None, len(words))
 
     def score(self, margins: np.ndarray) -> float:
@@ -176,9 +176,8 @@ def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = WordValues(model.margins) if model else None
         for part in blocks(batches, "text"):
-            scores = [0.0 if values is None else
-                      model.score(values.of(WORD.findall((text or "").lower())))
-                      for text in part.column(1).to_pylist()]
+            words = [WORD.findall((text or "").lower()) for text in part.column(1).to_pylist()]
+            scores = [model.score(x) for x in values.of(words)] if values else [0.0] * len(words)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 

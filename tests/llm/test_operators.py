@@ -77,7 +77,7 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
 
 
 def test_packed_documents_are_whole_and_windows_full(spark):
-    texts = [None, "", "a  b\n\nc’s É <|endoftext|>", "x" * 3000] + [
+    texts = [None, "", "a  b\n\nc’s É <|endoftext|> x<|startoftext|>y", "x" * 3000] + [
         " ".join(prose(k, 5 + 37 * k)) for k in range(60)]
     rows = packing.sequences(documents(spark, texts)).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
@@ -95,7 +95,7 @@ def test_packed_documents_are_whole_and_windows_full(spark):
 
 
 def test_neighbours_share_rare_words():
-    index = packing.Neighbours([["a", "rare"], ["a", "b"], ["a", "c"], ["rare", "d"]])
+    index = packing.Neighbours(np.array([0, 1, 0, 2, 0, 3, 1, 4]), np.array([0, 2, 4, 6, 8]))
     assert index.of(0, np.ones(4, bool)).tolist()[:2] == [0, 3]
     assert 3 not in index.of(0, np.array([False, True, True, False])).tolist()
 
