@@ -28,6 +28,9 @@ END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
 MARK = "<|startoftext|>"
 
+#: Distinct words whose ids a task remembers.
+REMEMBERED = 300_000
+
 #: Bytes of text in a shard.
 SHARD_BYTES = 4_000_000
 
@@ -46,20 +49,18 @@ class WordIds:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self.tokenizer.token_to_id(MARK)
-        self.numbers = WordNumbers()
+        self.numbers = WordNumbers(REMEMBERED)
         self.known: list[bytes] = []
 
     def _encoded(self, words: list[str]) -> list[bytes]:
         """Ids of each word. Many are encoded at once, with a mark between them that
         has an id of its own; words that hold the mark are encoded alone."""
         odd = {w for w in words if MARK in w}
-        parts = [words[k:k + 256] for k in range(0, len(words), 256)]
-        lines = self.tokenizer.encode_batch_fast(
-            [MARK.join("" if w in odd else w for w in part) for part in parts],
-            add_special_tokens=False)
-        out = []
-        for line in lines:
-            ids = np.array(line.ids, "<u4")
+        out: list[bytes] = []
+        for first in range(0, len(words), 256):  # few at a time: encodings are large
+            line = MARK.join("" if w in odd else w for w in words[first:first + 256])
+            ids = np.array(self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids,
+                           "<u4")
             marks, data = np.flatnonzero(ids == self.mark).tolist(), ids.tobytes()
             out += [data[4 * a + 4:4 * b] for a, b in zip([-1, *marks], [*marks, len(ids)])]
         if odd:
