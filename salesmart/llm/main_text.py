@@ -2,8 +2,8 @@
 
 Every element and every run of text is a node that is part of the page's frame,
 of its main text, or of something else (menus, notices, adverts, comments). A node
-has a potential for each state from its class and id names, or for text from its
-length; a potential for each pair of states, by its tag, joins it to its parent.
+has a potential for each state from its class and id names; a potential for each
+pair of states, by its tag, joins it to its parent.
 Sum-product messages go from the leaves up and from the root down, and give the
 exact probability of each state for each node. The potentials are counted on
 labelled pages.
@@ -62,7 +62,7 @@ class Nodes:
 
     parents: list[int] = field(default_factory=list)
     depths: list[int] = field(default_factory=list)
-    keys: list[tuple[str, str]] = field(default_factory=list)  # tag and attributes, or text length
+    keys: list[tuple[str, str]] = field(default_factory=list)  # tag and attributes
     texts: list[tuple[int, int, str]] = field(default_factory=list)  # node, block and text
     states: list[str | None] = field(default_factory=list)
 
@@ -80,7 +80,7 @@ class Nodes:
         def text(end: int) -> None:
             run = page[last:end]
             if run and not run.isspace():
-                node = self._add(open_nodes[-1][1], ("#text", str(min(9, len(run).bit_length()))))
+                node = self._add(open_nodes[-1][1], ("#text", ""))
                 self.texts.append((node, block, run))
             elif run:
                 self.texts.append((-1, block, " "))
@@ -121,7 +121,7 @@ def features(key: tuple[str, str]) -> list[str]:
     """What the potential of a node depends on."""
     tag, rest = key
     if tag == "#text":
-        return [f"#text {rest}"]
+        return []  # texts of any length follow their element
     names = " ".join("".join(found) for found in NAMES.findall(rest)).lower()
     return sorted(set(re.findall("[a-z]+", names))) or ["unnamed"]
 
