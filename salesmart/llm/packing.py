@@ -1,7 +1,7 @@
 """Training sequences of documents that read alike.
 
 Documents are tokenised and packed in shards. A shard has a BM25 inverted index
-of its documents' words. A window starts with a document; the unused documents
+of its documents' tokens. A window starts with a document; the unused documents
 nearest to it by BM25 follow, best first, and whole ones before the one that
 has to be cut at the window's end. The cut document's rest starts the next
 window, so windows are full; what is left at the end of a shard is cut into
@@ -12,96 +12,104 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from unicodedata import category, normalize
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from salesmart.llm.arrays import blocks
-from salesmart.llm.words import WordNumbers
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
-MARK = "<|startoftext|>"
 
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 300_000
+#: How the vocabulary cuts text in lower case.
+PART = regex.compile(r"\p{L}+|\p{N}|'(?:s|t|re|ve|m|ll|d)|[^\s\p{L}\p{N}]+")
+
+#: Distinct parts whose ids a task remembers.
+REMEMBERED = 600_000
 
 #: Bytes of text in a shard.
 SHARD_BYTES = 4_000_000
 
-#: BM25 constants, and the words of a document that search for neighbours: those
+#: BM25 constants, and the tokens of a document that search for neighbours: those
 #: that the fewest others share.
-K1, B, QUERY_WORDS = 1.2, 0.75, 16
+K1, B, QUERY_TOKENS = 1.2, 0.75, 16
+
+
+class PartIds(dict):
+    """Token ids of parts of text as little-endian unsigned 32-bit numbers, each
+    encoded when it is first met."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.model, self.letters = tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, part: str) -> bytes:
+        (letters, _), = self.letters.pre_tokenize_str(part)
+        found = self[part] = b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(letters))
+        return found
 
 
-class WordIds:
-    """Token ids of texts as little-endian unsigned 32-bit numbers.
+class TextIds:
+    """Token ids of texts.
 
-    The vocabulary drops white space and merges nothing across it, so a text's
-    ids are those of its words in turn, and each distinct word is encoded once.
+    The vocabulary cuts text into parts, runs of letters or of signs, drops the
+    white space between them and merges nothing across. Each distinct part is
+    encoded once.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark = self.tokenizer.token_to_id(MARK)
-        self.numbers = WordNumbers(REMEMBERED)
-        self.known: list[bytes] = []
-
-    def _encoded(self, words: list[str]) -> list[bytes]:
-        """Ids of each word. Many are encoded at once, with a mark between them that
-        has an id of its own; words that hold the mark are encoded alone."""
-        odd = {w for w in words if MARK in w}
-        out: list[bytes] = []
-        for first in range(0, len(words), 256):  # few at a time: encodings are large
-            line = MARK.join("" if w in odd else w for w in words[first:first + 256])
-            ids = np.array(self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids,
-                           "<u4")
-            marks, data = np.flatnonzero(ids == self.mark).tolist(), ids.tobytes()
-            out += [data[4 * a + 4:4 * b] for a, b in zip([-1, *marks], [*marks, len(ids)])]
-        if odd:
-            out = [np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
-                   if w in odd else x for w, x in zip(words, out)]
-        return out
-
-    def of(self, texts: list[list[str]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """The ids of each text, the numbers of all words and where each text's begin."""
-        dropped, new = self.numbers.meet(texts)
-        if dropped:
-            self.known = []
-        self.known += self._encoded(new)
-        words, ends = self.numbers.of(texts)
-        ids = list(map(self.known.__getitem__, words.tolist()))
-        return [b"".join(ids[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], words, ends
+        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.parts = PartIds(self.tokenizer)
+
+    def _odd(self, text: str) -> bool:
+        """Whether a text holds a control mark, or a character that versions of Unicode
+        may class differently."""
+        return (any(mark in text for mark in self.marks)
+                or not text.isascii() and any(category(c) == "Cn" for c in set(text)))
+
+    def of(self, text: str) -> bytes:
+        if self._odd(text):
+            words = text.replace("\n", " ").split(" ")
+            return b"".join(map(self.of, words)) if len(words) > 1 else np.array(
+                self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(self.parts) > REMEMBERED:
+            self.parts.clear()
+        text = normalize("NFC", text).replace("Σ", "σ").lower()
+        return b"".join(map(self.parts.__getitem__, PART.findall(text)))
 
 
 class Neighbours:
-    """BM25 inverted index of one shard's documents, given by the numbers of their
-    words and where each document's begin."""
+    """BM25 inverted index of one shard's documents, given by the tokens of all and
+    the number of each one's."""
 
-    def __init__(self, words: np.ndarray, ends: np.ndarray):
-        sizes, total = np.diff(ends), len(ends) - 1
-        keys = np.sort(words * total + np.repeat(np.arange(total), sizes))
+    def __init__(self, tokens: np.ndarray, sizes: np.ndarray):
+        total = len(sizes)
+        keys = np.sort(tokens.astype(np.int64) * total + np.repeat(np.arange(total), sizes))
         first = np.flatnonzero(np.diff(keys, prepend=-1))
         often = np.diff(first, append=len(keys))
         term, self.docs = np.divmod(keys[first], total)
-        spread = np.bincount(term)
+        spread = np.bincount(term)  # documents with each token
         self.starts = np.concatenate(([0], np.cumsum(spread)))
         rare = np.log(1 + (total - spread + 0.5) / (spread + 0.5))
         length = K1 * (1 - B + B * sizes / max(1.0, sizes.mean()))
         self.weights = rare[term] * often * (K1 + 1) / (often + length[self.docs])
-        # The query words of each document, in one array.
+        # The query tokens of each document, in one array.
         shared = np.flatnonzero(spread[term] > 1)
         order = shared[np.argsort(self.docs[shared] * (total + 1) + spread[term[shared]], kind="stable")]
         first = np.searchsorted(self.docs[order], np.arange(total + 1))
-        self.queries = [term[order[a:min(b, a + QUERY_WORDS)]] for a, b in zip(first[:-1], first[1:])]
+        self.queries = [term[order[a:min(b, a + QUERY_TOKENS)]] for a, b in zip(first[:-1], first[1:])]
 
     def of(self, doc: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a query word with ``doc``, best first."""
+        """Unused documents that share a query token with ``doc``, best first."""
         lists = [slice(self.starts[t], self.starts[t + 1]) for t in self.queries[doc]]
         if not lists:
             return np.zeros(0, np.int64)
@@ -185,13 +193,11 @@ def sequences(docs: DataFrame, folder: str | None = None) -> DataFrame:
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, sequence = WordIds(path), TaskContext.get().partitionId() << 36
+        encode, sequence = TextIds(path).of, TaskContext.get().partitionId() << 36
         for part in blocks(batches, "text", SHARD_BYTES):
-            texts = [(t or "").replace("\n", " ").split(" ") for t in part.column(1).to_pylist()]
-            ids, numbers, ends = words.of(texts)
-            ids = [x + end for x in ids]
+            ids = [encode(text.as_py() or "") + end for text in part.column(1)]
             lengths = np.array([len(x) // 4 for x in ids])
-            pieces = packed(lengths, Neighbours(numbers, ends))
+            pieces = packed(lengths, Neighbours(np.frombuffer(b"".join(ids), "<u4"), lengths))
             doc, start, length, number, offset = np.array(pieces, np.int64).T
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array(doc)), pa.array(start), pa.array(length),

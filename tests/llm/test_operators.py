@@ -95,7 +95,7 @@ def test_packed_documents_are_whole_and_windows_full(spark):
 
 
 def test_neighbours_share_rare_words():
-    index = packing.Neighbours(np.array([0, 1, 0, 2, 0, 3, 1, 4]), np.array([0, 2, 4, 6, 8]))
+    index = packing.Neighbours(np.array([0, 1, 0, 2, 0, 3, 1, 4]), np.array([2, 2, 2, 2]))
     assert index.of(0, np.ones(4, bool)).tolist()[:2] == [0, 3]
     assert 3 not in index.of(0, np.array([False, True, True, False])).tolist()
 
