@@ -32,7 +32,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: How the vocabulary cuts text in lower case.
 PART = regex.compile(r"\p{L}+|\p{N}|'(?:s|t|re|ve|m|ll|d)|[^\s\p{L}\p{N}]+")
 
-#: Distinct parts whose ids a task remembers.
+#: Distinct words, and parts of them, whose ids a task remembers.
 REMEMBERED = 600_000
 
 #: Bytes of text in a shard.
@@ -52,39 +52,44 @@ class PartIds(dict):
         self.model, self.letters = tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, part: str) -> bytes:
-        (letters, _), = self.letters.pre_tokenize_str(part)
+        letters = part
+        if not (part.isascii() and part.isprintable()):  # others have stand-ins for their bytes
+            (letters, _), = self.letters.pre_tokenize_str(part)
         found = self[part] = b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(letters))
         return found
 
 
-class TextIds:
-    """Token ids of texts.
+class WordIds(dict):
+    """Token ids of words, likewise.
 
-    The vocabulary cuts text into parts, runs of letters or of signs, drops the
-    white space between them and merges nothing across. Each distinct part is
-    encoded once.
+    The vocabulary cuts a word into parts, runs of letters or of signs, and merges
+    nothing across. Words with a control mark, or with a character that versions of
+    Unicode may class differently, are left to the tokenizer.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.marks = regex.compile("|".join(
+            regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()))
         self.parts = PartIds(self.tokenizer)
 
-    def _odd(self, text: str) -> bool:
-        """Whether a text holds a control mark, or a character that versions of Unicode
-        may class differently."""
-        return (any(mark in text for mark in self.marks)
-                or not text.isascii() and any(category(c) == "Cn" for c in set(text)))
+    def __missing__(self, word: str) -> bytes:
+        if self.marks.search(word) or not word.isascii() and "Cn" in map(category, word):
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            found = np.array(ids, "<u4").tobytes()
+        else:
+            word_parts = PART.findall(normalize("NFC", word).replace("Σ", "σ").lower())
+            found = b"".join(map(self.parts.__getitem__, word_parts))
+        self[word] = found
+        return found
 
     def of(self, text: str) -> bytes:
-        if self._odd(text):
-            words = text.replace("\n", " ").split(" ")
-            return b"".join(map(self.of, words)) if len(words) > 1 else np.array(
-                self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
-        text = normalize("NFC", text).replace("Σ", "σ").lower()
-        return b"".join(map(self.parts.__getitem__, PART.findall(text)))
+        """The ids of a text; white space between its words has none."""
+        for known in (self, self.parts):
+            if len(known) > REMEMBERED:
+                known.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 class Neighbours:
@@ -193,7 +198,7 @@ def sequences(docs: DataFrame, folder: str | None = None) -> DataFrame:
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, sequence = TextIds(path).of, TaskContext.get().partitionId() << 36
+        encode, sequence = WordIds(path).of, TaskContext.get().partitionId() << 36
         for part in blocks(batches, "text", SHARD_BYTES):
             ids = [encode(text.as_py() or "") + end for text in part.column(1)]
             lengths = np.array([len(x) // 4 for x in ids])
