@@ -38,9 +38,8 @@ REMEMBERED = 600_000
 #: Bytes of text in a shard.
 SHARD_BYTES = 4_000_000
 
-#: BM25 constants, and the tokens of a document that search for neighbours: those
-#: that the fewest others share.
-K1, B, QUERY_TOKENS = 1.2, 0.75, 16
+#: BM25 constants.
+K1, B = 1.2, 0.75
 
 
 class PartIds(dict):
@@ -107,21 +106,22 @@ class Neighbours:
         rare = np.log(1 + (total - spread + 0.5) / (spread + 0.5))
         length = K1 * (1 - B + B * sizes / max(1.0, sizes.mean()))
         self.weights = rare[term] * often * (K1 + 1) / (often + length[self.docs])
-        # The query tokens of each document, in one array.
+        # The query tokens of each document, all that another one has too.
         shared = np.flatnonzero(spread[term] > 1)
-        order = shared[np.argsort(self.docs[shared] * (total + 1) + spread[term[shared]], kind="stable")]
-        first = np.searchsorted(self.docs[order], np.arange(total + 1))
-        self.queries = [term[order[a:min(b, a + QUERY_TOKENS)]] for a, b in zip(first[:-1], first[1:])]
+        order = shared[np.argsort(self.docs[shared], kind="stable")]
+        first = np.searchsorted(self.docs[order], np.arange(1, total))
+        self.queries = np.split(term[order], first)
 
     def of(self, doc: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a query token with ``doc``, best first."""
-        lists = [slice(self.starts[t], self.starts[t + 1]) for t in self.queries[doc]]
+        """Unused documents that share a token with ``doc``, best first."""
+        terms = self.queries[doc]
+        lists = [slice(a, b) for a, b in zip(self.starts[terms].tolist(), self.starts[terms + 1].tolist())]
         if not lists:
             return np.zeros(0, np.int64)
-        found, back = np.unique(np.concatenate([self.docs[s] for s in lists]), return_inverse=True)
-        score = np.bincount(back, np.concatenate([self.weights[s] for s in lists]))
-        keep = unused[found]
-        return found[keep][np.argsort(-score[keep], kind="stable")]
+        score = np.bincount(np.concatenate([self.docs[s] for s in lists]),
+                            np.concatenate([self.weights[s] for s in lists]), len(unused))
+        found = np.flatnonzero(unused & (score > 0))
+        return found[np.argsort(-score[found], kind="stable")]
 
 
 def packed(lengths: np.ndarray, index: Neighbours) -> list[tuple[int, int, int, int, int]]:
@@ -155,7 +155,12 @@ def packed(lengths: np.ndarray, index: Neighbours) -> list[tuple[int, int, int,
         if rest or not offset:
             continue
         cut = None
-        for doc in index.of(seed, unused).tolist():
+        near = index.of(seed, unused)
+        least = np.minimum.accumulate(lengths[near][::-1])[::-1]  # of each one and those after it
+        for doc, shortest in zip(near.tolist(), least.tolist()):
+            if shortest > WINDOW - offset:
+                cut = doc if cut is None else cut
+                break
             if lengths[doc] <= WINDOW - offset:
                 unused[doc] = False
                 put(doc, 0)

@@ -100,6 +100,26 @@ def test_neighbours_share_rare_words():
     assert 3 not in index.of(0, np.array([False, True, True, False])).tolist()
 
 
+def test_neighbours_are_ranked_by_all_shared_words():
+    draw = np.random.default_rng(8)
+    docs = [np.minimum(draw.zipf(1.3, draw.integers(60, 200)), 400) for _ in range(40)]
+    sizes = np.array([len(d) for d in docs])
+    index = packing.Neighbours(np.concatenate(docs), sizes)
+    spread = np.bincount(np.concatenate([np.unique(d) for d in docs]), minlength=401)
+    rare = np.log(1 + (40 - spread + 0.5) / (spread + 0.5))
+    for seed in range(40):
+        scores = np.zeros(40)
+        for k, doc in enumerate(docs):
+            for word in np.intersect1d(docs[seed], doc):
+                often = (doc == word).sum()
+                length = packing.K1 * (1 - packing.B + packing.B * len(doc) / sizes.mean())
+                scores[k] += rare[word] * often * (packing.K1 + 1) / (often + length)
+        others = np.arange(40) != seed
+        found = index.of(seed, others)
+        assert sorted(found) == np.flatnonzero(others & (scores > 0)).tolist()
+        assert scores[found] == pytest.approx(np.sort(scores[found])[::-1])
+
+
 def test_language_of_unseen_words(spark):
     stems = {"aa": "ba bo bi lo la".split(), "bb": "tsch krz pfl str ngr".split()}
     draw = random.Random(3)
