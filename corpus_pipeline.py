@@ -17,8 +17,14 @@ from salesmart.session import run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language; the others get the one that was found."""
+    """Drop documents without a language; the others get the one that was found.
+
+    Where no document is labelled there is nothing to learn languages from: then each
+    document that has a letter is kept, with its lang as it was.
+    """
     model = language_id.fit(docs.select("doc_id", "text", "lang"))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, model, docs.columns)
     return (found.where(F.col("lang_pred") != language_id.UNKNOWN)
             .withColumn("lang", F.col("lang_pred")).select(*docs.columns))
