@@ -34,10 +34,19 @@ UNSEEN = np.array([[0.2, 0.5, 0.1], [0.001, 0.5, 0.01], [0.001, 0.001, 0.5]])
 
 #: Elements whose content is not text of the page, those that hold nothing, and
 #: those that do not end a block of text.
-RAW = "script|style|title|textarea|noscript|template|iframe|svg|math|object"
+RAW = "script|style|title|textarea"
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr "
+                   "svg math object iframe noscript template".split())
+
+#: Drawings and formulas: no element in them ends a block, and one closed by its own
+#: tag (<svg/>) is empty. An element of the second kind ends those left open.
+DRAWN = frozenset(("svg", "math"))
+LEAVES_DRAWING = frozenset(
+    "article aside blockquote body dd div dl dt figure footer form h1 h2 h3 h4 h5 h6 header li main "
+    "nav ol p pre section table td th tr ul".split())
+CLOSED_BY_THEMSELVES = DRAWN | set(RAW.split("|"))
 
 #: An element that begins ends an open one of these, unless a container of the
 #: third kind lies between.
@@ -50,7 +59,7 @@ CLOSES = {
 HOLDS_PARAGRAPHS = frozenset("td th table button object body".split())
 
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 STATE = re.compile(r'state="(\w+)"')
@@ -75,7 +84,7 @@ class Nodes:
     def read(self, page: str) -> int:
         """Add a page and return the number of its first node."""
         root = self._add(-1, ("#page", ""))
-        open_nodes, block, last = [("#page", root)], 0, 0
+        open_nodes, block, last, drawn = [("#page", root)], 0, 0, False
 
         def text(end: int) -> None:
             run = page[last:end]
@@ -99,20 +108,28 @@ class Nodes:
             if not mark[3]:
                 continue
             tag = mark[3].lower()
-            if tag not in INLINE:
+            if drawn:
+                first = next((k for k, (t, _) in enumerate(open_nodes) if t in DRAWN), None)
+                if first is not None and tag in LEAVES_DRAWING:
+                    del open_nodes[first:]
+                    first = None
+                drawn = first is not None
+            inline = drawn or tag in INLINE
+            if not inline:
                 block += 1
             elif tag == "br":
                 self.texts.append((-1, block, " "))
             if mark[2]:
                 close({tag}, frozenset())
                 continue
-            if tag in EMPTY:
+            if tag in EMPTY or mark[4].endswith("/") and (drawn or tag in CLOSED_BY_THEMSELVES):
                 continue
             if tag in CLOSES:
                 close(*CLOSES[tag])
-            elif tag not in INLINE:
+            elif not inline:
                 close({"p"}, HOLDS_PARAGRAPHS)
             open_nodes.append((tag, self._add(open_nodes[-1][1], (tag, mark[4]))))
+            drawn = drawn or tag in DRAWN
         text(len(page))
         return root
 

@@ -255,3 +255,13 @@ def test_main_text_of_an_unseen_layout(spark):
                                   "page_id long, url string, html string")
     got = [r.text for r in main_text.main_text(pages).orderBy("page_id").collect()]
     assert got == ["Title & more\nFirst line, second.\nOk.", "", ""]
+
+
+@pytest.mark.parametrize("between, text", [
+    ("<svg-icon></svg-icon>", "One.\nTwo."), ("<svg/>", "One.\nTwo."), ("<object data=x>", "One.\nTwo."),
+    ("<svg><title/><path d=x>", "One.\nTwo."), ("<script>if (a) b</script>", "One.\nTwo."),
+    ("<p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> be.</p>", "One.\nLet x=1 be.\nTwo."),
+    ("<textarea>typed <p>", "One.")])
+def test_main_text_goes_on_after_embedded_elements(between, text):
+    page = f'<body><div id="content"><p>One.</p>{between}<p>Two.</p></div></body>'
+    assert main_text.texts_of([page], main_text.fit()) == [text]
