@@ -1,8 +1,9 @@
 """Passages that documents share, found by content-defined chunking.
 
 A gear rolling hash over the last 16 bytes gives each gap between words a
-value. The text is cut where a gap's value is the least among its neighbours,
-so the cuts depend on the words around them only: what is inserted elsewhere
+value. Where text has no white space, as in Chinese or Thai, short groups of
+characters stand for words. The text is cut where a gap's value is the least
+among its neighbours, so the cuts depend on the words around them only: what is inserted elsewhere
 doesn't shift them, and a shared passage has the same chunks wherever it
 stands. Chunks are compared by digest. A run of chunks that an earlier
 document has too is a repeated passage; it stays in the first document and is
@@ -29,30 +30,50 @@ REACH = 3
 #: has a run of this length.
 LEAST_WORDS = 20
 
+#: Bytes without white space from which on text is divided between characters, into
+#: groups of 3 on average.
+LONGEST_WORD = 30
+
 _GEAR = mixed(np.arange(256, dtype=np.uint64) + np.uint64(77))
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
+def rolling_hash(data: np.ndarray) -> np.ndarray:
+    """For each byte, a hash of the 16 bytes that end with it."""
+    rolling = _GEAR[data]
+    for width in (1, 2, 4, 8):
+        older = rolling[:-width] << np.uint64(width)
+        rolling = np.concatenate((rolling[:width], rolling[width:] + older))
+    return rolling
+
+
+def least_nearby(values: np.ndarray, reach: int) -> np.ndarray:
+    """Whether each value is the least among ``reach`` neighbours on either side."""
+    least = np.ones(len(values), bool)
+    for k in range(1, reach + 1):
+        least[k:] &= values[k:] <= values[:-k]
+        least[:-k] &= values[:-k] <= values[k:]
+    return least
+
+
 def word_starts(data: np.ndarray) -> np.ndarray:
-    """Where the words of one text (UTF-8 bytes) begin."""
+    """Where the words of one text (UTF-8 bytes) begin, or what stands for them."""
     space = _SPACE[data]
-    return np.flatnonzero(space[:-1] & ~space[1:]) + 1
+    starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
+    sizes = np.diff(np.flatnonzero(np.append(space, True)), prepend=-1)  # with the space after
+    if sizes.max() <= LONGEST_WORD:
+        return starts
+    inside = np.repeat(sizes > LONGEST_WORD, sizes)[:len(data)] & ~space & ((data & 0xC0) != 0x80)
+    gaps = np.flatnonzero(inside[1:]) + 1
+    return np.union1d(starts, gaps[least_nearby(mixed(~rolling_hash(data)[gaps - 1]), 1)])
 
 
 def chunk_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Where the chunks of one text begin, the first at 0."""
-    rolling = _GEAR[data]
-    for width in (1, 2, 4, 8):
-        older = rolling[:-width] << np.uint64(width)
-        rolling = np.concatenate((rolling[:width], rolling[width:] + older))
-    values = mixed(rolling[starts - 1])
-    cut = np.ones(len(values), bool)
-    for k in range(1, REACH + 1):
-        cut[k:] &= values[k:] <= values[:-k]
-        cut[:-k] &= values[:-k] <= values[k:]
-    return np.concatenate(([0], starts[cut]))
+    values = mixed(rolling_hash(data)[starts - 1])
+    return np.concatenate(([0], starts[least_nearby(values, REACH)]))
 
 
 def digests(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -103,8 +124,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     (characters) and spans, where they stood in the original text (start and end in
     characters).
 
-    A passage counts from about 50 words on. Repetition inside one document is
-    left alone. A null text stays null, an empty one empty, and a row without a
+    A passage counts from about 50 words on, or 150 characters without white space.
+    Repetition inside one document is left alone. A null text stays null, an empty one empty, and a row without a
     doc_id as it is. Columns with the new names are replaced.
     """
     docs = docs.drop("n_removed", "spans")

@@ -206,6 +206,24 @@ def test_shared_passages_go_and_the_rest_stays(spark):
     assert own[2][:300] in got[1].text and own[3][-300:] in got[1].text
 
 
+def test_shared_passages_without_white_space_go(spark):
+    draw = random.Random(9)
+
+    def signs(first, n, last=None):
+        return "".join(chr(draw.randrange(first, last or first + 3000)) for _ in range(n))
+
+    chinese, thai = signs(0x4E00, 160), signs(0xE01, 160, 0xE2F)
+    whole = signs(0x4E00, 600)
+    own = [signs(0x4E00, 200) for _ in range(3)] + [signs(0xE01, 200, 0xE2F) for _ in range(3)]
+    texts = [own[0] + chinese, own[1] + chinese + own[2], own[3] + thai, own[4] + thai + own[5],
+             whole, whole]
+    got = repeated_passages.without_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [got[k].n_removed for k in (0, 2, 4)] == [0, 0, 0] and got[5].text == ""
+    for k, before, after in ((1, own[1], own[2]), (3, own[4], own[5])):
+        assert 80 < got[k].n_removed <= 160
+        assert got[k].text.startswith(before) and got[k].text.endswith(after)
+
+
 def test_benchmark_phrases_equal_a_plain_search(spark):
     items = [" ".join(prose(k, 25)) for k in range(3)] + ["Short item", None, "", "--"]
     words = [i.lower().split() for i in items[:4]]
