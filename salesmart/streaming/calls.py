@@ -42,9 +42,14 @@ from salesmart.sources.tables import Tables
 BATCH = "_batch"
 
 
+QUARANTINE = "_quarantine"
+
 # The call register and its later extracts, each a file or a folder of files, but
-# not the quarantine table.
-CALL_FILES = "call_register{,.*,[^_]*,_[^q]*}"
+# not the quarantine table: names that end within its suffix, leave it at one of its
+# letters or go on after it.
+CALL_FILES = "call_register{%s}" % ",".join(
+    [QUARANTINE[:k] for k in range(len(QUARANTINE))]
+    + [f"{QUARANTINE[:k]}[^{letter}]*" for k, letter in enumerate(QUARANTINE)] + [f"{QUARANTINE}?*"])
 
 
 def read_call_stream(spark: SparkSession, folder: str, glob: str = CALL_FILES,

@@ -43,6 +43,19 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, scratch):
     assert ST.read_clean_calls(spark, f"{scratch}/folder-out").count() == 8
 
 
+def test_stream_reads_every_extract_but_the_quarantine_table(spark, scratch):
+    source = Path(scratch, "extract-names")
+    names = ["", "2", "_1", "_q1", "_", "_quarter", "_quarantine_2", "_quarantine"]
+    for k, name in enumerate(names):
+        end = "" if name == "_quarantine" else ".parquet"
+        rows(spark, "call_register", [call(call_ref_no=str(k))]).write.parquet(
+            f"{source}/call_register{name}{end}")
+    ST.load_call_stream(ST.read_call_stream(spark, str(source)), f"{scratch}/names-out",
+                        f"{scratch}/names-checkpoint").wait()
+    found = {names[int(r.call_ref_no)] for r in ST.read_clean_calls(spark, f"{scratch}/names-out").collect()}
+    assert found == set(names[:-1])
+
+
 def test_machine_without_a_type_gets_the_engineer_for_all(spark, scratch):
     t = small_tables(spark, scratch, asset_master=[machine("M1", "D1")],
                      equipment=[{**EQUIPMENT, "equipment_type": None}],
