@@ -413,9 +413,8 @@ def report_mart_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_json_export(spark: SparkSession, root: str) -> DataFrame:
-    """The lead report's summaries and details as JSON lines per tenant."""
-    return EX.export_report(_tables(spark, root), "sales_projection_count_lead",
-                            run_dir(spark, "report_json_export"))
+    """Every report's summaries and details as JSON lines per tenant."""
+    return EX.export_all(_tables(spark, root), run_dir(spark, "report_json_export"))
 
 
 def report_request(spark: SparkSession, root: str) -> DataFrame:

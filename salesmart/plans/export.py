@@ -11,6 +11,7 @@ kind, mode and tenant, so each screen reads only its own slice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.predicates import DEFAULT_AS_OF
 from salesmart.operators.summary import spec_summary
+from salesmart.plans.mart import PARALLEL_REPORTS, staged
 from salesmart.plans.request import REPORTS
 from salesmart.sources.schemas import TENANT
 from salesmart.sources.tables import Tables
@@ -59,12 +61,11 @@ def detail_json(detail: DataFrame, titles: dict[str, str] | None = None) -> Data
     return detail.select(*TENANT, F.to_json(F.struct(*cols), JSON_OPTIONS).alias("json"))
 
 
-def export_report(t: Tables, report: str, out: str, as_of: datetime = DEFAULT_AS_OF,
-                  titles: dict[str, str] | None = None) -> DataFrame:
+def write_report(t: Tables, report: str, out: str, as_of: datetime = DEFAULT_AS_OF,
+                 titles: dict[str, str] | None = None) -> None:
     """Write the summary (all modes) and detail JSON lines of ``report``
-    under ``out`` and return them as (report, kind, mode, company_id,
-    country_code, json). With ``titles`` (for example ``DETAIL_TITLES``)
-    detail fields are written under their screen titles."""
+    under ``out``. With ``titles`` (for example ``DETAIL_TITLES``) detail
+    fields are written under their screen titles."""
     spec = REPORTS[report]
     summary = spec.summary.rows(t, as_of)
     s = spec_summary(spec.summary, summary, as_of)
@@ -75,6 +76,25 @@ def export_report(t: Tables, report: str, out: str, as_of: datetime = DEFAULT_AS
     lines = s_json.unionByName(d_json)
     lines.select("kind", "mode", *TENANT, "json").write.partitionBy(
         "kind", "mode", *TENANT).text(f"{out}/report={report}")
+
+
+def export_report(t: Tables, report: str, out: str, as_of: datetime = DEFAULT_AS_OF,
+                  titles: dict[str, str] | None = None) -> DataFrame:
+    """Write one report (see ``write_report``) and return its lines as (report,
+    kind, mode, company_id, country_code, json)."""
+    write_report(t, report, out, as_of, titles)
     back = t.spark.read.text(f"{out}/report={report}")
     return back.select(F.lit(report).alias("report"), "kind", "mode", *TENANT,
                        F.col("value").alias("json"))
+
+
+def export_all(t: Tables, out: str, as_of: datetime = DEFAULT_AS_OF,
+               titles: dict[str, str] | None = None) -> DataFrame:
+    """Write every report under ``out``, each in its own partition, and return the
+    lines of all. Calls and machines are stored once as distinct rows first, under
+    ``out/_staged``, which readers of the export ignore."""
+    t = staged(t, f"{out}/_staged")
+    with ThreadPoolExecutor(max_workers=PARALLEL_REPORTS) as pool:
+        list(pool.map(lambda report: write_report(t, report, out, as_of, titles), REPORTS))
+    return t.spark.read.text(out).select("report", "kind", "mode", *TENANT,
+                                         F.col("value").alias("json"))

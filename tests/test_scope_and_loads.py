@@ -171,6 +171,16 @@ def test_json_export_keeps_nulls(spark, data_dir, scratch):
     assert detail and all("comp_loc" in d for d in detail)
 
 
+def test_json_export_holds_every_report(spark, data_dir):
+    from salesmart.plans import ageing as AG
+    from salesmart.plans import catalog
+    root = str(data_dir / "sf0.001")
+    lines = catalog.report_json_export(spark, root)
+    found = {(r.report, r.kind): r["count"] for r in lines.groupBy("report", "kind").count().collect()}
+    assert set(found) == {(report, kind) for report in RQ.REPORTS for kind in ("summary", "detail")}
+    assert found[RQ.MACHINE_REPORT, "detail"] == AG.machine_ageing_detail(Tables(spark, root)).count()
+
+
 def test_product_scoped_role_sees_only_mapped_products(spark, scratch):
     links = LINKS + [dict(link_type="EC", company_id="acme", country_code="in",
                           category_code_value="COMPRESSOR", type_code_value="PISTON")]
