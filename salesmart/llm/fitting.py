@@ -11,7 +11,23 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+#: Parts of a class that are ranked by themselves first.
+PARTS = 64
+
+
+def first_of_each(rows: DataFrame, kind: str, key: str, most: int | Column,
+                  *before: Column) -> DataFrame:
+    """The first ``most`` rows of each ``kind``, ordered by ``before`` and then by a hash
+    of ``key``, with their place. Parts of a kind are cut to ``most`` rows before they
+    are ranked together, so that no task sorts a whole kind."""
+    order = [*before, F.xxhash64(key), F.col(key)]
+    for group in ([kind, F.pmod(F.hash(key), F.lit(PARTS))], [kind]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        rows = rows.withColumn("place", place).where(F.col("place") <= most)
+    return rows
 
 
 def fitted(sample: DataFrame, learn: Callable[[pd.DataFrame], dict | None]) -> dict | None:

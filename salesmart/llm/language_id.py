@@ -20,12 +20,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart.llm.arrays import blocks
-from salesmart.llm.fitting import fitted
+from salesmart.llm.fitting import first_of_each, fitted
 from salesmart.llm.words import WordValues
 
 #: Runs of letters; a longer run counts in parts of this length.
@@ -182,20 +182,25 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("lang", "word").agg(F.sum("n").alias("n")))
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """``most`` rows of ``counts`` (lang, word, n): the most frequent words of each
+    language, as many of one as of another as far as it has them."""
+    return (first_of_each(counts, "lang", "word", most, F.desc("n"))
+            .orderBy("place", "lang").limit(most).drop("place"))
+
+
 def fit(labelled: DataFrame, sample: int = 1500, distinct: int = 150_000,
         folder: str | None = None) -> PieceModel | None:
     """Learn from ``labelled`` (doc_id, text, lang); rows without text or lang
     are passed over, and without any others there is no model (None).
 
     Of each language, ``sample`` texts are read, chosen by a hash of their id,
-    and of their words the ``distinct`` most frequent ones.
+    and of their words the most frequent ones of each language, ``distinct`` in all.
     """
     known = labelled.where("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= sample).select("doc_id").distinct())
-    rows = (word_counts(known.join(chosen, "doc_id", "left_semi"))
-            .orderBy(F.desc("n"), "word", "lang").limit(distinct))
+    chosen = (first_of_each(known.select("doc_id", "lang"), "lang", "doc_id", sample)
+              .select("doc_id").distinct())
+    rows = frequent_words(word_counts(known.join(chosen, "doc_id", "left_semi")), distinct)
     pieces = vocabulary(folder)
 
     def learn(rows: pd.DataFrame) -> dict:

@@ -17,11 +17,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import blocks, mixed
-from salesmart.llm.fitting import fitted
+from salesmart.llm.fitting import first_of_each, fitted
 from salesmart.llm.words import WordValues
 
 WORD = re.compile(r"\w{1,64}")
@@ -153,9 +153,8 @@ def fit(labelled: DataFrame, sample: int = 1500, longest: int = 50_000) -> Toxic
     characters. With one class only there is no model (None)."""
     known = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)
                            & (F.length("text") <= longest))
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "toxic").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= sample * (2 - F.col("toxic"))).select("doc_id").distinct())
+    chosen = (first_of_each(known.select("doc_id", "toxic"), "toxic", "doc_id",
+                            sample * (2 - F.col("toxic"))).select("doc_id").distinct())
 
     def learn(rows: pd.DataFrame) -> dict | None:
         rows = rows.sort_values(["doc_id", "toxic", "text"])

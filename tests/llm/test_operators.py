@@ -137,6 +137,13 @@ def test_language_of_unseen_words(spark):
     assert language_id.identify(documents(spark, texts), None).where("lang_pred = 'und'").count() == 6
 
 
+def test_small_languages_keep_their_words(spark):
+    counts = [("aa", f"a{k}", 9) for k in range(300)] + [("zz", f"z{k}", 1) for k in range(5)]
+    kept = language_id.frequent_words(
+        spark.createDataFrame(counts, "lang string, word string, n long"), 50).collect()
+    assert len(kept) == 50 and sum(r.lang == "zz" for r in kept) == 5
+
+
 def test_all_segmentations_are_summed():
     model = language_id.PieceModel(
         ["x"], np.sort(np.array([language_id._hashed(p) for p in ("▁", "a", "aa", "▁a")], np.uint64)),
