@@ -7,12 +7,16 @@ place of long outputs.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import chat_format as chats
-from salesmart.llm import (decontamination, language_id, main_text, near_duplicates, nearest_vectors,
-                           packing, repeated_passages, toxicity, url_filter)
+from salesmart.llm import (bpe, centroid_clusters, decontamination, language_id, main_text, near_duplicates,
+                           nearest_vectors, packing, repeated_passages, toxicity, url_filter, vector_codes)
+from salesmart.session import shared_dir
 
 #: Probability from which a text counts as toxic.
 TOXIC = 0.7
@@ -111,3 +115,37 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, allowed boolean")
     return url_filter.judged(table(spark, folder, "pages"), rules)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, with the spread of its cluster and of all."""
+    found = centroid_clusters.clusters(table(spark, folder, "embeddings"))
+    facts = [(k, inertia, sum(found.inertia), _digest(centroid))
+             for k, (centroid, inertia) in enumerate(zip(found.centroids, found.inertia))]
+    facts = spark.createDataFrame(
+        facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.members.join(F.broadcast(facts), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def _digest(numbers: Iterable[int]) -> str:
+    return sha256(",".join(map(str, numbers)).encode()).hexdigest()
+
+
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's tokens, and of the text that they decode to."""
+    return bpe.decoded(bpe.encoded(table(spark, folder, "documents"))).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector, with its error and that of all vectors of its label."""
+    found = vector_codes.codes(table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    shared_dir(spark)
+    members = found.members.checkpoint()
+    labels = members.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    books = _digest(number for book in found.codebooks for entry in book for number in entry)
+    return members.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
+        F.col("vec_id").cast("long").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error",
+        "label_error", F.lit(books).alias("codebooks_sha256"))
