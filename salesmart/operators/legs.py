@@ -24,11 +24,14 @@ QUOTED = "Quoted"
 INVOICED = "Invoiced"
 
 
-def amount_legs(calls: DataFrame) -> DataFrame:
+def amount_legs(calls: DataFrame, whole_call: bool = False) -> DataFrame:
     """Adds ``charge_type`` (Quoted/Invoiced) and ``charge_amount``
-    (decimal(14,4)), one output row per leg."""
+    (decimal(14,4)), one output row per leg. With ``whole_call`` every call
+    also has a row without type and amount."""
     cat = F.col("call_category")
     legs = F.array(
+        F.struct(F.lit(None).cast("string").alias("charge_type"), as_money(F.lit(None)).alias("charge_amount"),
+                 F.lit(whole_call).alias("_leg")),
         F.struct(F.lit(QUOTED).alias("charge_type"),
                  as_money("proforma_net_amount").alias("charge_amount"),
                  ((cat == F.lit(SALES)) & (F.col("charges_net_amount") == 0)).alias("_leg")),

@@ -255,4 +255,4 @@ def publish_machine_ageing_detail(t: Tables, path: str, as_of: datetime = DEFAUL
                 "or pass allow_duplicates=True")
     detail = machine_ageing_detail(t, as_of)
     detail.write.mode("errorifexists").partitionBy(*TENANT).parquet(path)
-    return t.spark.read.parquet(path)
+    return t.spark.read.schema(detail.schema).parquet(path)

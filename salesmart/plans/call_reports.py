@@ -9,7 +9,6 @@ year.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import MONEY_TYPE, row_count, thousands
 from salesmart.functions.labels import blank_source_as_unknown, warranty_label
-from salesmart.functions.predicates import DEFAULT_AS_OF, LOST, UNKNOWN, WON, in_year_of
+from salesmart.functions.predicates import DEFAULT_AS_OF, LEAD_STATUSES, LOST, UNKNOWN, WON, in_year_of
 from salesmart.operators.legs import amount_legs
 from salesmart.operators.summary import (
     SHARE, THOUSANDS, Mode, SummarySpec, spec_measures, spec_summary, summarize,
@@ -39,29 +38,23 @@ def projection_count_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -
     return B.inner_matched_calls(t, B.open_projection_calls(as_of), **match)
 
 
+def projection_stage():
+    """Stage of an open call: lead statuses are 'Not Progressed', any other
+    open status is 'Quoted'."""
+    return (F.when(F.col("call_status").isin(*LEAD_STATUSES), F.lit("Not Progressed"))
+            .otherwise(F.lit("Quoted")))
+
+
 PROJECTION_COUNT = SummarySpec(
     "projection_count_summary", projection_count_rows,
     lambda as_of: [B.location_mode(), B.dealer_mode(), B.warranty_mode(),
-                   B.equipment_type_mode(), B.call_status_mode()])
-
-
-def projection_status_class():
-    """Open projection stage: lead statuses are 'Not Progressed', any
-    other open status is 'Quoted'."""
-    return (F.when(F.col("call_status").isin("O", "A", "QG", "I"), F.lit("Not Progressed"))
-            .otherwise(F.lit("Quoted")))
+                   B.equipment_type_mode(), B.call_status_mode(projection_stage())])
 
 
-def projection_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF,
-                             status_classes: bool = False) -> DataFrame:
+def projection_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Open projections of the current year by location, dealer, warranty,
-    equipment type (as stored) and call status; with ``status_classes``
-    the call status mode groups by stage (Not Progressed / Quoted)."""
-    if not status_classes:
-        return run_spec(PROJECTION_COUNT, t, as_of)
-    by_class = replace(PROJECTION_COUNT, modes=lambda a: [
-        *PROJECTION_COUNT.modes(a)[:-1], B.call_status_mode(projection_status_class())])
-    return run_spec(by_class, t, as_of)
+    equipment type (as stored) and stage ('Not Progressed' or 'Quoted')."""
+    return run_spec(PROJECTION_COUNT, t, as_of)
 
 
 def projection_count_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.plans import accounts as AC
 from salesmart.plans import ageing as AG
 from salesmart.plans import call_reports as CR
 from salesmart.plans import combined as CB
@@ -20,6 +21,7 @@ from salesmart.plans import mart as MT
 from salesmart.plans import profiles as PR
 from salesmart.plans import request as RQ
 from salesmart.plans import scope as SC
+from salesmart.plans import status_history as SH
 from salesmart.plans import win_model as WM
 from salesmart.session import run_dir
 from salesmart.sources import loaders as LD
@@ -312,6 +314,11 @@ def lead_drill_rollup(spark: SparkSession, root: str) -> DataFrame:
     return CB.lead_drill_rollup(_tables(spark, root))
 
 
+def call_report_drill_down(spark: SparkSession, root: str) -> DataFrame:
+    """The drill path month, zone, dealer, assignee of all 15 call reports."""
+    return CB.call_report_drill_down(_tables(spark, root))
+
+
 def win_rate_by_equipment_type(spark: SparkSession, root: str) -> DataFrame:
     """Current-year wins, losses and win rate per equipment type."""
     return CB.win_rate_by_equipment_type(_tables(spark, root))
@@ -334,6 +341,28 @@ def dimension_tables_load(spark: SparkSession, root: str) -> DataFrame:
     return LD.load_dimensions(_tables(spark, root), run_dir(spark, "dimension_tables_load"))
 
 
+# ---- calls through their status changes, and accounts
+
+def open_call_followup(spark: SparkSession, root: str) -> DataFrame:
+    """Open sales calls with the days since their last progress and the assignee's name."""
+    return SH.open_call_followup(_tables(spark, root))
+
+
+def lead_conversion_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Shares of each creation month's leads that were quoted, won and lost."""
+    return SH.lead_conversion_by_cohort(_tables(spark, root))
+
+
+def pipeline_month_end_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Open sales calls and their quoted value at every past month's end."""
+    return SH.pipeline_month_end_snapshot(_tables(spark, root))
+
+
+def customer_account_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Installed base, open leads and quotes, and won value of every machine owner."""
+    return AC.customer_account_overview(_tables(spark, root))
+
+
 # ---- data profiles
 
 def approx_distinct_assets_by_dealer(spark: SparkSession, root: str) -> DataFrame:

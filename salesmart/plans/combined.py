@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from salesmart.functions.amounts import MONEY_TYPE, row_count, whole_thousands
 from salesmart.functions.labels import OLDEST_BUCKET, year_month_key
 from salesmart.functions.predicates import DEFAULT_AS_OF, UNKNOWN, WON
+from salesmart.operators.summary import SummarySpec, measure_value
 from salesmart.plans import ageing as AG
 from salesmart.plans import call_base as B
 from salesmart.plans import call_reports as CR
+from salesmart.plans import shared_scans
 from salesmart.sources.tables import Tables
 
 TENANT = ["company_id", "country_code"]
@@ -123,6 +125,36 @@ def lead_drill_rollup(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return agg.select(*TENANT, level.cast("int").alias("level"), *DRILL_PATH, "n")
 
 
+def call_report_drill_down(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every level of the drill path for all 15 call reports, from the rows of their
+    location summaries. Level k groups by the first k + 1 path columns; deeper columns
+    are NULL. Shares are of the rows of the same group.
+
+    Rows are summed once for the deepest level, and the other levels add up those
+    sums."""
+    specs = shared_scans.SPECS.values()
+
+    def in_location_mode(spec: SummarySpec) -> Column:
+        where = next(m.where for m in spec.modes(as_of) if m.name == "company_location")
+        return F.lit(True) if where is None else where
+
+    rows = shared_scans.report_rows(t, as_of)
+    deepest = (rows.where(shared_scans.by_report(in_location_mode, specs))
+               .groupBy(*TENANT, "report", year_month_key("created_on_date").alias("month"),
+                        F.col("company_location_code").alias("zone"),
+                        F.col("organogram_level_code").alias("dealer"),
+                        F.col("call_mapped_to_employee_id").alias("assignee"),
+                        F.col("series_value").alias("series"))
+               .agg(row_count().alias("n"), F.sum("amount").alias("amount")))
+    levels = deepest.withColumn("level", F.explode(F.array(*map(F.lit, range(len(DRILL_PATH))))))
+    path = [F.when(F.col("level") >= k, F.col(c)).alias(c) for k, c in enumerate(DRILL_PATH)]
+    sums = (levels.groupBy(*TENANT, "report", "level", *path, "series")
+            .agg(F.sum("n").alias("n"), F.sum("amount").cast("decimal(38,4)").alias("amount")))
+    group = [*TENANT, "report", "level", *DRILL_PATH]
+    value = shared_scans.by_report(lambda spec: measure_value(spec.measure, group).cast("double"), specs)
+    return sums.select(*group, "series", value.alias("value"))
+
+
 def win_rate_by_equipment_type(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Current-year wins and losses per equipment type and the win rate."""
     won = F.col("won_lost_indicator") == WON

@@ -78,12 +78,19 @@ def write_report(t: Tables, report: str, out: str, as_of: datetime = DEFAULT_AS_
         "kind", "mode", *TENANT).text(f"{out}/report={report}")
 
 
+def _read_lines(t: Tables, path: str, *folders: str) -> DataFrame:
+    """Written lines with the names of their folders as text, so that a tenant code
+    like '007' comes back as written."""
+    names = ["value", *folders, "kind", "mode", *TENANT]
+    return t.spark.read.schema(", ".join(f"{name} string" for name in names)).text(path)
+
+
 def export_report(t: Tables, report: str, out: str, as_of: datetime = DEFAULT_AS_OF,
                   titles: dict[str, str] | None = None) -> DataFrame:
     """Write one report (see ``write_report``) and return its lines as (report,
     kind, mode, company_id, country_code, json)."""
     write_report(t, report, out, as_of, titles)
-    back = t.spark.read.text(f"{out}/report={report}")
+    back = _read_lines(t, f"{out}/report={report}")
     return back.select(F.lit(report).alias("report"), "kind", "mode", *TENANT,
                        F.col("value").alias("json"))
 
@@ -96,5 +103,5 @@ def export_all(t: Tables, out: str, as_of: datetime = DEFAULT_AS_OF,
     t = staged(t, f"{out}/_staged")
     with ThreadPoolExecutor(max_workers=PARALLEL_REPORTS) as pool:
         list(pool.map(lambda report: write_report(t, report, out, as_of, titles), REPORTS))
-    return t.spark.read.text(out).select("report", "kind", "mode", *TENANT,
+    return _read_lines(t, out, "report").select("report", "kind", "mode", *TENANT,
                                          F.col("value").alias("json"))

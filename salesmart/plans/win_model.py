@@ -127,10 +127,12 @@ def train_and_score(t: Tables, out: str, holdout_from: datetime = HOLDOUT_FROM)
     finally:
         data.unpersist()
     model.write().save(f"{out}/model")
-    score(model, open_opportunities(t)).write.partitionBy(*TENANT).parquet(f"{out}/scores")
+    scored = score(model, open_opportunities(t))
+    scored.write.partitionBy(*TENANT).parquet(f"{out}/scores")
     spark = t.spark
     spark.createDataFrame([(float(auc), int(n), holdout_from.isoformat())],
                           "holdout_auc double, holdout_rows bigint, holdout_from string"
                           ).write.json(f"{out}/metrics")
-    scores = spark.read.parquet(f"{out}/scores").select(*TENANT, "call_ref_no", "win_probability")
+    scores = spark.read.schema(scored.schema).parquet(f"{out}/scores").select(
+        *TENANT, "call_ref_no", "win_probability")
     return WinModelRun(scores, auc, n, f"{out}/model")

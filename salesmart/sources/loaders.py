@@ -157,7 +157,8 @@ def load_all(t: Tables, out: str) -> CleanLoad:
     calls = load_call_register(t, out)
     assets = load_asset_base(t, out)
     dims = load_dimensions(t, out)
-    write_once(t.customer_master().dropDuplicates(), f"{out}/customer_master", TENANT)
+    for name in ("customer_master", "call_status_history"):
+        write_once(t.read(name).dropDuplicates(), f"{out}/{name}", TENANT)
     clean = Tables(t.spark, out, calls_distinct=True, assets_distinct=True,
                    paths={name: f"{out}/{name}" for name in SCHEMAS})
     return CleanLoad(clean, calls, assets, dims)

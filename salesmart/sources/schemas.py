@@ -30,6 +30,11 @@ CALL_REGISTER = _schema(
     ("created_on_date", TS), ("closed_on_date", TS),
 )
 
+CALL_STATUS_HISTORY = _schema(
+    ("call_ref_no", S), ("company_id", S), ("country_code", S), ("change_no", T.LongType()),
+    ("call_status", S), ("won_lost_indicator", S), ("changed_on_date", TS),
+)
+
 ASSET_MASTER = _schema(
     ("asset_id", S), ("company_id", S), ("country_code", S), ("equipment_id", S),
     ("customer_id", S), ("servicing_org_level_no", T.ByteType()),
@@ -80,6 +85,7 @@ DEALER_COMPANY_LOCATION_MAPPING = _schema(
 
 SCHEMAS: dict[str, T.StructType] = {
     "call_register": CALL_REGISTER,
+    "call_status_history": CALL_STATUS_HISTORY,
     "asset_master": ASSET_MASTER,
     "asset_service_contract": ASSET_SERVICE_CONTRACT,
     "customer_master": CUSTOMER_MASTER,

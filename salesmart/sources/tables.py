@@ -61,6 +61,9 @@ class Tables:
     def call_register(self) -> DataFrame:
         return self.read("call_register")
 
+    def call_status_history(self) -> DataFrame:
+        return self.read("call_status_history")
+
     def asset_master(self) -> DataFrame:
         return self.read("asset_master")
 

@@ -204,8 +204,7 @@ def test_open_projection_status_classes(spark, scratch):
                                 call(call_ref_no="q", call_status="QS", **base),
                                 call(call_ref_no="c", call_status="CO", **base),
                                 call(call_ref_no="n", call_status=None, **base)])
-    assert values(CR.projection_count_summary(t), "call_status") == {"O": 1, "I": 1, "QS": 1}
-    assert values(CR.projection_count_summary(t, status_classes=True), "call_status") == {
+    assert values(CR.projection_count_summary(t), "call_status") == {
         "Not Progressed": 2, "Quoted": 1}
 
 
