@@ -44,13 +44,15 @@ def attach_dealer_location(machines: DataFrame, dealer_location_mapping: DataFra
     return machines.join(bounded_broadcast(loc), on=TENANT + [dealer_col], how="left")
 
 
-def engineer_candidates(keys: DataFrame, mappings: DataFrame) -> DataFrame:
+def engineer_candidates(keys: DataFrame, mappings: DataFrame,
+                        most_specific: bool = True) -> DataFrame:
     """Service engineers for each distinct (tenant, dealer, category, type).
 
     A mapping matches when it is an engineer mapping of the same tenant and
     dealer whose category equals the key's or is 'ALL', and whose type
     equals the key's or is 'ALL', which matches a NULL too. The pick prefers
-    the most specific mapping, then the smallest employee id.
+    the most specific mapping (unless told otherwise), then the smallest
+    employee id.
     Output: the key columns, ``mapped_to_employee``, ``n_matches``.
     """
     m = (mappings.where(F.col("mapping_purpose_code") == F.lit(ENGINEER_MAPPING))
@@ -61,7 +63,7 @@ def engineer_candidates(keys: DataFrame, mappings: DataFrame) -> DataFrame:
     cat_ok = (F.col("_m_category") == F.col("equipment_category")) | (F.col("_m_category") == WILDCARD)
     type_ok = (F.col("_m_type") == F.col("equipment_type")) | (F.col("_m_type") == WILDCARD)
     specificity = ((F.col("_m_category") == WILDCARD).cast("int")
-                   + (F.col("_m_type") == WILDCARD).cast("int"))
+                   + (F.col("_m_type") == WILDCARD).cast("int")) if most_specific else F.lit(0)
     key_cols = TENANT + ["servicing_org_level_code", "equipment_category", "equipment_type"]
     return (joined.where(cat_ok & type_ok)
             .groupBy(*key_cols)
@@ -70,7 +72,8 @@ def engineer_candidates(keys: DataFrame, mappings: DataFrame) -> DataFrame:
                  F.countDistinct("employee_id").alias("n_matches")))
 
 
-def attach_engineer(machines: DataFrame, mappings: DataFrame) -> DataFrame:
+def attach_engineer(machines: DataFrame, mappings: DataFrame,
+                    most_specific: bool = True) -> DataFrame:
     """Adds ``mapped_to_employee`` and ``n_matches`` to machines that carry
     servicing_org_level_code, equipment_category and equipment_type.
 
@@ -79,7 +82,7 @@ def attach_engineer(machines: DataFrame, mappings: DataFrame) -> DataFrame:
     category or type keeps the engineer that an 'ALL' mapping gives it."""
     key_cols = TENANT + ["servicing_org_level_code", "equipment_category", "equipment_type"]
     keys = machines.select(*key_cols).dropDuplicates()
-    found = engineer_candidates(keys, mappings)
+    found = engineer_candidates(keys, mappings, most_specific)
     picked = found.select(*[F.col(c).alias(f"_{c}") for c in key_cols],
                           "mapped_to_employee", "n_matches")
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key_cols]

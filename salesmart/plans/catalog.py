@@ -21,6 +21,7 @@ from salesmart.plans import mart as MT
 from salesmart.plans import profiles as PR
 from salesmart.plans import request as RQ
 from salesmart.plans import scope as SC
+from salesmart.plans import scoped_mart as SM
 from salesmart.plans import status_history as SH
 from salesmart.plans import win_model as WM
 from salesmart.session import run_dir
@@ -441,6 +442,11 @@ def report_mart_build(spark: SparkSession, root: str) -> DataFrame:
     return MT.mart_values(measures)
 
 
+def scoped_report_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Every summary of every report for every employee scope, written as one mart."""
+    return SM.scoped_report_mart(_tables(spark, root), run_dir(spark, "scoped_report_mart"))
+
+
 def report_json_export(spark: SparkSession, root: str) -> DataFrame:
     """Every report's summaries and details as JSON lines per tenant."""
     return EX.export_all(_tables(spark, root), run_dir(spark, "report_json_export"))
