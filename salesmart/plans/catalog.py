@@ -452,6 +452,11 @@ def report_json_export(spark: SparkSession, root: str) -> DataFrame:
     return EX.export_all(_tables(spark, root), run_dir(spark, "report_json_export"))
 
 
+def report_spec_export(spark: SparkSession, root: str) -> DataFrame:
+    """Every report for the screens, details with the usual fields and titles."""
+    return EX.export_specified(_tables(spark, root), run_dir(spark, "report_spec_export"))
+
+
 def report_request(spark: SparkSession, root: str) -> DataFrame:
     """Leads by location as the first location-scoped user (by tenant and
     employee id) sees them."""

@@ -11,16 +11,19 @@ kind, mode and tenant, so each screen reads only its own slice.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.predicates import DEFAULT_AS_OF
-from salesmart.operators.summary import spec_summary
-from salesmart.plans.mart import PARALLEL_REPORTS, staged
+from salesmart.operators.summary import SHARE, spec_summary
+from salesmart.plans.ageing import MACHINE_AGEING
+from salesmart.plans.mart import MART_SUMMARIES, mart_values, report_measures, staged
 from salesmart.plans.request import REPORTS
+from salesmart.plans.shared_scans import call_measures
 from salesmart.sources.schemas import TENANT
 from salesmart.sources.tables import Tables
 
@@ -95,13 +98,77 @@ def export_report(t: Tables, report: str, out: str, as_of: datetime = DEFAULT_AS
                        F.col("value").alias("json"))
 
 
+def summary_lines(t: Tables, as_of: datetime) -> DataFrame:
+    """The summary rows of all reports as JSON lines (report, kind, mode, tenant, json).
+    The calls are read three times for all of them (see ``shared_scans``)."""
+    names = {spec.summary.name: name for name, spec in REPORTS.items()}
+    shares = [s.name for s in MART_SUMMARIES if s.measure == SHARE]
+    series = [s.name for s in MART_SUMMARIES if s.series is not None]
+    values = mart_values(call_measures(t, as_of).unionByName(report_measures(MACHINE_AGEING, t, as_of)))
+    report, value = F.col("report"), F.col("value")
+    count = F.when(report.isin(*shares), value.cast("string")).otherwise(
+        value.cast("long").cast("string"))
+    fields = [F.col("group_value").alias("summary_by"), F.col("summary_name")]
+    by_series = [F.col("series_name").alias("series_by"), F.col("series_name")]
+    json = F.when(report.isin(*series), F.to_json(F.struct(*fields, *by_series, count.alias("count")),
+                                                  JSON_OPTIONS)).otherwise(
+        F.to_json(F.struct(*fields, count.alias("count")), JSON_OPTIONS))
+    ids = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
+    return values.select(ids[report].alias("report"), F.lit("summary").alias("kind"),
+                         F.col("summary_by").alias("mode"), *TENANT, json.alias("json"))
+
+
 def export_all(t: Tables, out: str, as_of: datetime = DEFAULT_AS_OF,
                titles: dict[str, str] | None = None) -> DataFrame:
     """Write every report under ``out``, each in its own partition, and return the
     lines of all. Calls and machines are stored once as distinct rows first, under
     ``out/_staged``, which readers of the export ignore."""
     t = staged(t, f"{out}/_staged")
-    with ThreadPoolExecutor(max_workers=PARALLEL_REPORTS) as pool:
-        list(pool.map(lambda report: write_report(t, report, out, as_of, titles), REPORTS))
+    lines = summary_lines(t, as_of)
+    for name, report in REPORTS.items():
+        detail = detail_json(report.detail(t, as_of), titles)
+        lines = lines.unionByName(detail.select(
+            F.lit(name).alias("report"), F.lit("detail").alias("kind"), F.lit("detail").alias("mode"),
+            *TENANT, "json"))
+    lines.write.mode("append").partitionBy("report", "kind", "mode", *TENANT).text(out)
     return _read_lines(t, out, "report").select("report", "kind", "mode", *TENANT,
-                                         F.col("value").alias("json"))
+                                                F.col("value").alias("json"))
+
+
+# Fields that a report specification can ask for.
+DETAIL_FIELDS = (
+    "call_ref_no", "asset_id", "asset_status", "summary_name", "equipment_id", "equipment_category",
+    "equipment_type", "call_status", "charge_type", "charge_amount", "projection_type", "lead_source",
+    "ageing_period", "org_lvl_code", "comp_loc", "mapped_to_employee", "customer_name",
+    "contact_person_1_mobile_no")
+
+# The fields that screens show unless a specification names others, with their titles.
+SHOWN_FIELDS = [("call_ref_no", "Call #"), ("asset_id", "Machine #"), ("equipment_id", "Model Id"),
+                ("org_lvl_code", "Dealer Code"), ("comp_loc", "Company Location")]
+
+
+def specified_lines(detail: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFrame:
+    """company_id, country_code and ``line``: a JSON object with the listed fields that
+    ``detail`` has, in the order of the list, under their titles. Values are text."""
+    shown = [F.col(name).cast("string").alias(title) for name, title in fields if name in detail.columns]
+    line = F.to_json(F.struct(*shown), JSON_OPTIONS) if shown else F.lit("{}")
+    return detail.select(*TENANT, line.alias("line"))
+
+
+def export_specified(t: Tables, out: str, fields: Sequence[tuple[str, str]] = tuple(SHOWN_FIELDS),
+                     as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Write all reports for the screens: the summaries under ``out/summary`` and under
+    ``out/detail`` every detail row with the ``fields`` (name and title) of a report
+    specification, in files for each report and tenant. Returns the detail lines:
+    tenant, report (the name of the detail) and line."""
+    unknown = [name for name, _ in fields if name not in DETAIL_FIELDS]
+    if unknown or len({title for _, title in fields}) < len(fields):
+        raise ValueError(f"unknown fields {unknown} or repeated titles in {list(fields)}")
+    t = staged(t, f"{out}/_staged")
+    summary_lines(t, as_of).write.partitionBy("report", "kind", "mode", *TENANT).text(f"{out}/summary")
+    details = [specified_lines(report.detail(t, as_of), fields).withColumn(
+        "report", F.lit(report.detail.__name__)) for report in REPORTS.values()]
+    reduce(DataFrame.unionByName, details).write.partitionBy("report", *TENANT).text(f"{out}/detail")
+    schema = ", ".join(f"{name} string" for name in ("value", "report", *TENANT))
+    return t.spark.read.schema(schema).text(f"{out}/detail").select(
+        *TENANT, "report", F.col("value").alias("line"))
