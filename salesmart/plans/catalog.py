@@ -27,6 +27,7 @@ from salesmart.plans import win_model as WM
 from salesmart.session import run_dir
 from salesmart.sources import loaders as LD
 from salesmart.streaming import calls as ST
+from salesmart.streaming import status_changes as CH
 from salesmart.sources.tables import Tables
 
 
@@ -422,6 +423,13 @@ def revenue_stream_by_location(spark: SparkSession, root: str) -> DataFrame:
                           ["company_id", "country_code", "company_location_code", "month"])
 
 
+def call_status_stream_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The call table with each call's present status, merged from the stream of changes."""
+    work = run_dir(spark, "call_status_stream_merge")
+    CH.follow_changes(CH.read_changes(spark, root), f"{work}/changes", f"{work}/checkpoint").wait()
+    return CH.merge_changes(_tables(spark, root), CH.present_changes(spark, f"{work}/changes"), f"{work}/out")
+
+
 # ---- models
 
 def opportunity_win_model(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesmart.functions.amounts import row_count
 from salesmart.functions.fingerprint import row_fingerprint
@@ -83,10 +83,10 @@ class StreamRun:
             q.stop()
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=interval or "1 minute")
+def start(writer: DataStreamWriter, available_now: bool, interval: str | None) -> StreamingQuery:
+    """Start a stream over the files present, or one that looks for new ones at an interval."""
+    when = {"availableNow": True} if available_now else {"processingTime": interval or "1 minute"}
+    return writer.trigger(**when).start()
 
 
 def load_call_stream(calls: DataFrame, out: str, checkpoint: str, *,
@@ -95,14 +95,14 @@ def load_call_stream(calls: DataFrame, out: str, checkpoint: str, *,
     bad = bad_call_rows()
     clean = distinct_stream(calls.where(~bad))
     quarantine = distinct_stream(calls.where(bad))
-    q1 = _trigger(clean.writeStream.format("parquet").outputMode("append")
+    q1 = start(clean.writeStream.format("parquet").outputMode("append")
                   .partitionBy(*TENANT).option("path", f"{out}/call_register")
                   .option("checkpointLocation", f"{checkpoint}/call_register"),
-                  available_now, interval).start()
-    q2 = _trigger(quarantine.writeStream.format("parquet").outputMode("append")
+                  available_now, interval)
+    q2 = start(quarantine.writeStream.format("parquet").outputMode("append")
                   .option("path", f"{out}/call_register_quarantine")
                   .option("checkpointLocation", f"{checkpoint}/call_register_quarantine"),
-                  available_now, interval).start()
+                  available_now, interval)
     return StreamRun([q1, q2])
 
 
@@ -127,14 +127,21 @@ def maintain(agg: DataFrame, out: str, checkpoint: str, *, available_now: bool =
     groups of every micro-batch (with its batch id) under ``out``."""
     writer = (agg.writeStream.outputMode("update").foreachBatch(_upsert_writer(out))
               .option("checkpointLocation", checkpoint))
-    return StreamRun([_trigger(writer, available_now, interval).start()])
+    return StreamRun([start(writer, available_now, interval)])
 
 
-def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+def read_latest(spark: SparkSession, out: str, keys: list[str],
+                snapshot: str | None = None) -> DataFrame:
     """Current value of every group: its row from the latest micro-batch.
     A micro-batch replayed after a restart writes identical rows, which
-    count once."""
-    rows = spark.read.parquet(out).dropDuplicates()
+    count once. With a ``snapshot`` written by ``compact`` only the batches
+    after it are read."""
+    rows = spark.read.parquet(out)
+    if snapshot:
+        compacted = spark.read.parquet(snapshot)
+        last = compacted.agg(F.max(BATCH)).first()[0]
+        rows = compacted.unionByName(rows.where(F.col(BATCH) > F.lit(last)))
+    rows = rows.dropDuplicates()
     latest = rows.groupBy(*keys).agg(F.max(BATCH).alias("_latest")).select(
         *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_latest")
     cond = ([F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
@@ -146,8 +153,8 @@ def compact(spark: SparkSession, out: str, keys: list[str], compacted: str) -> D
     """Write the current value of every group (``read_latest``) as a single
     snapshot at ``compacted``, tagged with the latest batch id, so readers
     of a long-running stream need not scan every micro-batch's updates.
-    Later micro-batches keep appending to ``out``; a reader combines the
-    snapshot with the batches written after it."""
+    Later micro-batches keep appending to ``out``; ``read_latest`` combines
+    the snapshot with them."""
     rows = spark.read.parquet(out)
     last = rows.agg(F.max(BATCH)).first()[0]
     snapshot = read_latest(spark, out, keys).withColumn(BATCH, F.lit(last).cast("bigint"))
