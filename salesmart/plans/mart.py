@@ -1,7 +1,7 @@
 """The report mart: every summary of every report, for all tenants.
 
-Each summary report is one aggregation over one scan (all of its modes
-at once). The mart stores additive measures per
+All call reports are aggregated together over three scans of the calls, and the
+machine report over one of the machines. The mart stores additive measures per
 (report, tenant, mode, group value, series): the row count ``n`` and the
 exact amount sum ``amount``. Report values are derived on read: counts,
 thousands truncated toward zero, or percent shares within a mode value.
@@ -30,8 +30,9 @@ from salesmart.operators.summary import (
 )
 from salesmart.plans import ageing as AG
 from salesmart.plans import call_reports as CR
+from salesmart.plans.shared_scans import SPECS, call_measures
 from salesmart.session import shared_dir
-from salesmart.sources.loaders import write_once
+from salesmart.sources.loaders import is_complete, write_once
 from salesmart.sources.schemas import TENANT
 from salesmart.sources.tables import Tables
 
@@ -67,17 +68,23 @@ def build_mart(t: Tables, out: str, as_of: datetime = DEFAULT_AS_OF,
     already complete there) and return the mart's measures. Raw tables are
     first staged as distinct rows under ``out/_staged`` (ignored by readers
     of the mart)."""
-    t = staged(t, f"{out}/_staged")
+    specs = [spec for spec in reports or MART_SUMMARIES
+             if not is_complete(t.spark, f"{out}/report={spec.name}")]
+    if specs:
+        t = staged(t, f"{out}/_staged")
+    # Several call reports share three scans of the calls; their measures are stored
+    # together, and each report is then committed from there.
+    together = {spec.name for spec in specs} & set(SPECS)
+    shared = write_once(call_measures(t, as_of), f"{out}/_measures") if len(together) > 1 else None
 
     def write(spec: SummarySpec) -> None:
-        measures = report_measures(spec, t, as_of).drop("report")
-        write_once(measures, f"{out}/report={spec.name}", TENANT)
-
-    # The reports are independent jobs; submitting them from a few threads
-    # lets their tasks share the cluster instead of running one by one.
-    # Each report still commits on its own, so a stopped build resumes.
-    specs = reports or MART_SUMMARIES
-    with ThreadPoolExecutor(max_workers=min(len(specs), PARALLEL_REPORTS)) as pool:
+        measures = (shared.where(F.col("report") == spec.name) if shared is not None
+                    and spec.name in together else report_measures(spec, t, as_of))
+        write_once(measures.select(*GROUP[1:], "n", "amount"), f"{out}/report={spec.name}", TENANT)
+
+    # Submitted from a few threads, the remaining small jobs share the cluster instead
+    # of running one by one. A stopped build resumes with the reports still missing.
+    with ThreadPoolExecutor(max_workers=PARALLEL_REPORTS) as pool:
         list(pool.map(write, specs))
     return read_mart(t.spark, out)
 
@@ -151,11 +158,7 @@ def refresh_mart(t: Tables, arrived: DataFrame, mart_in: str, out: str,
         published = published.where(F.col("report") != AG.MACHINE_AGEING.name).unionByName(
             report_measures(AG.MACHINE_AGEING, t, as_of))
     delta_tables = t.with_frame("call_register", delta_rows, distinct=True)
-    delta = None
-    for spec in CR.CALL_SUMMARIES:
-        m = report_measures(spec, delta_tables, as_of)
-        delta = m if delta is None else delta.unionByName(m)
-    merged = (published.unionByName(delta)
+    merged = (published.unionByName(call_measures(delta_tables, as_of))
               .groupBy(*GROUP).agg(F.sum("n").alias("n"),
                                    F.sum("amount").cast("decimal(38,4)").alias("amount")))
     # One job writes every report's partitions, so the delta is aggregated once.

@@ -24,11 +24,11 @@ from salesmart.functions.predicates import DEFAULT_AS_OF, REPORTABLE_LINK
 from salesmart.operators.equipment import match_equipment, scoped_equipment
 from salesmart.operators.joins import bounded_broadcast
 from salesmart.operators.lookups import attach_dealer_location, attach_engineer
-from salesmart.operators.summary import SummarySpec, measure_value, summary_name
+from salesmart.operators.summary import SummarySpec, measure_value
 from salesmart.plans import ageing as AG
 from salesmart.plans import scope as SC
 from salesmart.plans.shared_scans import (
-    AMOUNT, SPECS, any_matched_rows, by_report, expand_all_modes, inner_matched_rows,
+    AMOUNT, SPECS, any_matched_rows, by_report, expand_all_modes, group_name, inner_matched_rows,
     left_matched_rows, report_rows,
 )
 from salesmart.sources.loaders import write_once
@@ -157,8 +157,7 @@ def scoped_report_mart(t: Tables, out: str, as_of: datetime = DEFAULT_AS_OF) ->
     the dealer, location or level that their role is limited to sees nothing."""
     sums = scope_sums(t, as_of).unionByName(product_scope_sums(t, as_of))
     share_of = [*TENANT, *SCOPE, "report", "summary_by", "group_value"]
-    name = by_report(lambda spec: summary_name(spec.modes(as_of)), ALL_SPECS)
     value = by_report(lambda spec: measure_value(spec.measure, share_of).cast("double"), ALL_SPECS)
-    mart = sums.select(*TENANT, *SCOPE, "report", "summary_by", "group_value", name.alias("summary_name"),
+    mart = sums.select(*TENANT, *SCOPE, "report", "summary_by", "group_value", group_name(ALL_SPECS, as_of).alias("summary_name"),
                        F.col("series_value").alias("series"), value.alias("value"))
     return write_once(mart, out, [*TENANT, "scope_kind"]).select(*mart.columns)

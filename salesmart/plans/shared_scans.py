@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.predicates import LOST, WON
 from salesmart.operators.legs import amount_legs
-from salesmart.operators.summary import SummarySpec, summary_name
+from salesmart.operators.summary import Mode, SummarySpec
 from salesmart.plans import call_base as B
 from salesmart.plans import call_reports as CR
 from salesmart.sources.schemas import TENANT
@@ -109,20 +109,42 @@ def by_report(value: Callable[[SummarySpec], Column], specs: Iterable[SummarySpe
     return F.coalesce(*[F.when(F.col("report") == spec.name, value(spec)) for spec in specs])
 
 
+def modes_alike(specs: Iterable[SummarySpec], as_of: datetime) -> list[tuple[Mode, list[str]]]:
+    """The different summary modes of ``specs``, each with the reports that have it.
+    Most modes are the same in all reports, which keeps the plan small."""
+    found: dict[str, tuple[Mode, list[str]]] = {}
+    for spec in specs:
+        for mode in spec.modes(as_of):
+            label = mode.label(F.col("group_value")) if mode.label else None
+            same = f"{mode.name} {mode.key} {mode.where} {label}"
+            found.setdefault(same, (mode, []))[1].append(spec.name)
+    return list(found.values())
+
+
 def expand_all_modes(rows: DataFrame, as_of: datetime, specs: Iterable[SummarySpec],
                      keep: Sequence[str] = ()) -> DataFrame:
     """Each report row once for every summary mode of its report that it takes part
     in: tenant, ``keep``, report, summary_by, group_value, series_value and amount."""
-    def modes(spec: SummarySpec) -> Column:
-        return F.array(*[F.struct(
-            F.lit(mode.name).alias("summary_by"), mode.key.cast("string").alias("group_value"),
-            (mode.where if mode.where is not None else F.lit(True)).alias("_in"))
-            for mode in spec.modes(as_of)])
-
-    kept = F.filter(by_report(modes, specs), lambda mode: mode["_in"])
+    modes = []
+    for mode, reports in modes_alike(specs, as_of):
+        inside = F.col("report").isin(*reports)
+        modes.append(F.struct(F.lit(mode.name).alias("summary_by"),
+                              mode.key.cast("string").alias("group_value"),
+                              (inside if mode.where is None else inside & mode.where).alias("_in")))
+    kept = F.filter(F.array(*modes), lambda mode: mode["_in"])
     return rows.select(*TENANT, *keep, "report", "series_value", "amount", F.inline(kept)).drop("_in")
 
 
+def group_name(specs: Iterable[SummarySpec], as_of: datetime) -> Column:
+    """Display name of a group value, by report and mode; the value itself by default."""
+    value, name = F.col("group_value"), F
+    for mode, reports in modes_alike(specs, as_of):
+        if mode.label:
+            name = name.when((F.col("summary_by") == mode.name) & F.col("report").isin(*reports),
+                             mode.label(value))
+    return value if name is F else name.otherwise(value)
+
+
 def call_measures(t: Tables, as_of: datetime) -> DataFrame:
     """The additive measures of all 15 call reports: report, tenant, summary_by,
     group_value, summary_name, series_value, row count ``n`` and exact ``amount``."""
@@ -131,5 +153,5 @@ def call_measures(t: Tables, as_of: datetime) -> DataFrame:
             .groupBy("report", *TENANT, "summary_by", "group_value", "series_value")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").cast(AMOUNT).alias("amount")))
     return sums.select("report", *TENANT, "summary_by", "group_value",
-                       by_report(lambda spec: summary_name(spec.modes(as_of)), specs).alias("summary_name"),
+                       group_name(specs, as_of).alias("summary_name"),
                        "series_value", "n", "amount")

@@ -32,7 +32,7 @@ def _blank(col: str) -> Column:
     return F.col(col).isNull() | (F.trim(F.col(col)) == "")
 
 
-def _is_complete(spark: SparkSession, path: str) -> bool:
+def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table whose write job committed."""
     try:
         spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
@@ -57,7 +57,7 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     written there anew. Data files without a committed write are not touched: the
     call fails, and the caller decides about them."""
     spark = df.sparkSession
-    if not _is_complete(spark, path):
+    if not is_complete(spark, path):
         if _has_rows(spark, path):
             raise FileExistsError(f"{path} holds data of a write that did not finish")
         writer = df.write.mode("append")
