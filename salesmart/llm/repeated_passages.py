@@ -3,11 +3,15 @@
 A gear rolling hash over the last 16 bytes gives each gap between words a
 value. Where text has no white space, as in Chinese or Thai, short groups of
 characters stand for words. The text is cut where a gap's value is the least
-among its neighbours, so the cuts depend on the words around them only: what is inserted elsewhere
-doesn't shift them, and a shared passage has the same chunks wherever it
-stands. Chunks are compared by digest. A run of chunks that an earlier
-document has too is a repeated passage; it stays in the first document and is
-cut out of the others.
+among its neighbours, so the cuts depend on the words around them only: what is
+inserted elsewhere doesn't shift them, and a shared passage has the same chunks
+wherever it stands.
+
+Short phrases recur in ordinary text, so single chunks say little. Runs of chunks
+are compared, by digest: from each chunk on, and back from each chunk, the shortest
+run that has enough words. Together these runs cover a shared passage to its last
+whole chunk. A run that an earlier document has too stays there and is cut out of
+the others.
 """
 
 from __future__ import annotations
@@ -25,9 +29,8 @@ from salesmart.llm.arrays import blocks, mixed, text_bytes
 #: Gaps on either side that a cut is compared with; chunks have 7 words on average.
 REACH = 3
 
-#: Words in a run of repeated chunks from which it is cut out. The chunks at both
-#: ends of a passage hold words from outside, so that a passage of over 50 words
-#: has a run of this length.
+#: Words of a run of chunks. The chunks at both ends of a passage hold words from
+#: outside, so that a passage of over 50 words has whole chunks of this many words.
 LEAST_WORDS = 20
 
 #: Bytes without white space from which on text is divided between characters, into
@@ -38,6 +41,7 @@ _GEAR = mixed(np.arange(256, dtype=np.uint64) + np.uint64(77))
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _ODD = np.uint64(0xD6E8FEB86659FD93)
+_INVERSE = np.uint64(pow(int(_ODD), -1, 2 ** 64))
 
 
 def rolling_hash(data: np.ndarray) -> np.ndarray:
@@ -90,32 +94,50 @@ def _each(column: pa.Array) -> Iterator[np.ndarray]:
         yield data[a:b]
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, chunk`` (its number in the text) and ``digest`` for all chunks."""
+def runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of one text: first chunk, the one after the last, and digest."""
+    words = word_starts(data) if len(data) else np.zeros(0, np.int64)
+    if len(words) + 1 < LEAST_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    starts = chunk_starts(data, words)
+    before = np.append(np.searchsorted(words, starts), len(words)) + 1  # words before each edge
+    before[0] = 0
+    onward = np.searchsorted(before, before + LEAST_WORDS)
+    back = np.searchsorted(before, before - LEAST_WORDS, side="right") - 1
+    edges = np.arange(len(before))
+    found = np.unique(np.concatenate((np.stack((edges, onward), 1)[onward < len(before)],
+                                      np.stack((back, edges), 1)[back >= 0])), axis=0)
+    first, end = found.T
+    powers = np.cumprod(np.full(len(starts), _ODD))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(digests(data, starts) * powers)))
+    shifts = np.cumprod(np.full(len(starts), _INVERSE))
+    return first, end, mixed((sums[end] - sums[first]) * shifts[first])
+
+
+def all_runs(docs: DataFrame) -> DataFrame:
+    """``doc_id, first, end`` (chunk numbers in the text) and ``digest`` for all runs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches, "text"):
-            found = [digests(data, chunk_starts(data, word_starts(data))) if len(data) else
-                     np.zeros(0, np.uint64) for data in _each(part.column(1))]
-            sizes = np.array([len(x) for x in found])
+            found = [runs(data) for data in _each(part.column(1))]
+            sizes = [len(first) for first, _, _ in found]
+            first, end, digest = map(np.concatenate, zip(*found))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array(np.repeat(np.arange(len(found)), sizes))),
-                 pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])),
-                 pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "chunk", "digest"])
+                 pa.array(first, pa.int32()), pa.array(end, pa.int32()), pa.array(digest.view(np.int64))],
+                ["doc_id", "first", "end", "digest"])
 
-    return docs.mapInArrow(run, "doc_id long, chunk int, digest long")
+    return docs.mapInArrow(run, "doc_id long, first int, end int, digest long")
 
 
-def repeated_runs(data: np.ndarray, repeated: np.ndarray) -> list[tuple[int, int]]:
-    """Byte spans of the runs of ``repeated`` chunks that are long enough."""
-    words = word_starts(data)
-    edges = np.append(chunk_starts(data, words), len(data))
-    flags = np.zeros(len(edges) + 1, np.int8)
-    flags[1 + repeated] = 1
-    turns = np.diff(flags)
-    spans = zip(edges[np.flatnonzero(turns == 1)].tolist(), edges[np.flatnonzero(turns == -1)].tolist())
-    return [(a, b) for a, b in spans
-            if np.searchsorted(words, b) - np.searchsorted(words, max(a, 1)) + (a == 0) >= LEAST_WORDS]
+def covered(data: np.ndarray, repeated: list[dict[str, int]]) -> list[tuple[int, int]]:
+    """Byte spans that ``repeated`` runs cover."""
+    edges = np.append(chunk_starts(data, word_starts(data)), len(data))
+    depth = np.zeros(len(edges), np.int64)
+    np.add.at(depth, [run["first"] for run in repeated], 1)
+    np.add.at(depth, [run["end"] for run in repeated], -1)
+    turns = np.diff((depth.cumsum() > 0).astype(np.int8), prepend=0)
+    return list(zip(edges[turns == 1].tolist(), edges[turns == -1].tolist()))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -124,27 +146,29 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     (characters) and spans, where they stood in the original text (start and end in
     characters).
 
-    A passage counts from about 50 words on, or 150 characters without white space.
-    Repetition inside one document is left alone. A null text stays null, an empty one empty, and a row without a
-    doc_id as it is. Columns with the new names are replaced.
+    A passage counts from about 50 words on, or 150 characters without white space;
+    shorter ones go where at least 20 words fill whole chunks. One earlier document has
+    to hold all of these words in a row. Repetition inside one document is left alone. A
+    null text stays null, an empty one empty, and a row without a doc_id as it is.
+    Columns with the new names are replaced.
     """
     docs = docs.drop("n_removed", "spans")
     own = F.col("doc_id").cast("long")
-    pieces = chunks(docs.where("doc_id is not null and text is not null")
-                    .select(own.alias("doc_id"), "text"))
-    shared = (pieces.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").select("digest", "first"))
-    later = (pieces.join(shared, "digest").where("doc_id > first")
+    found = all_runs(docs.where("doc_id is not null and text is not null")
+                     .select(own.alias("doc_id"), "text"))
+    shared = (found.groupBy("digest").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+              .where("earliest < latest").select("digest", "earliest"))
+    later = (found.join(shared, "digest").where("doc_id > earliest")
              .groupBy(F.col("doc_id").alias("repeated in"))
-             .agg(F.collect_set("chunk").alias("repeated chunks")))
+             .agg(F.collect_set(F.struct("first", "end")).alias("repeated runs")))
     place = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches, "text"):
             texts, removed, places = [], [], []
-            for text, data, numbers in zip(part.column(place), _each(part.column(place)),
-                                           part.columns[-1].to_pylist()):
-                cut = repeated_runs(data, np.array(numbers)) if numbers else []
+            for text, data, repeated in zip(part.column(place), _each(part.column(place)),
+                                            part.columns[-1].to_pylist()):
+                cut = covered(data, repeated) if repeated else []
                 letters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80))) if cut else []
                 edges = [0, *(x for span in cut for x in span), len(data)]
                 texts.append(b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2]))

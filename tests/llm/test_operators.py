@@ -213,6 +213,40 @@ def test_shared_passages_go_and_the_rest_stays(spark):
     assert own[2][:300] in got[1].text and own[3][-300:] in got[1].text
 
 
+def test_phrases_from_many_documents_are_no_passage(spark):
+    words = [f"x{k}" for k in range(900)]
+    phrases = [words[15 * k:15 * k + 15] for k in range(60)]  # together the whole text
+    long = prose(90, 51, 10 ** 6)
+    texts = [" ".join(prose(100 + k, 20) + phrase + prose(200 + k, 20)) for k, phrase in enumerate(phrases)]
+    texts += [" ".join(long), " ".join(words + long + prose(91, 30, 10 ** 6)), None, ""]
+    got = repeated_passages.without_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got[:61]] == texts[:61] and [r.text for r in got[62:]] == [None, ""]
+    assert got[61].text.startswith(" ".join(words)) and got[61].n_removed >= len(" ".join(long)) / 3
+
+
+def test_cut_passages_stand_in_one_earlier_document(spark):
+    draw, texts = random.Random(12), []
+    pool = [prose(300 + k, 80, 10 ** 6) for k in range(6)]
+    for k in range(40):
+        text = prose(400 + k, draw.randrange(5, 60), 10 ** 6)
+        for passage in draw.sample(pool, 2):
+            a = draw.randrange(60)
+            text += passage[a:a + draw.randrange(8, 80)] + prose(500 + k, draw.randrange(9), 10 ** 6)
+        texts.append(" ".join(text))
+    for row in repeated_passages.without_repeats(documents(spark, texts)).collect():
+        own, spans = texts[row.doc_id].split(), []
+        for span in row.spans:
+            a = len(texts[row.doc_id][:span["start"]].split())
+            spans.append((a, a + len(texts[row.doc_id][span["start"]:span["end"]].split())))
+        earlier = [f" {text} " for text in texts[:row.doc_id]]
+        hit = {k for a in range(len(own) - 19) if any(f" {' '.join(own[a:a + 20])} " in t for t in earlier)
+               for k in range(a, a + 20)}
+        assert {k for a, b in spans for k in range(a, b)} <= hit
+        for a in range(len(own) - 50):
+            if any(f" {' '.join(own[a:a + 51])} " in t for t in earlier):
+                assert any(b < a + 51 and a < e for b, e in spans)
+
+
 def test_shared_passages_without_white_space_go(spark):
     draw = random.Random(9)
 
