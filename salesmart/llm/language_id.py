@@ -11,7 +11,6 @@ words of labelled texts.
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -19,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from salesmart.llm.fitting import first_of_each, fitted
 from salesmart.llm.words import WordValues
 
 #: Runs of letters; a longer run counts in parts of this length.
-LETTERS = re.compile(r"[^\W\d_]{1,64}")
+LETTERS = regex.compile(r"\p{L}{1,64}")
 
 UNKNOWN = "und"
 

@@ -10,6 +10,7 @@ lengths that are powers of two, which need no padding either.
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Iterator
 from unicodedata import category, normalize
@@ -38,6 +39,10 @@ REMEMBERED = 600_000
 #: Bytes of text in a shard.
 SHARD_BYTES = 4_000_000
 
+#: A token is kept in a dense row if more than one in this many of a shard's documents
+#: has it. Such rows take at most 64 times the room of their entries.
+DENSE = 16
+
 #: BM25 constants.
 K1, B = 1.2, 0.75
 
@@ -78,8 +83,8 @@ class WordIds(dict):
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
             found = np.array(ids, "<u4").tobytes()
         else:
-            word_parts = PART.findall(normalize("NFC", word).replace("Σ", "σ").lower())
-            found = b"".join(map(self.parts.__getitem__, word_parts))
+            letters = word if word.isascii() else normalize("NFC", word).replace("Σ", "σ")
+            found = b"".join(map(self.parts.__getitem__, PART.findall(letters.lower())))
         self[word] = found
         return found
 
@@ -106,8 +111,14 @@ class Neighbours:
         rare = np.log(1 + (total - spread + 0.5) / (spread + 0.5))
         length = K1 * (1 - B + B * sizes / max(1.0, sizes.mean()))
         self.weights = rare[term] * often * (K1 + 1) / (often + length[self.docs])
-        # The query tokens of each document, all that another one has too.
-        shared = np.flatnonzero(spread[term] > 1)
+        # Tokens that many documents have are added up by a matrix product.
+        often_met = spread > total / DENSE
+        row = np.cumsum(often_met) - 1
+        held = often_met[term]
+        self.dense = np.zeros((int(often_met.sum()), total), np.float32)
+        self.dense[row[term[held]], self.docs[held]] = self.weights[held]
+        # The other query tokens of each document, all that another one has too.
+        shared = np.flatnonzero((spread[term] > 1) & ~held)
         order = shared[np.argsort(self.docs[shared], kind="stable")]
         first = np.searchsorted(self.docs[order], np.arange(1, total))
         self.queries = np.split(term[order], first)
@@ -116,10 +127,10 @@ class Neighbours:
         """Unused documents that share a token with ``doc``, best first."""
         terms = self.queries[doc]
         lists = [slice(a, b) for a, b in zip(self.starts[terms].tolist(), self.starts[terms + 1].tolist())]
-        if not lists:
-            return np.zeros(0, np.int64)
-        score = np.bincount(np.concatenate([self.docs[s] for s in lists]),
-                            np.concatenate([self.weights[s] for s in lists]), len(unused))
+        score = (self.dense[:, doc] > 0).astype(np.float32) @ self.dense
+        if lists:
+            score = score + np.bincount(np.concatenate([self.docs[s] for s in lists]),
+                                        np.concatenate([self.weights[s] for s in lists]), len(unused))
         found = np.flatnonzero(unused & (score > 0))
         return found[np.argsort(-score[found], kind="stable")]
 
@@ -203,6 +214,7 @@ def sequences(docs: DataFrame, folder: str | None = None) -> DataFrame:
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.disable()  # nothing here forms cycles, and searching all remembered words for them is slow
         encode, sequence = WordIds(path).of, TaskContext.get().partitionId() << 36
         for part in blocks(batches, "text", SHARD_BYTES):
             ids = [encode(text.as_py() or "") + end for text in part.column(1)]
@@ -215,6 +227,7 @@ def sequences(docs: DataFrame, folder: str | None = None) -> DataFrame:
                  pa.array(lengths[doc]), pa.array(sequence + number), pa.array(offset)],
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
             sequence += int(number.max()) + 1
+        gc.enable()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
