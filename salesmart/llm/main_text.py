@@ -2,8 +2,9 @@
 
 Every element and every run of text is a node that is part of the page's frame,
 of its main text, or of something else (menus, notices, adverts, comments). A node
-has a potential for each state from its class and id names; a potential for each
-pair of states, by its tag, joins it to its parent.
+has a potential for each state from its class and id names, or, where these say
+nothing, from how much text it holds and how much of that is links; a potential for
+each pair of states, by its tag, joins it to its parent.
 Sum-product messages go from the leaves up and from the root down, and give the
 exact probability of each state for each node. The potentials are counted on
 labelled pages.
@@ -60,7 +61,7 @@ HOLDS_PARAGRAPHS = frozenset("td th table button object body".split())
 
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.I | re.S)
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?/][^>]*+>", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 STATE = re.compile(r'state="(\w+)"')
 
@@ -81,6 +82,22 @@ class Nodes:
         self.keys.append(key)
         return len(self.parents) - 1
 
+    def sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Characters of text below each node, and those of them in links."""
+        everything = np.zeros(len(self.parents), np.int64)
+        for node, _, run in self.texts:
+            if node >= 0:
+                everything[node] = len(run)
+        linked = np.array([key[0] == "a" for key in self.keys])
+        links = np.zeros_like(everything)
+        for node in range(len(self.parents) - 1, -1, -1):
+            if linked[node]:
+                links[node] = everything[node]
+            if self.parents[node] >= 0:
+                everything[self.parents[node]] += everything[node]
+                links[self.parents[node]] += links[node]
+        return everything, links
+
     def read(self, page: str) -> int:
         """Add a page and return the number of its first node."""
         root = self._add(-1, ("#page", ""))
@@ -134,13 +151,15 @@ class Nodes:
         return root
 
 
-def features(key: tuple[str, str]) -> list[str]:
-    """What the potential of a node depends on."""
-    tag, rest = key
-    if tag == "#text":
-        return []  # texts of any length follow their element
-    names = " ".join("".join(found) for found in NAMES.findall(rest)).lower()
-    return sorted(set(re.findall("[a-z]+", names))) or ["unnamed"]
+def names_of(key: tuple[str, str]) -> list[str]:
+    """The words of an element's class, id and role."""
+    names = " ".join("".join(found) for found in NAMES.findall(key[1])).lower()
+    return sorted(set(re.findall("[a-z]+", names)))
+
+
+def shape(tag: str, size: int, links: int) -> str:
+    """What the text of an element without telling names looks like."""
+    return f"<{tag}> {size.bit_length() // 2} {4 * links // max(1, size)}"
 
 
 @dataclass
@@ -155,8 +174,11 @@ class PageModel:
         """Probability of each state for each node."""
         known: dict[tuple[str, str], int] = {}
         rows = np.array([known.setdefault(k, len(known)) for k in nodes.keys])
-        own = np.array([sum((self.features[f] for f in features(k) if f in self.features), np.zeros(3))
+        own = np.array([sum((self.features[f] for f in names_of(k) if f in self.features), np.zeros(3))
                         for k in known])[rows]
+        silent = np.flatnonzero(~own.any(1))
+        for node, size, links in zip(silent.tolist(), *(n[silent].tolist() for n in nodes.sizes())):
+            own[node] = self.features.get(shape(nodes.keys[node][0], size, links), 0)
         pairs = np.array([self.pairs.get(tag, self.pairs[""]) for tag, _ in known])[rows]
         parents, depths = np.array(nodes.parents), np.array(nodes.depths)
         order = np.argsort(depths, kind="stable")
@@ -184,7 +206,7 @@ def fit(pages: list[str] | None = None) -> PageModel:
     seen: dict[str, np.ndarray] = {}
     pairs: dict[str, np.ndarray] = {}
     total = np.zeros(3)
-    for parent, key in zip(nodes.parents, nodes.keys):
+    for parent, key, size, links in zip(nodes.parents, nodes.keys, *(n.tolist() for n in nodes.sizes())):
         named = STATE.search(key[1])
         state = STATES.index(named[1]) if named else states[parent] if parent >= 0 else FRAME
         states.append(state)
@@ -192,7 +214,7 @@ def fit(pages: list[str] | None = None) -> PageModel:
         if parent >= 0:
             for tag in (key[0], ""):
                 pairs.setdefault(tag, UNSEEN.copy())[states[parent], state] += 1
-        for feature in features(key):
+        for feature in names_of(key) or ([] if key[0][0] == "#" else [shape(key[0], size, links)]):
             seen.setdefault(feature, np.full(3, 0.5))[state] += 1
     return PageModel({f: np.log(n / (total + 1)) for f, n in seen.items()},
                      {tag: np.log(n / n.sum(1, keepdims=True)) for tag, n in pairs.items()})

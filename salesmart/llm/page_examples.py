@@ -8,6 +8,7 @@ around and inside it. ``state`` attributes carry the labels.
 from __future__ import annotations
 
 import random
+import re
 
 #: Elements and class names that hold the main text.
 TEXT_PARTS = (
@@ -30,6 +31,7 @@ OTHER_PARTS = (
     "div comment", "ol comments", "ul comment list", "article comment", "div replies", "div reply",
     "div disqus", "div respond", "div share", "div sharing", "div social", "div related",
     "section related", "div recommended", "div toolbar", "menu", "button", "select", "fieldset",
+    "noscript", "template",
 )
 
 _PLAIN = "time people world water house story paper river music light garden letter".split()
@@ -93,5 +95,7 @@ def labelled_pages(number: int = 1500, seed: int = 11) -> list[str]:
             middle = f'<div class="{draw.choice(("", "wrapper", "container", "page"))}">{before}{middle}</div>'
         before = "".join(_other(draw) for _ in range(draw.randint(1, 5)))
         after = "".join(_other(draw) for _ in range(draw.randint(1, 5)))
-        pages.append(f'<html state="frame"><body>{before}{middle}{after}</body></html>')
+        page = f'<html state="frame"><body>{before}{middle}{after}</body></html>'
+        # On half of the pages names say nothing, as on sites that generate them.
+        pages.append(page if draw.random() < 0.5 else re.sub('class="[^"]*"', "", page))
     return pages

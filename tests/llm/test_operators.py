@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -324,3 +325,24 @@ def test_main_text_of_an_unseen_layout(spark):
 def test_main_text_goes_on_after_embedded_elements(between, text):
     page = f'<body><div id="content"><p>One.</p>{between}<p>Two.</p></div></body>'
     assert main_text.texts_of([page], main_text.fit()) == [text]
+
+
+@pytest.mark.parametrize("names", [("", "", ""), ("k19q", "zz3", "b-77"), ("inhalt", "leiste", "fuss")])
+def test_main_text_of_pages_whose_names_say_nothing(names):
+    lines = [" ".join(prose(k, 40)) + "." for k in range(4)]
+    links = "".join(f"<li><a href=/{k}>Seite {k}</a></li>" for k in range(9))
+    page = (f'<body><div class="{names[1]}"><ul>{links}</ul></div><div class="{names[0]}"><h1>Titel</h1>'
+            + "".join(f"<p>{line}</p>" for line in lines)
+            + f'</div><div class="{names[2]}"><a href=/i>Impressum</a> <a href=/d>Datenschutz</a></div>')
+    assert main_text.texts_of([page], main_text.fit()) == ["\n".join(["Titel", *lines])]
+
+
+def test_broken_markup_leaves_nothing_behind():
+    model = main_text.fit()
+    page = ('<div id="content"><p title="it>One.</p><noscript><p>Allow scripts</p></noscript>'
+            "<template>row</template><p>Two.</p></div>")
+    assert main_text.texts_of([page], model) == ["One.\nTwo."]
+    for start in ("<a ", "<a b='", '<a "', "<"):  # none of these tags ends
+        begin = time.perf_counter()
+        main_text.texts_of([start * 100_000 + "x" * 10 ** 6], model)
+        assert time.perf_counter() - begin < 5
