@@ -105,9 +105,10 @@ def runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     onward = np.searchsorted(before, before + LEAST_WORDS)
     back = np.searchsorted(before, before - LEAST_WORDS, side="right") - 1
     edges = np.arange(len(before))
-    found = np.unique(np.concatenate((np.stack((edges, onward), 1)[onward < len(before)],
-                                      np.stack((back, edges), 1)[back >= 0])), axis=0)
-    first, end = found.T
+    ahead = onward < len(before)
+    other = (back >= 0) & (onward[back] != edges)  # the rest are the same runs
+    first = np.concatenate((edges[ahead], back[other]))
+    end = np.concatenate((onward[ahead], edges[other]))
     powers = np.cumprod(np.full(len(starts), _ODD))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(digests(data, starts) * powers)))
     shifts = np.cumprod(np.full(len(starts), _INVERSE))
