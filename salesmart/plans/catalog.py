@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.plans import accounts as AC
 from salesmart.plans import ageing as AG
 from salesmart.plans import call_reports as CR
+from salesmart.plans import checks as CK
 from salesmart.plans import combined as CB
 from salesmart.plans import export as EX
 from salesmart.plans import forecast as FC
@@ -482,3 +483,25 @@ def report_request(spark: SparkSession, root: str) -> DataFrame:
 def machine_ageing_by_engineer(spark: SparkSession, root: str) -> DataFrame:
     """Installed machines per service engineer and ageing bucket."""
     return AG.machine_ageing_by_engineer(_tables(spark, root))
+
+
+# ---- checks and repairs of the source tables
+
+def table_reference_check(spark: SparkSession, root: str) -> DataFrame:
+    """Keys that find no row in the table they refer to, counted for each tenant and column."""
+    return CK.table_reference_check(_tables(spark, root), run_dir(spark, "table_reference_check"))
+
+
+def call_warranty_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Calls whose warranty flag disagrees with the machine's contracts at that time."""
+    return CK.call_warranty_audit(_tables(spark, root))
+
+
+def customer_master_merge(spark: SparkSession, root: str) -> DataFrame:
+    """One record for each customer who was entered several times, machines moved to it."""
+    return AC.customer_master_merge(_tables(spark, root), run_dir(spark, "customer_master_merge"))
+
+
+def call_stage_durations(spark: SparkSession, root: str) -> DataFrame:
+    """How long sales calls stay in each stage, for each dealer."""
+    return SH.call_stage_durations(_tables(spark, root))

@@ -32,6 +32,9 @@ AMOUNT_TYPE = "decimal(24,4)"
 # Stages a call has been in, one bit each.
 LEAD, QUOTED, WON, LOST = 1, 2, 4, 8
 
+# Microseconds.
+DAY = 86_400_000_000
+
 
 def sales_calls() -> Column:
     return P.dealer_level() & (F.col("call_category") == P.SALES)
@@ -156,3 +159,53 @@ def pipeline_month_end_snapshot(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> D
     month = F.format_string("%04d-%02d", F.floor(F.col("_month") / 12), F.col("_month") % 12 + 1)
     return months.select(
         *TENANT, "company_location_code", month.alias("month"), "stage", "calls", "amount")
+
+
+def microseconds(begin: Column, end: Column) -> Column:
+    """Time between two local timestamps, whatever the session's time zone."""
+    gap = end - begin
+    hours = F.extract(F.lit("DAY"), gap).cast("long") * 24 + F.extract(F.lit("HOUR"), gap)
+    seconds = (hours * 60 + F.extract(F.lit("MINUTE"), gap)) * 60 + F.extract(F.lit("SECOND"), gap)
+    return (seconds * 1_000_000).cast("long")
+
+
+def call_stage_durations(t: Tables) -> DataFrame:
+    """How long sales calls stay in each open stage, for each dealer: the number of
+    stays, their median and 90th percentile in days, and the calls still waiting.
+
+    A stay lasts from one change to the next; one that would end before it begins is
+    left out. Percentiles are exact: stays are counted for each length, then for each
+    whole day, so ranks within a dealer of any size are found a day at a time."""
+    number_given = F.trim("call_ref_no") != ""
+    by_call = Window.partitionBy(*CALL_KEY).orderBy("change_no")
+    length = microseconds(F.col("changed_on_date"), F.lead("changed_on_date").over(by_call))
+    stays = (t.call_status_history().where(number_given).dropDuplicates().withColumn("length", length)
+             .where(F.col("call_status").isin(*P.LEAD_STATUSES, P.QUOTED_STATUS)
+                    & (F.col("length").isNull() | (F.col("length") >= 0)))
+             .select(*CALL_KEY, "call_status", "length"))
+    calls = (B.distinct_calls(t, sales_calls() & number_given)
+             .groupBy(*CALL_KEY, "organogram_level_code").agg(F.count(F.lit(1)).alias("calls")))
+
+    # Calls that wait have no length and count as day -1.
+    group = F.struct(*TENANT, "organogram_level_code", "call_status").alias("group")
+    day = F.coalesce(F.floor(F.col("length") / DAY), F.lit(-1)).alias("day")
+    lengths = (calls.join(stays, CALL_KEY).groupBy(group, day, "length")
+               .agg(F.sum("calls").alias("calls")))
+    ended = F.when(F.col("length").isNotNull(), F.col("calls")).otherwise(0)
+    whole = Window.partitionBy("group")
+    days = (lengths.groupBy("group", "day").agg(F.sum(ended).alias("ended"))
+            .select("group", "day", F.sum("ended").over(whole).alias("stays"),
+                    (F.sum("ended").over(whole.orderBy("day")) - F.col("ended")).alias("before")))
+    reached = F.col("before") + F.sum(ended).over(Window.partitionBy("group", "day").orderBy("length"))
+    ranked = lengths.join(days, ["group", "day"]).withColumn("reached", reached)
+
+    def shortest(enough: Column) -> Column:
+        return F.min(F.when(enough, F.col("length"))) / DAY
+
+    middle = (shortest(2 * F.col("reached") >= F.col("stays"))
+              + shortest(2 * F.col("reached") > F.col("stays"))) / 2
+    return (ranked.groupBy("group", "stays").agg(
+        middle.alias("median_days"),
+        shortest(10 * F.col("reached") >= 9 * F.col("stays")).alias("p90_days"),
+        F.sum(F.when(F.col("length").isNull(), F.col("calls")).otherwise(0)).alias("waiting"))
+        .select("group.*", "stays", "median_days", "p90_days", "waiting"))
