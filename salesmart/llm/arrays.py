@@ -62,7 +62,8 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str,
             first = last
 
 
-def word_hashes(column: pa.Array, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, separator: np.ndarray,
+                piece: int = BLOCK_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of every text, ASCII letters lowered.
 
     ``separator`` says for each of the 256 byte values whether it stands
@@ -81,13 +82,20 @@ def word_hashes(column: pa.Array, separator: np.ndarray) -> tuple[np.ndarray, np
     first = np.flatnonzero(begins)
     if not len(first):
         return np.zeros(0, np.uint64), np.zeros(len(column) + 1, np.int64)
-    place = np.arange(len(part)) - np.repeat(
-        np.concatenate(([0], first)), np.diff(np.concatenate(([0], first, [len(part)]))))
-    longest = int(place[inside[:-1]].max()) + 1
-    powers = np.cumprod(np.full(longest, _FIRST | np.uint64(1)))
-    values = np.where(inside[:-1], _BYTE_VALUES[part] * powers[np.minimum(place, longest - 1)],
-                      np.uint64(0))
-    return mixed(np.add.reduceat(values, first)), np.searchsorted(first, starts - base)
+    # In pieces of whole words, as this takes many times the memory of the bytes.
+    cuts = np.unique(np.append(np.searchsorted(first, np.arange(0, len(part), piece)), len(first)))
+    hashes = np.empty(len(first), np.uint64)
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        words = first[low:high]
+        stop = first[high] if high < len(first) else len(part)
+        letter = inside[words[0]:stop]
+        place = np.arange(words[0], stop) - np.repeat(words, np.diff(np.append(words, stop)))
+        longest = int(place[letter].max()) + 1
+        powers = np.cumprod(np.full(longest, _FIRST | np.uint64(1)))
+        values = np.where(letter, _BYTE_VALUES[part[words[0]:stop]]
+                          * powers[np.minimum(place, longest - 1)], np.uint64(0))
+        hashes[low:high] = np.add.reduceat(values, words - words[0])
+    return mixed(hashes), np.searchsorted(first, starts - base)
 
 
 def shingle_hashes(words: np.ndarray, length: int) -> np.ndarray:

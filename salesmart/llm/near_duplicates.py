@@ -6,22 +6,26 @@ per cent of their union; linked documents form groups, directly or through
 others.
 
 1. One pass over the texts takes 180 universal-hash minima of each set, and
-   from them 36 band keys. Documents with equal sets form a class, which
-   takes part once, however many copies it has.
+   from them 36 band keys and a signature, one byte of each minimum. Documents
+   with equal sets form a class, which takes part once, however many copies it has.
 2. Classes that share a band key are candidates. Each is joined to the first
    one with its key, and what hangs together forms a cluster.
-3. Clusters are dealt out in blocks of bounded size. A task takes two blocks,
-   counts the common shingles of their full sets and returns for each document
-   one link at most, so no pairs are listed.
-4. Links become groups by large-star and small-star steps.
+3. Signatures are compared within each cluster, which falls apart into smaller
+   ones; most candidates end here, without their texts being read again.
+4. The full sets of what is left are compared, and links become groups by
+   large-star and small-star steps.
 
-Two documents of similarity 0.8 share no band key with a probability of
-less than one in a million, more similar ones still less.
+For both comparisons a cluster is dealt out in blocks of bounded size. A task takes
+two blocks and returns for each document one link at most, so no pairs are listed.
+
+Two documents of similarity 0.8 share no band key with a probability of less than
+one in a million, and fail the comparison of signatures with a smaller one; more
+similar documents are still safer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,27 +68,57 @@ def band_keys(least: np.ndarray) -> np.ndarray:
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): n_shingles, a digest of the
-    shingle set and its band keys. Without words the set is empty, and the last
-    two are null."""
+    shingle set, its band keys and its signature. Without words the set is empty,
+    and the last three are null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches, "text"):
             hashes, first = word_hashes(part.column(1), SPACE)
-            sizes, digests, keys = [], [], []
+            sizes, digests, keys, marks = [], [], [], []
             for k in range(part.num_rows):
                 shingles = np.unique(shingle_hashes(hashes[first[k]:first[k + 1]], words))
                 sizes.append(len(shingles))
                 if not len(shingles):
                     digests.append(None)
                     keys.append(None)
+                    marks.append(None)
                     continue
+                least = minima(shingles)
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                keys.append(band_keys(minima(shingles)).view(np.int64))
+                keys.append(band_keys(least).view(np.int64))
+                marks.append(mixed(least).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "bands"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "bands", "signature"])
+
+    return docs.mapInArrow(
+        run, "doc_id long, n_shingles long, digest binary, bands array<long>, signature binary")
+
+
+def first_linked(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it is linked
+    with, directly or through others."""
+    np.fill_diagonal(near, True)
+    least = np.arange(len(near))
+    while True:
+        now = np.where(near, least[None, :], len(near)).min(1)
+        if (now == least).all():
+            return least
+        least = now
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, bands array<long>")
+
+def alike(signatures: list[bytes], percent: int) -> np.ndarray:
+    """For each signature, the first one that it is linked with. Signatures are linked
+    unless sets of the wanted similarity would differ as much less than once in ten
+    million times (six standard deviations)."""
+    places = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1).T
+    share = percent / 100
+    enough = len(places) * share - 6 * np.sqrt(len(places) * share * (1 - share))
+    equal = np.zeros((len(signatures), len(signatures)), np.uint8)
+    for place in places:
+        equal += place[:, None] == place[None, :]
+    return first_linked(equal >= enough)
 
 
 def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -104,35 +138,29 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
         has = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - first)), np.float32)
         has[owner[part], column[part] - first] = 1
         both += has @ has.T
-    near = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-    np.fill_diagonal(near, True)
-    least = np.arange(len(sets))
-    while True:
-        now = np.where(near, least[None, :], len(sets)).min(1)
-        if (now == least).all():
-            return least
-        least = now
+    return first_linked(100 * both >= percent * (sizes[:, None] + sizes[None, :] - both))
 
 
-def links(clusters: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``a, b``: links that join all similar documents of each cluster (node,
-    component), found on their full texts."""
+def links(clusters: DataFrame, values: DataFrame,
+          first: Callable[[pa.ChunkedArray], np.ndarray]) -> DataFrame:
+    """``a, b``: links that join what belongs together within each cluster (node,
+    component). ``values`` has a doc_id and one more column, from which ``first``
+    finds for each row the first one that it is linked with."""
+    value = values.columns[1]
 
     def compare(members: pa.Table) -> pa.Table:
         members = members.sort_by("node")
-        hashes, first = word_hashes(members["text"], SPACE)
-        least = similar([np.unique(shingle_hashes(hashes[a:b], words))
-                         for a, b in zip(first[:-1], first[1:])], percent)
+        least = first(members[value])
         moved = np.flatnonzero(least != np.arange(len(least)))
         nodes = members["node"].to_numpy()
         return pa.table({"a": nodes[least[moved]], "b": nodes[moved]})
 
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = (clusters.join(sizes, "component").join(docs, F.col("node") == F.col("doc_id"))
+    dealt = (clusters.join(sizes, "component").join(values, F.col("node") == F.col("doc_id"))
              .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("component", F.least("own", "other").alias("low"),
-                     F.greatest("own", "other").alias("high"), "node", "text"))
+                     F.greatest("own", "other").alias("high"), "node", value))
     return dealt.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
 
 
@@ -144,7 +172,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     A text of fewer words than a shingle is a single shingle. A null text, or
     one without words, has no shingles and stands alone. Rows that repeat a
-    doc_id are one document. A row without a doc_id is kept and has no group.
+    doc_id are judged each by its own text. A row without a doc_id is kept and has no group.
     An empty table gives an empty result.
     """
     shared_dir(docs.sparkSession)
@@ -158,7 +186,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     buckets = (posts.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"))
                .where("first < last").select("band", "first"))
     clusters = components(posts.join(buckets, "band").where("node != first").select("first", "node"))
-    groups = components(links(clusters, docs, words, percent))
+
+    def by_shingles(texts: pa.ChunkedArray) -> np.ndarray:
+        hashes, first = word_hashes(texts, SPACE)
+        return similar([np.unique(shingle_hashes(hashes[a:b], words))
+                        for a, b in zip(first[:-1], first[1:])], percent)
+
+    verified = components(links(clusters, full.select("doc_id", "signature"),
+                                lambda column: alike(column.to_pylist(), percent)))
+    groups = components(links(verified, docs, by_shingles))
 
     named = (full.select("doc_id", "n_shingles", "digest").join(classes, "digest")
              .join(groups, "node", "left")

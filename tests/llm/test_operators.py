@@ -9,11 +9,13 @@ import time
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from salesmart.llm import (chat_format, decontamination, language_id, main_text, near_duplicates,
                            nearest_vectors, packing, repeated_passages, toxicity, url_filter)
+from salesmart.llm.arrays import word_hashes
 from salesmart.llm.star_components import components
 
 DOCS = "doc_id long, text string, score int"  # score clashes with results
@@ -77,6 +79,26 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_signatures_link_all_similar_sets_and_few_others():
+    draw = np.random.default_rng(4)
+    shared, own = (draw.integers(0, 2 ** 63, n, np.uint64) for n in (2400, 4000))
+    for common, linked in ((800, 300), (300, 0)):  # of 1000 different shingles
+        rest = (1000 - common) // 2
+        found = 0
+        for k in range(300):
+            sets = [np.concatenate([shared[k:k + common], own[a + k:a + k + rest]]) for a in (0, 2000)]
+            marks = [near_duplicates.mixed(near_duplicates.minima(x)).astype(np.uint8).tobytes() for x in sets]
+            found += near_duplicates.alike(marks, 80)[1] == 0
+        assert found == linked
+
+
+def test_long_texts_are_hashed_in_pieces():
+    texts = pa.array([" ".join(prose(1, 300)), None, "", " one  two ", "x" * 500 + " y", "  "])
+    whole, pieces = (word_hashes(texts, near_duplicates.SPACE, size) for size in (10 ** 6, 7))
+    assert (whole[0] == pieces[0]).all() and (whole[1] == pieces[1]).all()
+    assert list(np.diff(whole[1])) == [300, 0, 0, 2, 2, 0]
+
+
 def test_packed_documents_are_whole_and_windows_full(spark):
     texts = [None, "", "a  b\n\nc’s É <|endoftext|> x<|startoftext|>y", "x" * 3000] + [
         " ".join(prose(k, 5 + 37 * k)) for k in range(60)]
