@@ -3,6 +3,10 @@
 Each stage is a function of (spark, docs, folder) that works on all documents the
 one before it kept; ``run`` applies them in order. The folder holds the source
 tables.
+
+A document without text, or without a letter, has no language and goes at the first
+stage. Of repeated texts one document stays. A null source or lang changes nothing.
+An empty table gives empty results at every stage.
 """
 
 from __future__ import annotations
