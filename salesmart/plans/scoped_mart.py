@@ -7,10 +7,10 @@ see it, and scopes that no employee has are dropped before the shuffle. The work
 follows the calls and the number of scope kinds, not the number of employees.
 
 Product-scoped employees (role RPM) see their own location, matched to the equipment
-mapped to them in place of the tenant's reportable sets. Each is treated as a small
-tenant: the calls and machines of their location and the equipment catalogue are
-copied under a tenant code that names the employee, and the ordinary reports run over
-these copies. They grow with the number of such employees at a location.
+mapped to them in place of the tenant's reportable sets. Report rows are summed once for
+each location and the models that their calls may match; only these sums meet the
+employees, and employees who see the same are served together. What is left to grow with
+their number is the result itself.
 """
 
 from __future__ import annotations
@@ -20,16 +20,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.predicates import DEFAULT_AS_OF, REPORTABLE_LINK
-from salesmart.operators.equipment import match_equipment, scoped_equipment
+from salesmart.functions.predicates import DEFAULT_AS_OF, UNKNOWN
+from salesmart.operators.equipment import MATCH_KEY, attach_models, match_equipment, scoped_equipment
 from salesmart.operators.joins import bounded_broadcast
 from salesmart.operators.lookups import attach_dealer_location, attach_engineer
 from salesmart.operators.summary import SummarySpec, measure_value
 from salesmart.plans import ageing as AG
 from salesmart.plans import scope as SC
+from salesmart.plans.mart import staged
 from salesmart.plans.shared_scans import (
-    AMOUNT, SPECS, any_matched_rows, by_report, expand_all_modes, group_name, inner_matched_rows,
-    left_matched_rows, report_rows,
+    AMOUNT, ANY_MATCHED, LEFT_MATCHED, SPECS, by_report, expand_all_modes, group_name, report_rows,
+    rows_with_models,
 )
 from salesmart.sources.loaders import write_once
 from salesmart.sources.schemas import TENANT
@@ -88,11 +89,15 @@ def call_entries(rows: DataFrame, as_of: datetime) -> DataFrame:
                     "call_mapped_to_employee_id")
 
 
-def machine_entries(rows: DataFrame, as_of: datetime, engineer: str) -> DataFrame:
-    rows = rows.select("*", F.lit(AG.MACHINE_AGEING.name).alias("report"),
-                       F.lit(None).cast("string").alias("series_value"), F.lit(None).cast(AMOUNT).alias("amount"))
-    return _entries(rows, as_of, [AG.MACHINE_AGEING], "servicing_org_level_no", "servicing_org_level_code",
-                    engineer)
+def machine_rows(machines: DataFrame) -> DataFrame:
+    """Machines as rows of their report."""
+    return machines.select("*", F.lit(AG.MACHINE_AGEING.name).alias("report"),
+                           F.lit(None).cast("string").alias("series_value"), F.lit(None).cast(AMOUNT).alias("amount"))
+
+
+def machine_entries(machines: DataFrame, as_of: datetime, engineer: str) -> DataFrame:
+    return _entries(machine_rows(machines), as_of, [AG.MACHINE_AGEING], "servicing_org_level_no",
+                    "servicing_org_level_code", engineer)
 
 
 def located_machines(t: Tables, as_of: datetime) -> DataFrame:
@@ -111,50 +116,57 @@ def scope_sums(t: Tables, as_of: datetime) -> DataFrame:
         machine_entries(machines, as_of, "mapped_to_employee")), scopes(t))
 
 
-def _as_tenant() -> Column:
-    """A country code that also names the employee."""
-    return F.to_json(F.struct("country_code", "employee_id"))
-
-
-def _for_each_employee(rows: DataFrame, employees: DataFrame, keys: list[str]) -> DataFrame:
-    """Copies of ``rows`` under the tenant code of every employee with the same keys."""
-    return (rows.join(bounded_broadcast(employees.select(*keys, "_own")), on=keys)
-            .withColumn("country_code", F.col("_own")).select(*rows.columns))
+def product_scopes(t: Tables) -> DataFrame:
+    """The different views of product-scoped employees: location, equipment categories
+    and types, and all ``employees`` who share them."""
+    kind = F.col("kind")
+    sets = SC.rpm_product_scope(t).groupBy(*TENANT, "employee_id").agg(*[
+        F.array_sort(F.collect_set(F.when(kind == name, F.col("value")))).alias(column)
+        for name, column in (("CATEGORY", "_cats"), ("TYPE", "_types"))])
+    none = F.array().cast("array<string>")
+    return (SC.employee_scope(t).where(F.col("user_group_id") == SC.PRODUCT_SCOPED_ROLE)
+            .where(F.col("location").isNotNull()).join(sets, [*TENANT, "employee_id"], "left")
+            .groupBy(*TENANT, F.col("location").alias("company_location_code"),
+                     F.coalesce("_cats", none).alias("_cats"), F.coalesce("_types", none).alias("_types"))
+            .agg(F.collect_list("employee_id").alias("employees")))
 
 
 def product_scope_sums(t: Tables, as_of: datetime) -> DataFrame:
     """Sums of report rows for every product-scoped employee."""
-    employees = (SC.employee_scope(t).where(F.col("user_group_id") == SC.PRODUCT_SCOPED_ROLE)
-                 .where(F.col("location").isNotNull())
-                 .select(*TENANT, F.col("location").alias("company_location_code"), _as_tenant().alias("_own")))
-    kind, value = F.col("kind"), F.col("value")
-    links = SC.rpm_product_scope(t).select(
-        F.lit(REPORTABLE_LINK).alias("link_type"), "company_id", _as_tenant().alias("country_code"),
-        F.when(kind == "CATEGORY", value).alias("category_code_value"),
-        F.when(kind == "TYPE", value).alias("type_code_value"))
-    at_location = [*TENANT, "company_location_code"]
-    own = (t.with_frame("category_type_link", links, distinct=t.calls_distinct)
-           .with_frame("call_register", _for_each_employee(t.call_register(), employees, at_location),
-                       distinct=t.calls_distinct))
-    # Some reports match the models of all tenants, which must not be copied; the others
-    # match those of the call's own tenant.
-    catalogue = _for_each_employee(t.equipment(), employees, TENANT)
-    calls = (left_matched_rows(own, as_of).unionByName(any_matched_rows(own, as_of))
-             .unionByName(inner_matched_rows(own.with_frame("equipment", catalogue), as_of)))
-    machines = match_equipment(_for_each_employee(located_machines(t, as_of), employees, at_location),
-                               scoped_equipment(catalogue, links), "inner")
-    entries = call_entries(calls, as_of).unionByName(
-        machine_entries(machines, as_of, "servicing_org_level_code"))
-    return _sums(entries, []).select(
-        "company_id", F.get_json_object("country_code", "$.country_code").alias("country_code"),
-        F.lit(SC.PRODUCT_SCOPED_ROLE).alias("scope_kind"), F.lit(None).cast("tinyint").alias("level_no"),
-        F.get_json_object("country_code", "$.employee_id").alias("scope_value"), *GROUP, "n", "amount")
+    machines = machine_rows(attach_models(located_machines(t, as_of), t.equipment(), MATCH_KEY, "inner")
+                            .withColumn("equipment_type", F.lit(None).cast("string")))
+    place = ["company_location_code", "models"]
+    entries = (expand_all_modes(rows_with_models(t, as_of), as_of, [*SPECS.values()], place)
+               .unionByName(expand_all_modes(machines, as_of, [AG.MACHINE_AGEING], place)))
+    # A call with one model at most counts once in a left match, whatever its model is.
+    by_type = F.col("summary_by") == "equipment_type"
+    left, either = F.col("report").isin(*LEFT_MATCHED), F.col("report").isin(*ANY_MATCHED)
+    needed = by_type | ~left | (F.size("models") > 1)
+    sums = _sums(entries.withColumn("models", F.when(needed, F.col("models"))).withColumn("n", F.lit(1)), place)
+
+    def seen(model: Column) -> Column:
+        return (F.array_contains("_cats", F.coalesce(model["equipment_category"], F.lit("")))
+                & F.array_contains("_types", F.coalesce(model["equipment_type"], F.lit(""))))
+
+    types = F.transform(F.filter("models", seen), lambda model: model["equipment_type"])
+    known = F.transform(types, lambda kind: F.coalesce(kind, F.lit(UNKNOWN)))
+    matched = (F.when(either, F.array("group_value"))
+               .when(left, F.when(F.size(known) > 0, known).otherwise(F.array(F.lit(UNKNOWN)))).otherwise(types))
+    viewed = (sums.join(bounded_broadcast(product_scopes(t)), [*TENANT, "company_location_code"])
+              .withColumn("_type", F.explode(matched))
+              .withColumn("group_value", F.when(by_type, F.col("_type")).otherwise(F.col("group_value"))))
+    return _sums(viewed, ["employees"]).select(
+        *TENANT, F.lit(SC.PRODUCT_SCOPED_ROLE).alias("scope_kind"), F.lit(None).cast("tinyint").alias("level_no"),
+        F.explode("employees").alias("scope_value"), *GROUP, "n", "amount")
 
 
 def scoped_report_mart(t: Tables, out: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Write the values of every summary for every scope at ``out``, by tenant and kind
     of scope, and return them. Scopes that see nothing are absent; an employee without
-    the dealer, location or level that their role is limited to sees nothing."""
+    the dealer, location or level that their role is limited to sees nothing. Calls and
+    machines are stored once as distinct rows first, under ``out/_staged``, which
+    readers of the mart ignore."""
+    t = staged(t, f"{out}/_staged")
     sums = scope_sums(t, as_of).unionByName(product_scope_sums(t, as_of))
     share_of = [*TENANT, *SCOPE, "report", "summary_by", "group_value"]
     value = by_report(lambda spec: measure_value(spec.measure, share_of).cast("double"), ALL_SPECS)

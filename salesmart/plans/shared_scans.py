@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.predicates import LOST, WON
+from salesmart.operators.equipment import MATCH_KEY, attach_models
 from salesmart.operators.legs import amount_legs
 from salesmart.operators.summary import Mode, SummarySpec
 from salesmart.plans import call_base as B
@@ -63,7 +64,7 @@ def _calls(reports: Calls, as_of: datetime) -> dict[str, Column]:
     return {name: calls(as_of) for name, calls in reports.items()}
 
 
-def _marked(rows: DataFrame, calls: dict[str, Column]) -> DataFrame:
+def _marked(rows: DataFrame, calls: dict[str, Column], keep: Sequence[str] = ()) -> DataFrame:
     """Each row once for every report whose condition it meets."""
     entries = []
     for name, inside in calls.items():
@@ -74,7 +75,7 @@ def _marked(rows: DataFrame, calls: dict[str, Column]) -> DataFrame:
             (spec.amount() if spec.amount else F.lit(None)).cast(AMOUNT).alias("amount"),
             inside.alias("_in")))
     found = F.filter(F.array(*entries), lambda entry: entry["_in"])
-    return rows.select(*KEPT, F.inline(found)).drop("_in")
+    return rows.select(*KEPT, *keep, F.inline(found)).drop("_in")
 
 
 def left_matched_rows(t: Tables, as_of: datetime, **match) -> DataFrame:
@@ -87,14 +88,36 @@ def any_matched_rows(t: Tables, as_of: datetime, **match) -> DataFrame:
     return _marked(B.any_matched_calls(t, reduce(or_, calls.values()), **match), calls)
 
 
-def inner_matched_rows(t: Tables, as_of: datetime, **match) -> DataFrame:
+def _inner_marked(match: Callable[[Column], DataFrame], as_of: datetime, keep: Sequence[str] = ()) -> DataFrame:
     """Open projections count calls, the other reports the amount legs of calls."""
     whole, legs = _calls(INNER_MATCHED, as_of), _calls(LEG_REPORTS, as_of)
-    rows = B.inner_matched_calls(t, reduce(or_, [*whole.values(), *legs.values()]), **match)
+    rows = match(reduce(or_, [*whole.values(), *legs.values()]))
     leg = F.col("charge_type").isNotNull()
     return _marked(amount_legs(rows, whole_call=True),
                    {name: ~leg & inside for name, inside in whole.items()}
-                   | {name: leg & inside for name, inside in legs.items()})
+                   | {name: leg & inside for name, inside in legs.items()}, keep)
+
+
+def inner_matched_rows(t: Tables, as_of: datetime, **match) -> DataFrame:
+    return _inner_marked(lambda calls: B.inner_matched_calls(t, calls, **match), as_of)
+
+
+def rows_with_models(t: Tables, as_of: datetime) -> DataFrame:
+    """The rows of all call reports before anyone's reportable sets are applied, with
+    ``models``: category and type of every equipment row that the call may match. The
+    equipment type is still null, but for the reports that need no sets; these have no
+    models."""
+    calls = _calls(LEFT_MATCHED, as_of)
+
+    def unmatched(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("equipment_type", F.lit(None).cast("string"))
+
+    left = _marked(unmatched(attach_models(B.distinct_calls(t, reduce(or_, calls.values())), t.equipment(),
+                                           ["equipment_id"], "left")), calls, ["models"])
+    inner = _inner_marked(lambda cond: unmatched(attach_models(B.distinct_calls(t, cond), t.equipment(),
+                                                               MATCH_KEY, "inner")), as_of, ["models"])
+    either = any_matched_rows(t, as_of).withColumn("models", F.lit(None).cast(left.schema["models"].dataType))
+    return left.unionByName(inner).unionByName(either)
 
 
 def report_rows(t: Tables, as_of: datetime, **match) -> DataFrame:

@@ -161,6 +161,20 @@ def test_each_scope_sees_what_a_request_answers(company, scratch):
             assert multiset(own) == multiset(want), (employee, name)
 
 
+def test_employees_who_see_the_same_products_are_served_together(spark, company, scratch):
+    more = [f"Q{k}" for k in range(20)]
+    place = dict(TENANT, location_code="NORTH", organogram_level_no=4, organogram_level_code="D1")
+    t = company.with_frame("employee", company.employee().union(
+        rows(spark, "employee", [dict(place, employee_id=e) for e in more])))
+    t = t.with_frame("users", t.users().union(
+        rows(spark, "users", [dict(TENANT, user_id=e, employee_id=e, user_group_id="RPM") for e in more])))
+    views = {tuple(sorted(r.employees)): (r._cats, r._types) for r in SM.product_scopes(t).collect()}
+    assert views == {("P4",): (["PUMP"], ["Q"]), ("P7", *sorted(more)): ([], [])}
+    sums = SM.product_scope_sums(t, DEFAULT_AS_OF).toPandas()
+    each = [multiset(part.drop(columns="scope_value")) for name, part in sums.groupby("scope_value") if name != "P4"]
+    assert len(each) == 21 and all(part == each[0] for part in each)
+
+
 def test_counts_of_a_drill_level_add_up_and_shares_to_a_hundred(company):
     found = CB.call_report_drill_down(company).toPandas()
     assert set(found.report) == {spec.name for spec in CR.CALL_SUMMARIES}
