@@ -3,14 +3,15 @@ contracts contradict. Reports drop or relabel such rows without a message."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.fingerprint import row_fingerprint
 from salesmart.functions.predicates import UNKNOWN
 from salesmart.operators.joins import distinct_rows
 from salesmart.operators.lookups import IN_WARRANTY_CONTRACT
-from salesmart.plans.ageing import distinct_assets
-from salesmart.plans.call_base import distinct_calls
 from salesmart.sources.schemas import TENANT
 from salesmart.sources.tables import Tables
 
@@ -32,16 +33,17 @@ MATCHED, UNMATCHED, EMPTY = "matched", "unmatched", "empty"
 
 
 def _distinct(t: Tables, name: str) -> DataFrame:
+    """Tenant and referring columns of each different row. Calls have many other columns;
+    they are told apart by a digest of these, which takes less memory."""
+    rows, kept = t.read(name), [*TENANT, *REFERENCES[name]]
     if name == "call_register":
-        return distinct_calls(t, F.lit(True))
-    return distinct_assets(t) if name == "asset_master" else distinct_rows(t.read(name))
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.union(frame)
-    return out
+        if t.calls_distinct:
+            return rows.select(*kept)
+        # Zeros of both signs are equal, but not as text.
+        others = {c: F.col(c) + F.lit(0.0) if kind == "double" else F.col(c)
+                  for c, kind in rows.dtypes if c not in kept}
+        rows = rows.withColumns(others).select(*kept, row_fingerprint([*others]).alias("_others"))
+    return distinct_rows(rows, name == "asset_master" and t.assets_distinct).select(*kept)
 
 
 def reference_values(t: Tables) -> DataFrame:
@@ -49,24 +51,35 @@ def reference_values(t: Tables) -> DataFrame:
     column_name, value, n_rows (distinct rows that hold it) and state (matched,
     unmatched or empty).
 
-    Rows are counted for each value before the join, so a value that very many rows
-    hold meets the keys only once."""
-    used = []
+    Values and the keys that they refer to meet in one aggregation, with a counter for
+    each column that refers to the same key. Nothing is sorted or joined, and a value
+    that very many rows hold is summed up before the shuffle."""
+    users: dict[tuple[str, str], list[tuple[str, str]]] = {}
     for table, columns in REFERENCES.items():
-        pairs = F.inline(F.array(*[
-            F.struct(F.lit(column).alias("column_name"), F.lit(".".join(key)).alias("key"),
-                     F.col(column).alias("value")) for column, key in columns.items()]))
-        used.append(_distinct(t, table).select(*TENANT, F.lit(table).alias("table_name"), pairs)
-                    .groupBy(*TENANT, "table_name", "column_name", "key", "value")
-                    .agg(F.count(F.lit(1)).alias("n_rows")))
-    keys = sorted({key for columns in REFERENCES.values() for key in columns.values()})
-    known = distinct_rows(_union([
-        t.read(table).select(*TENANT, F.lit(f"{table}.{column}").alias("key"), F.col(column).alias("value"))
-        for table, column in keys])).withColumn("found", F.lit(True))
+        for column, key in columns.items():
+            users.setdefault(key, []).append((table, column))
+    numbers = {key: number for number, key in enumerate(users)}
+
+    def entry(key: tuple[str, str], column: str, user: int) -> Column:
+        return F.struct(F.lit(numbers[key]).cast("tinyint").alias("key"), F.col(column).alias("value"),
+                        F.lit(user).alias("user"))
+
+    frames = [_distinct(t, table).select(*TENANT, F.inline(F.array(*[
+        entry(key, column, users[key].index((table, column))) for column, key in columns.items()])))
+        for table, columns in REFERENCES.items()]
+    frames += [t.read(key[0]).select(*TENANT, F.inline(F.array(entry(key, key[1], -1)))) for key in users]
+    counters = range(max(map(len, users.values())))
+    counted = reduce(DataFrame.union, frames).groupBy(*TENANT, "key", "value").agg(
+        F.max(F.col("user") == -1).alias("found"),
+        *[F.count_if(F.col("user") == user).alias(f"n{user}") for user in counters])
+    uses = F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                 F.when(F.col("key") == numbers[key], F.col(f"n{user}")).alias("n_rows"))
+        for key, named in users.items() for user, (table, column) in enumerate(named)])
+    used = counted.select(*TENANT, "value", "found", F.inline(F.filter(uses, lambda use: use["n_rows"] > 0)))
     empty = F.col("value").isNull() | ((F.col("column_name") == "equipment_id") & (F.col("value") == UNKNOWN))
-    return (_union(used).join(known, [*TENANT, "key", "value"], "left")
-            .select(*TENANT, "table_name", "column_name", "value", "n_rows",
-                    F.when(empty, EMPTY).when(F.col("found"), MATCHED).otherwise(UNMATCHED).alias("state")))
+    return used.select(*TENANT, "table_name", "column_name", "value", "n_rows",
+                       F.when(empty, EMPTY).when(F.col("found"), MATCHED).otherwise(UNMATCHED).alias("state"))
 
 
 def table_reference_check(t: Tables, out: str) -> DataFrame:

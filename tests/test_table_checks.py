@@ -60,6 +60,16 @@ def test_unmatched_keys_are_counted_and_written(spark, scratch):
     assert {(r.value, r.n_rows) for r in written.collect()} == {("", 1), ("c1", 2)}
 
 
+def test_references_are_counted_without_sorting_or_joining(spark, scratch):
+    t = small_tables(spark, scratch, call_register=[
+        call(), call(), call(udf_float_2=-0.0), call(remarks="again"), call(asset_id=None)])
+    values = CK.reference_values(t)
+    plan = values._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Sort" not in plan
+    found = {r.value: r.n_rows for r in values.where("column_name = 'asset_id'").collect()}
+    assert found == {"M1": 2, None: 1}
+
+
 def test_no_rows_no_references(spark, scratch):
     assert not CK.table_reference_check(small_tables(spark, scratch), run_dir(spark, "reference_test")).collect()
 
