@@ -8,8 +8,8 @@ A call yields up to two amount rows ("legs"):
   equipment enquiry ('EQ')               -> udf_float_3,         Invoiced
 
 so a zero-charge call appears in two legs. The legs are produced from one
-scan with ``inline(filter(array(struct...)))`` rather than a union of four
-scans.
+scan with ``inline(array(struct...))`` and a filter rather than a union of
+four scans.
 """
 
 from __future__ import annotations
@@ -45,6 +45,5 @@ def amount_legs(calls: DataFrame, whole_call: bool = False) -> DataFrame:
                  as_money("udf_float_3").alias("charge_amount"),
                  (cat == F.lit(ENQUIRY)).alias("_leg")),
     )
-    # filter() keeps an element only when the predicate is true (NULL drops).
-    kept = F.filter(legs, lambda leg: leg["_leg"])
-    return calls.select("*", F.inline(kept)).drop("_leg")
+    # Only legs whose condition is true stay (NULL drops).
+    return calls.select("*", F.inline(legs)).where("_leg").drop("_leg")

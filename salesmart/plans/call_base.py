@@ -31,6 +31,11 @@ UNKNOWN = P.UNKNOWN
 
 # ---------------------------------------------------------------- filters
 
+def reported_calls() -> Column:
+    """What every call report asks of its calls: dealer level and an equipment id."""
+    return P.dealer_level() & F.col("equipment_id").isNotNull()
+
+
 def lead_calls() -> Column:
     """Leads: dealer-level sales calls in a lead stage with an equipment id."""
     return (P.dealer_level() & (F.col("call_category") == P.SALES)

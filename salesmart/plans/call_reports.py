@@ -9,9 +9,11 @@ year.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import MONEY_TYPE, row_count, thousands
@@ -32,6 +34,20 @@ def run_spec(spec: SummarySpec, t: Tables, as_of: datetime) -> DataFrame:
     return spec_summary(spec, spec.rows(t, as_of), as_of)
 
 
+@dataclass(frozen=True)
+class DetailSpec:
+    """Detail rows of a report: their columns and, where the detail shows only some of
+    the report's rows, a condition. Both read the matched rows of the report, so one
+    scan can serve the details of several reports."""
+
+    columns: Callable[[], list[Column | str]]
+    where: Callable[[datetime], Column] | None = None
+
+    def of(self, rows: DataFrame, as_of: datetime) -> DataFrame:
+        shown = rows if self.where is None else rows.where(self.where(as_of))
+        return shown.select(*self.columns())
+
+
 # ------------------------------------------------------------ open projections
 
 def projection_count_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
@@ -57,18 +73,27 @@ def projection_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> Data
     return run_spec(PROJECTION_COUNT, t, as_of)
 
 
-def projection_count_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+def _projection_count_columns() -> list[Column | str]:
     label = warranty_label("asset_in_warranty_ind")
-    return projection_count_rows(t, as_of, **match).select(
-        "company_id", "country_code", "call_ref_no", "asset_id",
-        label.alias("asset_status"), label.alias("summary_name"),
-        "equipment_id", "call_status", "equipment_type",
-        F.col("organogram_level_code").alias("org_lvl_code"),
-        F.col("company_location_code").alias("comp_loc"))
+    return ["company_id", "country_code", "call_ref_no", "asset_id",
+            label.alias("asset_status"), label.alias("summary_name"),
+            "equipment_id", "call_status", "equipment_type",
+            F.col("organogram_level_code").alias("org_lvl_code"),
+            F.col("company_location_code").alias("comp_loc")]
+
+
+PROJECTION_COUNT_DETAIL = DetailSpec(_projection_count_columns)
+
+
+def projection_count_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return PROJECTION_COUNT_DETAIL.of(projection_count_rows(t, as_of, **match), as_of)
 
 
 # ------------------------------------------------------------ leads, opportunities
 
+CALL_DETAIL = DetailSpec(B.call_detail_columns)
+
+
 def lead_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
     return B.left_matched_calls(t, B.lead_calls(), **match)
 
@@ -95,7 +120,7 @@ def lead_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
 
 
 def lead_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
-    return lead_rows(t, as_of, **match).select(*B.call_detail_columns())
+    return CALL_DETAIL.of(lead_rows(t, as_of, **match), as_of)
 
 
 def lead_count_unknown_equipment(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -129,7 +154,7 @@ def opportunity_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> Dat
 
 
 def opportunity_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
-    return opportunity_rows(t, as_of, **match).select(*B.call_detail_columns())
+    return CALL_DETAIL.of(opportunity_rows(t, as_of, **match), as_of)
 
 
 def opportunity_value_rows(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
@@ -148,18 +173,20 @@ def opportunity_value_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> Dat
     return run_spec(OPPORTUNITY_VALUE, t, as_of)
 
 
-def _value_detail(rows: DataFrame, charge_type, amount) -> DataFrame:
-    return rows.select(
-        "company_id", "country_code", "call_ref_no", "asset_id", "call_status",
-        warranty_label("asset_in_warranty_ind").alias("asset_status"),
-        charge_type.alias("charge_type"), amount.cast(MONEY_TYPE).alias("charge_amount"),
-        "equipment_id", "equipment_type",
-        F.col("company_location_code").alias("comp_loc"),
-        F.col("organogram_level_code").alias("org_lvl_code"))
+def _value_columns(charge_type: Column, amount: Column) -> list[Column | str]:
+    return ["company_id", "country_code", "call_ref_no", "asset_id", "call_status",
+            warranty_label("asset_in_warranty_ind").alias("asset_status"),
+            charge_type.alias("charge_type"), amount.cast(MONEY_TYPE).alias("charge_amount"),
+            "equipment_id", "equipment_type",
+            F.col("company_location_code").alias("comp_loc"),
+            F.col("organogram_level_code").alias("org_lvl_code")]
+
+
+OPPORTUNITY_VALUE_DETAIL = DetailSpec(lambda: _value_columns(F.lit(REVENUE), F.col("proforma_net_amount")))
 
 
 def opportunity_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
-    return _value_detail(opportunity_value_rows(t, as_of, **match), F.lit(REVENUE), F.col("proforma_net_amount"))
+    return OPPORTUNITY_VALUE_DETAIL.of(opportunity_value_rows(t, as_of, **match), as_of)
 
 
 # ------------------------------------------------------------ wins and losses
@@ -194,7 +221,7 @@ def win_count_for_month(t: Tables, month: str = "Mar",
 
 
 def win_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
-    return win_rows(t, as_of, **match).select(*B.call_detail_columns())
+    return CALL_DETAIL.of(win_rows(t, as_of, **match), as_of)
 
 
 WIN_VALUE = SummarySpec(
@@ -207,9 +234,12 @@ def win_value_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return run_spec(WIN_VALUE, t, as_of)
 
 
+WIN_VALUE_DETAIL = DetailSpec(lambda: _value_columns(
+    F.lit(REVENUE), F.coalesce("charges_net_amount", F.lit(0).cast(MONEY_TYPE))))
+
+
 def win_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
-    return _value_detail(win_rows(t, as_of, **match), F.lit(REVENUE),
-                         F.coalesce("charges_net_amount", F.lit(0).cast(MONEY_TYPE)))
+    return WIN_VALUE_DETAIL.of(win_rows(t, as_of, **match), as_of)
 
 
 LOST_COUNT = SummarySpec("lost_count_summary", lost_rows, _month_modes)
@@ -220,7 +250,7 @@ def lost_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
 
 
 def lost_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
-    return lost_rows(t, as_of, **match).select(*B.call_detail_columns())
+    return CALL_DETAIL.of(lost_rows(t, as_of, **match), as_of)
 
 
 LOST_VALUE = SummarySpec("lost_value_summary", lost_rows, _month_modes, THOUSANDS,
@@ -231,8 +261,11 @@ def lost_value_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return run_spec(LOST_VALUE, t, as_of)
 
 
+LOST_VALUE_DETAIL = DetailSpec(lambda: _value_columns(F.lit(REVENUE), F.col("charges_net_amount")))
+
+
 def lost_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
-    return _value_detail(lost_rows(t, as_of, **match), F.lit(REVENUE), F.col("charges_net_amount"))
+    return LOST_VALUE_DETAIL.of(lost_rows(t, as_of, **match), as_of)
 
 
 # ------------------------------------------------------------ won versus lost
@@ -255,14 +288,17 @@ def win_vs_lost_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> Dat
     return run_spec(WIN_VS_LOST_COUNT, t, as_of)
 
 
+WIN_VS_LOST_COUNT_DETAIL = DetailSpec(lambda: [
+    "company_id", "country_code", "call_ref_no", "asset_id", "call_status",
+    warranty_label("asset_in_warranty_ind").alias("asset_status"),
+    "equipment_id", "equipment_type",
+    F.col("company_location_code").alias("comp_loc"),
+    _won_lost_label("Won", "Lost").alias("projection_type"),
+    F.col("organogram_level_code").alias("org_lvl_code")])
+
+
 def win_vs_lost_count_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
-    return won_lost_rows(t, as_of, **match).select(
-        "company_id", "country_code", "call_ref_no", "asset_id", "call_status",
-        warranty_label("asset_in_warranty_ind").alias("asset_status"),
-        "equipment_id", "equipment_type",
-        F.col("company_location_code").alias("comp_loc"),
-        _won_lost_label("Won", "Lost").alias("projection_type"),
-        F.col("organogram_level_code").alias("org_lvl_code"))
+    return WIN_VS_LOST_COUNT_DETAIL.of(won_lost_rows(t, as_of, **match), as_of)
 
 
 def _won_lost_amount():
@@ -281,10 +317,13 @@ def win_vs_lost_value_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> Dat
     return run_spec(WIN_VS_LOST_VALUE, t, as_of)
 
 
+WIN_VS_LOST_VALUE_DETAIL = DetailSpec(
+    lambda: _value_columns(_won_lost_label("Win", "Lost"), _won_lost_amount()),
+    lambda as_of: _won_lost_amount() != 0)
+
+
 def win_vs_lost_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
-    out = _value_detail(won_lost_rows(t, as_of, **match), _won_lost_label("Win", "Lost"),
-                        _won_lost_amount())
-    return out.where(F.col("charge_amount") != 0)
+    return WIN_VS_LOST_VALUE_DETAIL.of(won_lost_rows(t, as_of, **match), as_of)
 
 
 # ------------------------------------------------------------ revenue legs
@@ -306,14 +345,24 @@ def projection_value_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> Data
     return run_spec(PROJECTION_VALUE, t, as_of)
 
 
-def projection_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+def _has_amount(as_of: datetime) -> Column:
+    return F.col("charge_amount") != 0
+
+
+def _projection_value_columns() -> list[Column | str]:
     label = warranty_label("asset_in_warranty_ind")
-    return revenue_leg_rows(t, as_of, **match).where(F.col("charge_amount") != 0).select(
-        "company_id", "country_code", "call_ref_no", B.outcome().alias("call_status"),
-        "asset_id", label.alias("asset_status"), label.alias("summary_name"),
-        F.lit(REVENUE).alias("charge_type"), "charge_amount", "equipment_id",
-        "equipment_type", F.col("organogram_level_code").alias("org_lvl_code"),
-        F.col("company_location_code").alias("comp_loc"))
+    return ["company_id", "country_code", "call_ref_no", B.outcome().alias("call_status"),
+            "asset_id", label.alias("asset_status"), label.alias("summary_name"),
+            F.lit(REVENUE).alias("charge_type"), "charge_amount", "equipment_id",
+            "equipment_type", F.col("organogram_level_code").alias("org_lvl_code"),
+            F.col("company_location_code").alias("comp_loc")]
+
+
+PROJECTION_VALUE_DETAIL = DetailSpec(_projection_value_columns, _has_amount)
+
+
+def projection_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return PROJECTION_VALUE_DETAIL.of(revenue_leg_rows(t, as_of, **match), as_of)
 
 
 def projection_value_warranty_filter(t: Tables, warranty: str = "In-Warranty",
@@ -353,21 +402,23 @@ def lead_source_count_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> Dat
     return run_spec(LEAD_SOURCE_COUNT, t, as_of)
 
 
-def _lead_source_detail(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        "company_id", "country_code", F.col("udf_char_4").alias("lead_source"),
-        "charge_type", "charge_amount", "equipment_id", "equipment_type",
-        F.col("organogram_level_code").alias("org_lvl_code"),
-        F.col("company_location_code").alias("comp_loc"))
+def _lead_source_columns() -> list[Column | str]:
+    return ["company_id", "country_code", F.col("udf_char_4").alias("lead_source"),
+            "charge_type", "charge_amount", "equipment_id", "equipment_type",
+            F.col("organogram_level_code").alias("org_lvl_code"),
+            F.col("company_location_code").alias("comp_loc")]
+
+
+LEAD_SOURCE_VALUE_DETAIL = DetailSpec(_lead_source_columns, _has_amount)
+LEAD_SOURCE_COUNT_DETAIL = DetailSpec(_lead_source_columns)
 
 
 def lead_source_value_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
-    rows = lead_source_leg_rows(t, as_of, **match).where(F.col("charge_amount") != 0)
-    return _lead_source_detail(rows)
+    return LEAD_SOURCE_VALUE_DETAIL.of(lead_source_leg_rows(t, as_of, **match), as_of)
 
 
 def lead_source_count_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
-    return _lead_source_detail(lead_source_leg_rows(t, as_of, **match))
+    return LEAD_SOURCE_COUNT_DETAIL.of(lead_source_leg_rows(t, as_of, **match), as_of)
 
 
 # ------------------------------------------------------------ leads by source
@@ -395,15 +446,21 @@ def lead_by_source_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFr
                     F.col("n").alias("value"))
 
 
-def lead_by_source_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+def _lead_by_source_columns() -> list[Column | str]:
     src = F.col("udf_char_4")
-    return lead_rows(t, as_of, **match).select(
-        "company_id", "country_code", "call_ref_no", "asset_id", "call_status",
-        warranty_label("asset_in_warranty_ind").alias("asset_status"),
-        "equipment_id", "equipment_type",
-        F.coalesce("company_location_code", F.lit(UNKNOWN)).alias("comp_loc"),
-        F.coalesce("organogram_level_code", F.lit(UNKNOWN)).alias("org_lvl_code"),
-        F.when(src.isNull() | (src == ""), F.lit(UNKNOWN)).otherwise(src).alias("lead_source"))
+    return ["company_id", "country_code", "call_ref_no", "asset_id", "call_status",
+            warranty_label("asset_in_warranty_ind").alias("asset_status"),
+            "equipment_id", "equipment_type",
+            F.coalesce("company_location_code", F.lit(UNKNOWN)).alias("comp_loc"),
+            F.coalesce("organogram_level_code", F.lit(UNKNOWN)).alias("org_lvl_code"),
+            F.when(src.isNull() | (src == ""), F.lit(UNKNOWN)).otherwise(src).alias("lead_source")]
+
+
+LEAD_BY_SOURCE_DETAIL = DetailSpec(_lead_by_source_columns)
+
+
+def lead_by_source_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
+    return LEAD_BY_SOURCE_DETAIL.of(lead_rows(t, as_of, **match), as_of)
 
 
 def _share_modes(as_of: datetime) -> list:
@@ -423,10 +480,13 @@ def lead_source_share_summary(t: Tables, as_of: datetime = DEFAULT_AS_OF) -> Dat
     return run_spec(LEAD_SOURCE_SHARE, t, as_of)
 
 
+LEAD_SOURCE_SHARE_DETAIL = DetailSpec(
+    lambda: [*B.call_detail_columns(), blank_source_as_unknown().alias("lead_source")],
+    lambda as_of: in_year_of("created_on_date", as_of))
+
+
 def lead_source_share_detail(t: Tables, as_of: datetime = DEFAULT_AS_OF, **match) -> DataFrame:
-    rows = lead_rows(t, as_of, **match).where(in_year_of("created_on_date", as_of))
-    return rows.select(*B.call_detail_columns(),
-                       blank_source_as_unknown().alias("lead_source"))
+    return LEAD_SOURCE_SHARE_DETAIL.of(lead_rows(t, as_of, **match), as_of)
 
 
 # Every summary report over calls, in report order; the report mart runs these.
@@ -436,3 +496,22 @@ CALL_SUMMARIES = [
     LEAD_SOURCE_COUNT, WIN_VS_LOST_COUNT, WIN_VS_LOST_VALUE, LEAD_BY_SOURCE,
     LEAD_SOURCE_SHARE,
 ]
+
+# The detail rows of each report, by the name of its summary.
+CALL_DETAILS = {
+    PROJECTION_COUNT.name: PROJECTION_COUNT_DETAIL,
+    LEAD_COUNT.name: CALL_DETAIL,
+    OPPORTUNITY_COUNT.name: CALL_DETAIL,
+    WIN_COUNT.name: CALL_DETAIL,
+    OPPORTUNITY_VALUE.name: OPPORTUNITY_VALUE_DETAIL,
+    WIN_VALUE.name: WIN_VALUE_DETAIL,
+    LOST_COUNT.name: CALL_DETAIL,
+    LOST_VALUE.name: LOST_VALUE_DETAIL,
+    PROJECTION_VALUE.name: PROJECTION_VALUE_DETAIL,
+    LEAD_SOURCE_VALUE.name: LEAD_SOURCE_VALUE_DETAIL,
+    LEAD_SOURCE_COUNT.name: LEAD_SOURCE_COUNT_DETAIL,
+    WIN_VS_LOST_COUNT.name: WIN_VS_LOST_COUNT_DETAIL,
+    WIN_VS_LOST_VALUE.name: WIN_VS_LOST_VALUE_DETAIL,
+    LEAD_BY_SOURCE.name: LEAD_BY_SOURCE_DETAIL,
+    LEAD_SOURCE_SHARE.name: LEAD_SOURCE_SHARE_DETAIL,
+}

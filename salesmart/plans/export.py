@@ -11,19 +11,18 @@ kind, mode and tenant, so each screen reads only its own slice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.predicates import DEFAULT_AS_OF
 from salesmart.operators.summary import SHARE, spec_summary
 from salesmart.plans.ageing import MACHINE_AGEING
 from salesmart.plans.mart import MART_SUMMARIES, mart_values, report_measures, staged
-from salesmart.plans.request import REPORTS
-from salesmart.plans.shared_scans import call_measures
+from salesmart.plans.request import MACHINE_REPORT, REPORTS
+from salesmart.plans.shared_scans import call_measures, detail_lines
 from salesmart.sources.schemas import TENANT
 from salesmart.sources.tables import Tables
 
@@ -57,11 +56,20 @@ def summary_json(summary: DataFrame, series_col: str | None = None) -> DataFrame
                           F.to_json(F.struct(*fields), JSON_OPTIONS).alias("json"))
 
 
+def _columns(detail: DataFrame) -> dict[str, Column]:
+    return {name: F.col(name) for name in detail.columns}
+
+
+def _detail_object(columns: Mapping[str, Column], titles: dict[str, str] | None = None) -> Column:
+    shown = [column.alias((titles or {}).get(name, name)) for name, column in columns.items()
+             if name not in TENANT]
+    return F.to_json(F.struct(*shown), JSON_OPTIONS)
+
+
 def detail_json(detail: DataFrame, titles: dict[str, str] | None = None) -> DataFrame:
     """company_id, country_code, json (every other column, under its
     title when ``titles`` names one)."""
-    cols = [F.col(c).alias((titles or {}).get(c, c)) for c in detail.columns if c not in TENANT]
-    return detail.select(*TENANT, F.to_json(F.struct(*cols), JSON_OPTIONS).alias("json"))
+    return detail.select(*TENANT, _detail_object(_columns(detail), titles).alias("json"))
 
 
 def write_report(t: Tables, report: str, out: str, as_of: datetime = DEFAULT_AS_OF,
@@ -98,10 +106,15 @@ def export_report(t: Tables, report: str, out: str, as_of: datetime = DEFAULT_AS
                        F.col("value").alias("json"))
 
 
+def _by_summary(name: Callable[[str], str]) -> Column:
+    """``name`` of the report id whose summary a row's ``report`` names."""
+    pairs = [(report.summary.name, name(report_id)) for report_id, report in REPORTS.items()]
+    return F.create_map(*[F.lit(text) for pair in pairs for text in pair])[F.col("report")].alias("report")
+
+
 def summary_lines(t: Tables, as_of: datetime) -> DataFrame:
     """The summary rows of all reports as JSON lines (report, kind, mode, tenant, json).
     The calls are read three times for all of them (see ``shared_scans``)."""
-    names = {spec.summary.name: name for name, spec in REPORTS.items()}
     shares = [s.name for s in MART_SUMMARIES if s.measure == SHARE]
     series = [s.name for s in MART_SUMMARIES if s.series is not None]
     values = mart_values(call_measures(t, as_of).unionByName(report_measures(MACHINE_AGEING, t, as_of)))
@@ -113,8 +126,7 @@ def summary_lines(t: Tables, as_of: datetime) -> DataFrame:
     json = F.when(report.isin(*series), F.to_json(F.struct(*fields, *by_series, count.alias("count")),
                                                   JSON_OPTIONS)).otherwise(
         F.to_json(F.struct(*fields, count.alias("count")), JSON_OPTIONS))
-    ids = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
-    return values.select(ids[report].alias("report"), F.lit("summary").alias("kind"),
+    return values.select(_by_summary(lambda name: name), F.lit("summary").alias("kind"),
                          F.col("summary_by").alias("mode"), *TENANT, json.alias("json"))
 
 
@@ -122,14 +134,15 @@ def export_all(t: Tables, out: str, as_of: datetime = DEFAULT_AS_OF,
                titles: dict[str, str] | None = None) -> DataFrame:
     """Write every report under ``out``, each in its own partition, and return the
     lines of all. Calls and machines are stored once as distinct rows first, under
-    ``out/_staged``, which readers of the export ignore."""
+    ``out/_staged``, which readers of the export ignore. The details of all call reports
+    share three scans of the calls, as the summaries do."""
     t = staged(t, f"{out}/_staged")
-    lines = summary_lines(t, as_of)
-    for name, report in REPORTS.items():
-        detail = detail_json(report.detail(t, as_of), titles)
-        lines = lines.unionByName(detail.select(
-            F.lit(name).alias("report"), F.lit("detail").alias("kind"), F.lit("detail").alias("mode"),
-            *TENANT, "json"))
+    calls = detail_lines(t, as_of, lambda columns: _detail_object(columns, titles))
+    machines = detail_json(REPORTS[MACHINE_REPORT].detail(t, as_of), titles)
+    details = (calls.select(_by_summary(lambda name: name), *TENANT, F.col("line").alias("json"))
+               .unionByName(machines.select(F.lit(MACHINE_REPORT).alias("report"), *TENANT, "json")))
+    lines = summary_lines(t, as_of).unionByName(details.select(
+        "report", F.lit("detail").alias("kind"), F.lit("detail").alias("mode"), *TENANT, "json"))
     lines.write.mode("append").partitionBy("report", "kind", "mode", *TENANT).text(out)
     return _read_lines(t, out, "report").select("report", "kind", "mode", *TENANT,
                                                 F.col("value").alias("json"))
@@ -147,12 +160,15 @@ SHOWN_FIELDS = [("call_ref_no", "Call #"), ("asset_id", "Machine #"), ("equipmen
                 ("org_lvl_code", "Dealer Code"), ("comp_loc", "Company Location")]
 
 
+def _specified_object(columns: Mapping[str, Column], fields: Sequence[tuple[str, str]]) -> Column:
+    shown = [columns[name].cast("string").alias(title) for name, title in fields if name in columns]
+    return F.to_json(F.struct(*shown), JSON_OPTIONS) if shown else F.lit("{}")
+
+
 def specified_lines(detail: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFrame:
     """company_id, country_code and ``line``: a JSON object with the listed fields that
     ``detail`` has, in the order of the list, under their titles. Values are text."""
-    shown = [F.col(name).cast("string").alias(title) for name, title in fields if name in detail.columns]
-    line = F.to_json(F.struct(*shown), JSON_OPTIONS) if shown else F.lit("{}")
-    return detail.select(*TENANT, line.alias("line"))
+    return detail.select(*TENANT, _specified_object(_columns(detail), fields).alias("line"))
 
 
 def export_specified(t: Tables, out: str, fields: Sequence[tuple[str, str]] = tuple(SHOWN_FIELDS),
@@ -166,9 +182,12 @@ def export_specified(t: Tables, out: str, fields: Sequence[tuple[str, str]] = tu
         raise ValueError(f"unknown fields {unknown} or repeated titles in {list(fields)}")
     t = staged(t, f"{out}/_staged")
     summary_lines(t, as_of).write.partitionBy("report", "kind", "mode", *TENANT).text(f"{out}/summary")
-    details = [specified_lines(report.detail(t, as_of), fields).withColumn(
-        "report", F.lit(report.detail.__name__)) for report in REPORTS.values()]
-    reduce(DataFrame.unionByName, details).write.partitionBy("report", *TENANT).text(f"{out}/detail")
+    calls = detail_lines(t, as_of, lambda columns: _specified_object(columns, fields))
+    machines = REPORTS[MACHINE_REPORT].detail
+    details = (calls.select(_by_summary(lambda name: REPORTS[name].detail.__name__), *TENANT, "line")
+               .unionByName(specified_lines(machines(t, as_of), fields).withColumn(
+                   "report", F.lit(machines.__name__))))
+    details.write.partitionBy("report", *TENANT).text(f"{out}/detail")
     schema = ", ".join(f"{name} string" for name in ("value", "report", *TENANT))
     return t.spark.read.schema(schema).text(f"{out}/detail").select(
         *TENANT, "report", F.col("value").alias("line"))

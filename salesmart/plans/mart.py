@@ -29,6 +29,7 @@ from salesmart.operators.summary import (
     COUNT, SHARE, THOUSANDS, SummarySpec, measure_value, spec_measures,
 )
 from salesmart.plans import ageing as AG
+from salesmart.plans import call_base as B
 from salesmart.plans import call_reports as CR
 from salesmart.plans.shared_scans import SPECS, call_measures
 from salesmart.session import shared_dir
@@ -51,10 +52,12 @@ def report_measures(spec: SummarySpec, t: Tables, as_of: datetime = DEFAULT_AS_O
 def staged(t: Tables, folder: str) -> Tables:
     """Tables whose calls and machines are each stored once under
     ``folder``, so the reports that follow skip their own de-duplication:
-    one shuffle of the call table instead of one per report."""
+    one shuffle of the call table instead of one per report. Calls that no
+    report counts and the remarks, which none reads, are not stored. The
+    reports read all tenants, so the calls are not sorted by tenant."""
     if not t.calls_distinct:
-        calls = write_once(t.call_register().dropDuplicates(), f"{folder}/call_register", TENANT)
-        t = t.with_frame("call_register", calls.select(*t.call_register().columns), distinct=True)
+        calls = write_once(B.distinct_calls(t, B.reported_calls()), f"{folder}/call_register")
+        t = t.with_frame("call_register", calls, distinct=True)
     if not t.assets_distinct:
         assets = write_once(t.asset_master().dropDuplicates(), f"{folder}/asset_master", TENANT)
         t = t.with_frame("asset_master", assets.select(*t.asset_master().columns))

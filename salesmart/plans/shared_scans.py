@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,28 +78,38 @@ def _marked(rows: DataFrame, calls: dict[str, Column], keep: Sequence[str] = ())
     return rows.select(*KEPT, *keep, F.inline(found)).drop("_in")
 
 
-def left_matched_rows(t: Tables, as_of: datetime, **match) -> DataFrame:
+# Matched rows, and for each report the condition that its rows meet.
+Matched = tuple[DataFrame, dict[str, Column]]
+
+
+def _left_matched(t: Tables, as_of: datetime, **match) -> Matched:
     calls = _calls(LEFT_MATCHED, as_of)
-    return _marked(B.left_matched_calls(t, reduce(or_, calls.values()), **match), calls)
+    return B.left_matched_calls(t, reduce(or_, calls.values()), **match), calls
 
 
-def any_matched_rows(t: Tables, as_of: datetime, **match) -> DataFrame:
+def _any_matched(t: Tables, as_of: datetime, **match) -> Matched:
     calls = _calls(ANY_MATCHED, as_of)
-    return _marked(B.any_matched_calls(t, reduce(or_, calls.values()), **match), calls)
+    return B.any_matched_calls(t, reduce(or_, calls.values()), **match), calls
 
 
-def _inner_marked(match: Callable[[Column], DataFrame], as_of: datetime, keep: Sequence[str] = ()) -> DataFrame:
+def _inner_matched(match: Callable[[Column], DataFrame], as_of: datetime) -> Matched:
     """Open projections count calls, the other reports the amount legs of calls."""
     whole, legs = _calls(INNER_MATCHED, as_of), _calls(LEG_REPORTS, as_of)
     rows = match(reduce(or_, [*whole.values(), *legs.values()]))
     leg = F.col("charge_type").isNotNull()
-    return _marked(amount_legs(rows, whole_call=True),
-                   {name: ~leg & inside for name, inside in whole.items()}
-                   | {name: leg & inside for name, inside in legs.items()}, keep)
+    return amount_legs(rows, whole_call=True), (
+        {name: ~leg & inside for name, inside in whole.items()}
+        | {name: leg & inside for name, inside in legs.items()})
 
 
-def inner_matched_rows(t: Tables, as_of: datetime, **match) -> DataFrame:
-    return _inner_marked(lambda calls: B.inner_matched_calls(t, calls, **match), as_of)
+def matched_calls(t: Tables, as_of: datetime, **match) -> list[Matched]:
+    """The calls of all 15 reports, matched to equipment in each of the three ways."""
+    return [_left_matched(t, as_of, **match), _any_matched(t, as_of, **match),
+            _inner_matched(lambda calls: B.inner_matched_calls(t, calls, **match), as_of)]
+
+
+def any_matched_rows(t: Tables, as_of: datetime, **match) -> DataFrame:
+    return _marked(*_any_matched(t, as_of, **match))
 
 
 def rows_with_models(t: Tables, as_of: datetime) -> DataFrame:
@@ -114,8 +124,8 @@ def rows_with_models(t: Tables, as_of: datetime) -> DataFrame:
 
     left = _marked(unmatched(attach_models(B.distinct_calls(t, reduce(or_, calls.values())), t.equipment(),
                                            ["equipment_id"], "left")), calls, ["models"])
-    inner = _inner_marked(lambda cond: unmatched(attach_models(B.distinct_calls(t, cond), t.equipment(),
-                                                               MATCH_KEY, "inner")), as_of, ["models"])
+    inner = _marked(*_inner_matched(lambda cond: unmatched(attach_models(
+        B.distinct_calls(t, cond), t.equipment(), MATCH_KEY, "inner")), as_of), ["models"])
     either = any_matched_rows(t, as_of).withColumn("models", F.lit(None).cast(left.schema["models"].dataType))
     return left.unionByName(inner).unionByName(either)
 
@@ -123,8 +133,7 @@ def rows_with_models(t: Tables, as_of: datetime) -> DataFrame:
 def report_rows(t: Tables, as_of: datetime, **match) -> DataFrame:
     """The rows of all 15 call reports: ``report``, ``series_value``, ``amount`` and
     the call's columns. ``match`` goes to the equipment match."""
-    return (left_matched_rows(t, as_of, **match).unionByName(any_matched_rows(t, as_of, **match))
-            .unionByName(inner_matched_rows(t, as_of, **match)))
+    return reduce(DataFrame.unionByName, [_marked(*matched) for matched in matched_calls(t, as_of, **match)])
 
 
 def by_report(value: Callable[[SummarySpec], Column], specs: Iterable[SummarySpec]) -> Column:
@@ -168,13 +177,95 @@ def group_name(specs: Iterable[SummarySpec], as_of: datetime) -> Column:
     return value if name is F else name.otherwise(value)
 
 
+def _told_apart(calls: dict[str, Column], value: Callable[[SummarySpec], Callable[[], Column] | None],
+                ) -> dict[str, tuple[Column, list[str]]]:
+    """The different values (series or amounts) of the reports in ``calls``, each with
+    the reports that have it."""
+    found: dict[str, tuple[Column, list[str]]] = {}
+    for name in calls:
+        if value(SPECS[name]) is not None:
+            column = value(SPECS[name])()
+            found.setdefault(str(column), (column, []))[1].append(name)
+    return found
+
+
+def _sums_by_report(rows: DataFrame, calls: dict[str, Column], as_of: datetime) -> DataFrame:
+    """Row counts and amounts of the reports in ``calls``. Reports have most of their rows
+    and modes in common, so each row is summed once for a mode, under the set of reports
+    that count it there (a bit for each); only the sums are then given to every report."""
+    bits: dict[str, int] = dict.fromkeys(calls, 0)
+    conditions: dict[str, tuple[int, Column]] = {}
+    modes: dict[str, tuple[Mode, int]] = {}
+    for name, inside in calls.items():
+        for mode in SPECS[name].modes(as_of):
+            bit, _ = conditions.setdefault(f"{name} {mode.where}", (
+                1 << len(conditions), inside if mode.where is None else inside & mode.where))
+            bits[name] |= bit
+            same = f"{mode.name} {mode.key}"
+            modes[same] = mode, modes.get(same, (mode, 0))[1] | bit
+
+    def counted(names: Iterable[str]) -> Column:
+        return F.col("_in").bitwiseAND(F.lit(reduce(or_, [bits[name] for name in names])).cast("long")) != 0
+
+    series = _told_apart(calls, lambda spec: spec.series)
+    amounts = _told_apart(calls, lambda spec: spec.amount)
+    rows = rows.withColumn("_in", reduce(add, [
+        F.when(inside, F.lit(bit)).otherwise(F.lit(0)).cast("long") for bit, inside in conditions.values()]))
+    rows = rows.select(
+        *TENANT, "_in", *[mode.key.cast("string").alias(f"_key{i}") for i, (mode, _) in enumerate(modes.values())],
+        *[F.when(counted(names), column.cast("string")).alias(f"_series{i}")
+          for i, (column, names) in enumerate(series.values())],
+        *[F.when(counted(names), column).alias(f"_amount{i}")
+          for i, (column, names) in enumerate(amounts.values())])
+    values = [F.col(f"_series{i}") for i in range(len(series))]
+    entries = [F.struct(F.lit(mode.name).alias("summary_by"), F.col(f"_key{i}").alias("group_value"),
+                        F.col("_in").bitwiseAND(F.lit(bit).cast("long")).alias("_reports"))
+               for i, (mode, bit) in enumerate(modes.values())]
+    # A condition after the generator is compiled; a filter function on the array is not.
+    sums = (rows.select(*TENANT, *values, *[f"_amount{i}" for i in range(len(amounts))],
+                        F.inline(F.array(*entries))).where(F.col("_reports") != 0)
+            .groupBy(*TENANT, "summary_by", "group_value", F.col("_reports").alias("_in"), *values)
+            .agg(F.count(F.lit(1)).alias("n"),
+                 *[F.sum(f"_amount{i}").cast(AMOUNT).alias(f"_amount{i}") for i in range(len(amounts))]))
+
+    def of(name: str, found: dict[str, tuple[Column, list[str]]], column: str, kind: str) -> Column:
+        at = [i for i, (_, names) in enumerate(found.values()) if name in names]
+        return (F.col(f"{column}{at[0]}") if at else F.lit(None)).cast(kind)
+
+    reports = F.array(*[F.struct(F.lit(name).alias("report"),
+                                 of(name, series, "_series", "string").alias("series_value"),
+                                 of(name, amounts, "_amount", AMOUNT).alias("amount"),
+                                 counted([name]).alias("_counted")) for name in calls])
+    return sums.select(*TENANT, "summary_by", "group_value", "n", F.inline(reports)).where("_counted")
+
+
 def call_measures(t: Tables, as_of: datetime) -> DataFrame:
     """The additive measures of all 15 call reports: report, tenant, summary_by,
     group_value, summary_name, series_value, row count ``n`` and exact ``amount``."""
-    specs = SPECS.values()
-    sums = (expand_all_modes(report_rows(t, as_of), as_of, specs)
-            .groupBy("report", *TENANT, "summary_by", "group_value", "series_value")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").cast(AMOUNT).alias("amount")))
+    sums = reduce(DataFrame.unionByName, [_sums_by_report(rows, calls, as_of)
+                                          for rows, calls in matched_calls(t, as_of)])
+    sums = (sums.groupBy("report", *TENANT, "summary_by", "group_value", "series_value")
+            .agg(F.sum("n").alias("n"), F.sum("amount").cast(AMOUNT).alias("amount")))
     return sums.select("report", *TENANT, "summary_by", "group_value",
-                       group_name(specs, as_of).alias("summary_name"),
+                       group_name(SPECS.values(), as_of).alias("summary_name"),
                        "series_value", "n", "amount")
+
+
+def detail_lines(t: Tables, as_of: datetime, line: Callable[[dict[str, Column]], Column]) -> DataFrame:
+    """The detail rows of all 15 call reports as text: report, tenant and ``line``, made of
+    the detail's columns by name. The calls are read and matched as for the summaries."""
+    found = []
+    for rows, calls in matched_calls(t, as_of):
+        shown, entries = [], []
+        for name, inside in calls.items():
+            detail = CR.CALL_DETAILS[name]
+            columns = [F.col(c) if isinstance(c, str) else c for c in detail.columns()]
+            text = line(dict(zip(rows.select(*columns).columns, columns)))
+            shown.append((inside if detail.where is None else inside & detail.where(as_of)).alias(f"_in_{name}"))
+            entries.append(F.struct(F.lit(name).alias("report"),
+                                    F.when(F.col(f"_in_{name}"), text).alias("line")))
+        # The conditions are columns of their own: in one expression with the texts, the
+        # compiled method would be too long for the JVM to optimise.
+        found.append(rows.select("*", *shown).select(*TENANT, F.inline(F.array(*entries)))
+                     .where(F.col("line").isNotNull()))
+    return reduce(DataFrame.unionByName, found)

@@ -9,10 +9,12 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from frames import call, multiset, rows, small_tables
 from salesmart.functions.predicates import DEFAULT_AS_OF
 from salesmart.operators.summary import spec_measures
+from salesmart.plans import call_base as B
 from salesmart.plans import call_reports as CR
 from salesmart.plans import combined as CB
 from salesmart.plans import export as EX
@@ -146,6 +148,32 @@ def test_shared_scans_equal_each_report_by_itself(company):
         assert multiset(found[found.report == spec.name][list(alone.columns)]) == multiset(alone)
 
 
+def test_details_of_all_reports_come_from_three_scans(company, monkeypatch):
+    def line(columns):
+        return F.to_json(F.struct(*[column.alias(name) for name, column in columns.items()]))
+
+    reads = []
+    distinct_calls = B.distinct_calls
+    monkeypatch.setattr(B, "distinct_calls", lambda t, calls: reads.append(calls) or distinct_calls(t, calls))
+    found = shared_scans.detail_lines(company, DEFAULT_AS_OF, line).toPandas()
+    assert len(reads) == 3
+    assert found.report.nunique() > 10
+    for report in REPORTS.values():
+        if report.summary in CR.CALL_SUMMARIES:
+            alone = report.detail(company, DEFAULT_AS_OF)
+            alone = alone.select(line({name: F.col(name) for name in alone.columns}).alias("line")).toPandas()
+            assert multiset(found[found.report == report.summary.name][["line"]]) == multiset(alone)
+
+
+def test_exports_read_the_stored_calls_three_times_for_all_details(company, scratch, monkeypatch):
+    reads = []
+    distinct_calls = B.distinct_calls
+    monkeypatch.setattr(B, "distinct_calls", lambda t, calls: reads.append(calls) or distinct_calls(t, calls))
+    EX.export_all(company, f"{scratch}/few-scans")
+    # Once to store them, three times for the summaries and three times for the details.
+    assert len(reads) == 7
+
+
 def test_each_scope_sees_what_a_request_answers(company, scratch):
     mart = SM.scoped_report_mart(company, f"{scratch}/scoped-mart").toPandas()
     assert set(zip(mart.scope_kind, mart.scope_value)) == {
